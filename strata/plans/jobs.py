@@ -177,13 +177,25 @@ def reload_month(
     from all of Bronze; all others are untouched.  Gold is rebuilt from the
     new Silver.  Returns Silver trips per pickup period.
     """
+    load_and_refresh(lake, path, period, as_of)
+    build_gold(lake)
+    return silver_period_counts(lake)
+
+
+def load_and_refresh(
+    lake: Lakehouse, path: str, period: Period, as_of: str | dt.datetime | None = None
+) -> set[Period]:
+    """Load a file into its Bronze period and rebuild the Silver it affects.
+
+    Returns the pickup periods rebuilt: those the period's previous rows and
+    its new rows reach.  Rerunning gives the same Silver.
+    """
     touched = touched_pickup_periods(lake, period, as_of)
     ingest_file(lake, path, period)
     touched |= touched_pickup_periods(lake, period, as_of)
     refresh_pickup_periods(lake, touched, as_of)
     refresh_rejected(lake, period, as_of)
-    build_gold(lake)
-    return silver_period_counts(lake)
+    return touched
 
 
 def silver_period_counts(lake: Lakehouse) -> DataFrame:

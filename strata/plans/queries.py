@@ -24,6 +24,7 @@ from strata.plans import jobs
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.monthly import monthly_path, read_source, source_name
 from strata.sources.workspace import new_workspace
+from strata.streaming import silver as silver_stream
 
 YEAR = 2024
 LOADED_MONTHS = (1, 2, 3)
@@ -358,6 +359,22 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.full_refresh(fresh_lake(spark, "refresh"), source_dir, LOADED, as_of=AS_OF)
 
 
+def streaming_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept by a stream over Bronze loads: March arrives first, then January and February.
+
+    The stream runs once after the first load and is restarted from its
+    checkpoint after the other two, as a long-running job would be.
+    """
+    lake = fresh_lake(spark, "silver-stream")
+    checkpoint = lake.path("_checkpoints", "silver")
+    jobs.ingest_file(lake, monthly_path(source_dir, YEAR, 3), (YEAR, 3))
+    silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
+    for period in [(YEAR, 1), (YEAR, 2)]:
+        jobs.ingest_file(lake, monthly_path(source_dir, *period), period)
+    silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
+    return silver_stream.streamed_silver(lake)
+
+
 # Quality -------------------------------------------------------------------------
 
 
