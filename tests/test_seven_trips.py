@@ -1,0 +1,92 @@
+"""The seven-trip table through cleaning and every reporting table, with exact values."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from strata.functions.trips import with_derived_columns
+from strata.operators import reporting
+from strata.operators.cleaning import REASON, classify, cleaning_audit, drop_duplicate_trips
+from strata.operators.standardize import standardize
+from tests.trip_rows import SEVEN, raw_frame
+
+AS_OF = "2025-01-01 00:00:00"
+
+
+@pytest.fixture(scope="module")
+def silver(spark):
+    classified = classify(standardize(raw_frame(spark, SEVEN)), AS_OF)
+    valid = classified.where(F.col(REASON).isNull()).drop(REASON)
+    return with_derived_columns(drop_duplicate_trips(valid)).cache()
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_cleaning_summary(spark):
+    audit = cleaning_audit(classify(standardize(raw_frame(spark, SEVEN)), AS_OF)).first().asDict()
+    assert audit == {
+        "bronze_rows": 7, "silver_rows": 3, "rows_removed": 4, "removal_rate_pct": 57.14,
+        "duplicates_removed": 1, "negative_fares": 1, "negative_distance": 0, "invalid_pickup_time": 0,
+        "dropoff_before_pickup": 1, "invalid_passengers": 1, "total_removed": 3,
+    }
+
+
+def test_derived_columns(silver):
+    got = silver.orderBy("vendor_id", "tpep_pickup_datetime").select(
+        "trip_duration_minutes", "fare_per_mile", "pickup_hour", "pickup_dow", "is_outlier"
+    )
+    assert rows(got) == [(15.0, 3.57, 9, 2, False), (30.0, 3.46, 9, 2, False), (30.0, 3.33, 10, 2, False)]
+
+
+def test_daily_revenue(silver):
+    assert rows(reporting.daily_revenue(silver)) == [
+        (dt.date(2024, 1, 15), 3, 55.5, 66.9, 7.5, 18.5, 5.4, 25.0, 2.0)
+    ]
+
+
+def test_hourly_patterns(silver):
+    assert rows(reporting.hourly_patterns(silver)) == [
+        (9, 2, 2, 15.25, 4.35, 22.5, "Monday"),
+        (10, 2, 1, 25.0, 7.5, 30.0, "Monday"),
+    ]
+
+
+def test_payment_analysis(silver):
+    assert rows(reporting.payment_analysis(silver)) == [
+        ("Credit card", 2, 47.6, 23.8, 3.75, 20.0, 66.67),
+        ("Cash", 1, 19.3, 19.3, 0.0, 0.0, 33.33),
+    ]
+
+
+def test_top_routes(silver):
+    assert rows(reporting.top_routes(silver)) == [
+        (100, 200, 1, 12.5, 3.5, 2.5),
+        (150, 250, 1, 18.0, 5.2, 0.0),
+        (300, 400, 1, 25.0, 7.5, 5.0),
+    ]
+
+
+def test_distance_bands(silver):
+    assert rows(reporting.distance_bands(silver)) == [
+        ("3–7 miles", 2, 15.25, 1.25, 22.5),
+        ("7–15 miles", 1, 25.0, 5.0, 30.0),
+    ]
+    shares = rows(reporting.distance_band_share(silver).select("distance_band", "share_pct"))
+    assert shares == [("3–7 miles", 66.67), ("7–15 miles", 33.33)]
+
+
+def test_kpi_summary(silver):
+    kpi = reporting.kpi_summary(
+        reporting.daily_revenue(silver),
+        reporting.payment_analysis(silver),
+        reporting.hourly_patterns(silver),
+        reporting.distance_band_share(silver),
+    ).first().asDict()
+    assert kpi == {
+        "total_trips": 3, "total_revenue": 66.9, "avg_daily_revenue": 66.9, "avg_fare": 18.5,
+        "avg_distance": 5.4, "top_payment_label": "Credit card", "top_payment_share_pct": 66.67,
+        "peak_hour": 9, "peak_day": "Monday", "short_trip_share_pct": 0.0,
+    }
