@@ -29,10 +29,29 @@ TOP_DESTINATIONS = 5
 ROLLING_ROWS = 7
 SHORT_TRIP_BAND = "< 1 mile"
 
+# Row order of each published table: dates, then weekday and hour, most trips
+# first, and band labels as text.
+ORDERS = {
+    "daily_revenue": [("pickup_date", "asc")],
+    "hourly_patterns": [("pickup_dow", "asc"), ("pickup_hour", "asc")],
+    "payment_analysis": [("trip_count", "desc"), ("payment_type_label", "asc")],
+    "top_routes": [("trip_count", "desc"), ("pickup_location_id", "asc"), ("dropoff_location_id", "asc")],
+    "distance_bands": [("distance_band", "asc")],
+}
+
+
+def order_columns(name: str) -> list:
+    """Sort expressions of a published table; ascending keys put NULLs last."""
+    return [F.desc(c) if d == "desc" else F.asc_nulls_last(c) for c, d in ORDERS[name]]
+
 
-def daily_revenue(trips: DataFrame) -> DataFrame:
+def _sorted(df: DataFrame, order: list, sort: bool) -> DataFrame:
+    return df.orderBy(*order) if sort else df
+
+
+def daily_revenue(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips, revenue, tips and average trip measures per pickup date."""
-    return (
+    return _sorted(
         trips.groupBy("pickup_date")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
@@ -43,14 +62,15 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
             exact_mean("trip_distance").alias("avg_distance_miles"),
             exact_mean("trip_duration_minutes").alias("avg_duration_minutes"),
             exact_mean("passenger_count").alias("avg_passengers"),
-        )
-        .orderBy("pickup_date")
+        ),
+        order_columns("daily_revenue"),
+        sort,
     )
 
 
-def hourly_patterns(trips: DataFrame) -> DataFrame:
+def hourly_patterns(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Demand and average measures per (pickup hour, day of week); empty slots are absent."""
-    return (
+    return _sorted(
         trips.groupBy("pickup_hour", "pickup_dow")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
@@ -58,12 +78,13 @@ def hourly_patterns(trips: DataFrame) -> DataFrame:
             exact_mean("trip_distance").alias("avg_distance"),
             exact_mean("trip_duration_minutes").alias("avg_duration"),
         )
-        .withColumn("day_of_week_label", day_of_week_label(F.col("pickup_dow")))
-        .orderBy("pickup_dow", "pickup_hour")
+        .withColumn("day_of_week_label", day_of_week_label(F.col("pickup_dow"))),
+        order_columns("hourly_patterns"),
+        sort,
     )
 
 
-def payment_analysis(trips: DataFrame) -> DataFrame:
+def payment_analysis(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips, revenue, tips and share of trips per payment label (NULL is one group).
 
     ``avg_fare`` averages ``total_amount``, as the published table defines it.
@@ -80,9 +101,8 @@ def payment_analysis(trips: DataFrame) -> DataFrame:
         ),
     )
     all_trips = F.sum("trip_count").over(Window.partitionBy())
-    return grouped.withColumn(
-        "share_of_trips_pct", half_up_div(F.col("trip_count") * F.lit(100), all_trips, 2)
-    ).orderBy(F.desc("trip_count"), F.asc_nulls_last("payment_type_label"))
+    shares = grouped.withColumn("share_of_trips_pct", half_up_div(F.col("trip_count") * F.lit(100), all_trips, 2))
+    return _sorted(shares, order_columns("payment_analysis"), sort)
 
 
 def route_summary(trips: DataFrame) -> DataFrame:
@@ -95,30 +115,28 @@ def route_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def top_routes(trips: DataFrame, top_n: int = TOP_ROUTES) -> DataFrame:
+def top_routes(trips: DataFrame, top_n: int = TOP_ROUTES, sort: bool = True) -> DataFrame:
     """The ``top_n`` busiest zone pairs; ties go to the lower pickup, then dropoff zone.
 
     Planned as a top-k (TakeOrderedAndProject): each task keeps its best
-    ``top_n`` routes, so no full sort of the routes happens.
+    ``top_n`` routes, so no full sort of the routes happens.  The result is
+    always in rank order; ``sort`` is accepted like the other builders'.
     """
-    return route_summary(trips).orderBy(
-        F.desc("trip_count"),
-        F.asc_nulls_last("pickup_location_id"),
-        F.asc_nulls_last("dropoff_location_id"),
-    ).limit(top_n)
+    return route_summary(trips).orderBy(*order_columns("top_routes")).limit(top_n)
 
 
-def distance_bands(trips: DataFrame) -> DataFrame:
+def distance_bands(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips and average fare, tip and duration per distance band, ordered by label."""
-    return (
+    return _sorted(
         trips.groupBy(distance_band(F.col("trip_distance")).alias("distance_band"))
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
             exact_mean("fare_amount").alias("avg_fare"),
             exact_mean("tip_amount").alias("avg_tip"),
             exact_mean("trip_duration_minutes").alias("avg_duration_min"),
-        )
-        .orderBy("distance_band")
+        ),
+        order_columns("distance_bands"),
+        sort,
     )
 
 
@@ -235,6 +253,7 @@ def kpi_summary(daily: DataFrame, payments: DataFrame, hourly: DataFrame, bands:
     )
 
 
+# The published reporting tables; each builder takes the Gold input and ``sort``.
 GOLD_TABLES = {
     "daily_revenue": daily_revenue,
     "hourly_patterns": hourly_patterns,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, TRIP_COLUMNS, with_derived_columns
 from strata.operators import quality
 from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classify, cleaning_audit, drop_duplicate_trips
-from strata.operators.reporting import GOLD_TABLES
+from strata.operators.reporting import GOLD_TABLES, order_columns
 from strata.operators.standardize import validate_required_columns
 from strata.sources.lakehouse import Lakehouse, Period
 from strata.sources.monthly import DEFAULT_PATTERN, monthly_path, read_source, source_name
@@ -33,14 +33,16 @@ GOLD_COLUMNS_USED = (
 # Bronze ------------------------------------------------------------------------
 
 
-def ingest_file(lake: Lakehouse, path: str, period: Period, append: bool = False) -> dict:
+def ingest_file(
+    lake: Lakehouse, path: str, period: Period, append: bool = False, df: DataFrame | None = None
+) -> dict:
     """Validate one monthly file and write it to Bronze under ``period``.
 
     Raises SchemaContractError, writing nothing, when a required column is
     missing.  The write replaces the period (or appends) and is recorded in
-    the load history.
+    the load history.  ``df`` is the file already opened, if it was.
     """
-    df = read_source(lake.spark, path)
+    df = read_source(lake.spark, path) if df is None else df
     name = source_name(path)
     validate_required_columns(df, name)
     rows, ingested_at = lake.write_bronze(df, period, name, append=append)
@@ -68,9 +70,10 @@ def ingest_months(
     """
     unique = list(dict.fromkeys(tuple(p) for p in periods))
     paths = {p: monthly_path(source_dir, *p, pattern) for p in unique}
+    sources = {p: read_source(lake.spark, path) for p, path in paths.items()}
     for p, path in paths.items():
-        validate_required_columns(read_source(lake.spark, path), source_name(path))
-    results = [ingest_file(lake, path, p) for p, path in paths.items()]
+        validate_required_columns(sources[p], source_name(path))
+    results = [ingest_file(lake, path, p, df=sources[p]) for p, path in paths.items()]
     rows = [(r["year"], r["month"], r["source_file"], r["rows_ingested"]) for r in results]
     rows.append((None, None, None, sum(r["rows_ingested"] for r in results)))
     return lake.spark.createDataFrame(rows, "year int, month int, source_file string, rows_ingested bigint")
@@ -224,7 +227,10 @@ def build_gold(lake: Lakehouse, period: Period | None = None) -> DataFrame:
     """
     trips = lake.gold_input(period).select(*GOLD_COLUMNS_USED)
     scope = gold_scope(period)
-    rows = [(name, lake.write_gold(name, builder(trips), scope)) for name, builder in GOLD_TABLES.items()]
+    rows = [
+        (name, lake.write_gold(name, builder(trips, sort=False), scope, order_columns(name)))
+        for name, builder in GOLD_TABLES.items()
+    ]
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

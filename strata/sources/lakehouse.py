@@ -56,6 +56,11 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Plans over stored tables, reused until this object writes the table again.
+        # One writer per root is assumed, so nothing else can change them meanwhile.
+        self._history: list | None = None
+        self._bronze_reads: dict[Period, DataFrame] = {}
+        self._silver_read: DataFrame | None = None
 
     # Paths -----------------------------------------------------------------
 
@@ -99,7 +104,9 @@ class Lakehouse:
 
     def _history_rows(self) -> list:
         # One row per write: bounded by the number of loads, not by the data.
-        return self.history().collect()
+        if self._history is None:
+            self._history = self.history().collect()
+        return self._history
 
     def record_write(
         self, operation: str, period: Period, rows: int, source_file: str, source_path: str, written_at: dt.datetime
@@ -108,6 +115,7 @@ class Lakehouse:
         version = len(self._history_rows())
         row = [(version, written_at, operation, period[0], period[1], rows, source_file, source_path)]
         self.spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+        self._history = None
 
     def bronze_periods(self) -> list[Period]:
         """Load periods that Bronze holds, oldest first."""
@@ -159,6 +167,7 @@ class Lakehouse:
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.bronze_path)
         rows = int(observed.get["rows"])
+        self._bronze_reads.pop(period, None)
         if rows == 0 and not append:
             # Dynamic overwrite leaves a partition alone when it gets no rows.
             stamped.drop(*LOAD_PERIOD).limit(0).write.mode("overwrite").parquet(self.period_path(period))
@@ -166,7 +175,12 @@ class Lakehouse:
 
     def read_bronze_period(self, period: Period) -> DataFrame:
         """One load period as stored: the file's own columns and types plus lineage."""
-        return self.spark.read.option("basePath", self.bronze_path).parquet(self.period_path(period))
+        period = tuple(period)
+        if period not in self._bronze_reads:
+            self._bronze_reads[period] = self.spark.read.option("basePath", self.bronze_path).parquet(
+                self.period_path(period)
+            )
+        return self._bronze_reads[period]
 
     def _periods(self, period: Period | None) -> list[Period]:
         stored = self.bronze_periods()
@@ -242,6 +256,7 @@ class Lakehouse:
         writer = ordered.write.mode("overwrite").partitionBy(*PICKUP_PERIOD)
         mode = "static" if pickup_periods is None else "dynamic"
         writer.option("partitionOverwriteMode", mode).parquet(self.silver_path)
+        self._silver_read = None
         written = {(r[0], r[1]) for r in observed.get["periods"]}
         for y, m in pickup_periods or []:
             if (y, m) not in written:
@@ -251,9 +266,16 @@ class Lakehouse:
                 )
         return int(observed.get["rows"])
 
+    def append_silver(self, df: DataFrame) -> None:
+        """Add rows to Silver by pickup period without replacing any."""
+        order_silver(df).write.mode("append").partitionBy(*PICKUP_PERIOD).parquet(self.silver_path)
+        self._silver_read = None
+
     def silver(self, period: Period | None = None) -> DataFrame:
         """Silver rows, all pickup periods or one (read by partition pruning)."""
-        df = self._read(self.silver_path)
+        if self._silver_read is None:
+            self._silver_read = self._read(self.silver_path)
+        df = self._silver_read
         if df is None:
             raise FileNotFoundError(f"no Silver table at {self.silver_path}")
         if period is not None:
@@ -291,12 +313,17 @@ class Lakehouse:
 
     # Gold --------------------------------------------------------------------
 
-    def write_gold(self, name: str, df: DataFrame, scope: str = "all") -> int:
-        """Replace one reporting table and its schema; returns rows written."""
+    def write_gold(self, name: str, df: DataFrame, scope: str = "all", order: list | None = None) -> int:
+        """Replace one reporting table and its schema; returns rows written.
+
+        Reporting tables are small aggregates (bounded by days, hour slots and
+        zone pairs), so each is written as one file, sorted by ``order``.
+        """
         observed = Observation()
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").parquet(
-            self.gold_path(name, scope)
-        )
+        one_file = df.observe(observed, F.count(F.lit(1)).alias("rows")).coalesce(1)
+        if order:
+            one_file = one_file.sortWithinPartitions(*order)
+        one_file.write.mode("overwrite").parquet(self.gold_path(name, scope))
         return int(observed.get["rows"])
 
     def gold(self, name: str, scope: str = "all") -> DataFrame | None:

@@ -35,7 +35,7 @@ def refresh_daily_revenue(lake: Lakehouse, periods: set[Period]) -> None:
     periods = sorted(periods)
     keys = [y * 12 + m for y, m in periods]
     trips = lake.gold_input().where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
-    daily = daily_revenue(trips).withColumns(
+    daily = daily_revenue(trips, sort=False).withColumns(
         {"pickup_year": F.year("pickup_date"), "pickup_month": F.month("pickup_date")}
     )
     seen = Observation()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.functions.trips import PICKUP_PERIOD, SILVER_COLUMNS, TRIP_KEY, with_derived_columns
 from strata.operators.cleaning import REASON, classify, drop_duplicate_trips
 from strata.operators.standardize import standardize
-from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse, order_silver
+from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse
 
 
 def new_trips(lake: Lakehouse, batch: DataFrame, as_of: str | dt.datetime | None) -> DataFrame | None:
@@ -59,7 +59,7 @@ def run_silver_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = new_trips(lake, batch, as_of)
         if trips is not None:
-            order_silver(trips).write.mode("append").partitionBy(*PICKUP_PERIOD).parquet(lake.silver_path)
+            lake.append_silver(trips)
 
     query = (
         lake.spark.readStream.schema(HISTORY_SCHEMA)
