@@ -165,9 +165,10 @@ def gold_results(
     """
     def on(table: DataFrame | None, checks: list[Check]) -> DataFrame:
         if table is None:
-            zeroed = [Check(c.name, c.layer, F.lit(0.0), c.threshold, c.comparison, c.message + "; table missing")
-                      for c in checks]
-            return evaluate(spark.range(1), zeroed)
+            # Every check of a missing table fails, whatever its comparison would say.
+            failing = [Check(c.name, c.layer, F.lit(0.0), c.threshold, c.comparison, c.message + "; table missing")
+                       for c in checks]
+            return evaluate(spark.range(1), failing).withColumn("status", F.lit("FAIL"))
         return evaluate(table, checks)
 
     mean_fare = F.coalesce(exact_mean("avg_fare"), F.lit(0.0))

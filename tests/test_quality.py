@@ -13,7 +13,7 @@ def statuses(df):
     return {r.check_name: (r.status, r.metric) for r in df.collect()}
 
 
-def test_unknown_comparison_is_an_error():
+def test_unknown_comparison_is_an_error(spark):
     with pytest.raises(ValueError, match="Unknown comparison"):
         quality.Check("x", "bronze", F.lit(1), 1, "approx", "")
 
@@ -52,9 +52,10 @@ def test_silver_checks_on_empty_table(spark):
 
 def test_missing_gold_tables_fail(spark):
     got = statuses(quality.gold_results(spark, None, None))
+    assert all(metric == 0.0 for _, metric in got.values())
     assert {name: s for name, (s, _) in got.items()} == {
         "daily_revenue_has_rows": "FAIL", "total_revenue_positive": "FAIL", "avg_fare_reasonable_low": "FAIL",
-        "avg_fare_reasonable_high": "PASS", "payment_analysis_has_types": "FAIL",
+        "avg_fare_reasonable_high": "FAIL", "payment_analysis_has_types": "FAIL",
     }
 
 
