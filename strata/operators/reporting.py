@@ -9,18 +9,10 @@ by the number of groups (days, hour slots, zone pairs), not by the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rounding import (
-    exact_mean,
-    exact_ratio,
-    exact_sum,
-    exact_total,
-    half_up_div,
-    micros,
-    unrounded_mean,
-)
+from strata.functions.rounding import exact_mean, exact_total, half_up_div, micros, unrounded_mean
 from strata.functions.trips import day_of_week_label, distance_band
 
 TOP_ROUTES = 50
@@ -49,95 +41,225 @@ def _sorted(df: DataFrame, order: list, sort: bool) -> DataFrame:
     return df.orderBy(*order) if sort else df
 
 
+# Measures whose exact sums and non-NULL counts the reporting tables are built from.
+MEASURES = ("fare_amount", "total_amount", "tip_amount", "trip_distance", "trip_duration_minutes", "passenger_count")
+
+# Group keys of each published table.
+TABLE_KEYS = {
+    "daily_revenue": ("pickup_date",),
+    "hourly_patterns": ("pickup_hour", "pickup_dow"),
+    "payment_analysis": ("payment_type_label",),
+    "top_routes": ("pickup_location_id", "dropoff_location_id"),
+    "distance_bands": ("distance_band",),
+}
+
+
+# Measures each table reports on; a table built on its own reads only these.
+TABLE_MEASURES = {
+    "daily_revenue": MEASURES,
+    "hourly_patterns": ("fare_amount", "trip_distance", "trip_duration_minutes"),
+    "payment_analysis": ("fare_amount", "total_amount", "tip_amount"),
+    "top_routes": ("fare_amount", "trip_distance", "tip_amount"),
+    "distance_bands": ("fare_amount", "tip_amount", "trip_duration_minutes"),
+}
+
+
+def _sums(m: str) -> str:
+    return f"sum_{m}"
+
+
+def _counts(m: str) -> str:
+    return f"count_{m}"
+
+
+def partial_sums(trips: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """Rows, exact sums (micros) and non-NULL counts of ``measures`` per group of ``keys``.
+
+    Sums and counts add up exactly, so partial sums of parts of the data
+    (map tasks, pickup periods) combine into the sums of the whole.
+    """
+    aggs = [F.count(F.lit(1)).alias("trips")]
+    for m in measures:
+        aggs += [F.sum(micros(m)).alias(_sums(m)), F.count(micros(m)).alias(_counts(m))]
+    return _with_band(trips, keys).groupBy(*keys).agg(*aggs)
+
+
+def combine(sums: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """Add up partial sums over everything but ``keys``."""
+    aggs = [F.sum("trips").alias("trips")]
+    for m in measures:
+        aggs += [F.sum(_sums(m)).alias(_sums(m)), F.sum(_counts(m)).alias(_counts(m))]
+    return sums.groupBy(*keys).agg(*aggs)
+
+
+def _with_band(trips: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    if "distance_band" in keys and "distance_band" not in trips.columns:
+        return trips.withColumn("distance_band", distance_band(F.col("trip_distance")))
+    return trips
+
+
+def _total(m: str) -> Column:
+    return half_up_div(F.col(_sums(m)), F.lit(10**6), 2)
+
+
+def _mean(m: str) -> Column:
+    return half_up_div(F.col(_sums(m)), F.col(_counts(m)).cast("decimal(38,0)") * F.lit(10**6), 2)
+
+
+def _count(name: str) -> Column:
+    return F.col("trips").cast("bigint").alias(name)
+
+
+def finish_daily_revenue(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "pickup_date",
+        _count("total_trips"),
+        _total("fare_amount").alias("total_fare_revenue"),
+        _total("total_amount").alias("total_revenue"),
+        _total("tip_amount").alias("total_tips"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("trip_distance").alias("avg_distance_miles"),
+        _mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        _mean("passenger_count").alias("avg_passengers"),
+    )
+
+
+def finish_hourly_patterns(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "pickup_hour",
+        "pickup_dow",
+        _count("total_trips"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("trip_distance").alias("avg_distance"),
+        _mean("trip_duration_minutes").alias("avg_duration"),
+        day_of_week_label(F.col("pickup_dow")).alias("day_of_week_label"),
+    )
+
+
+def finish_payment_analysis(sums: DataFrame) -> DataFrame:
+    """Payment rows; the share divides by all trips through a window over the few grouped rows."""
+    all_trips = F.sum("trips").over(Window.partitionBy())
+    return sums.select(
+        "payment_type_label",
+        _count("trip_count"),
+        _total("total_amount").alias("total_revenue"),
+        _mean("total_amount").alias("avg_fare"),
+        _mean("tip_amount").alias("avg_tip"),
+        half_up_div(F.col(_sums("tip_amount")) * F.lit(100), F.col(_sums("fare_amount")), 2).alias("tip_rate_pct"),
+        half_up_div(F.col("trips") * F.lit(100), all_trips, 2).alias("share_of_trips_pct"),
+    )
+
+
+def finish_routes(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        _count("trip_count"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("trip_distance").alias("avg_distance"),
+        _mean("tip_amount").alias("avg_tip"),
+    )
+
+
+def finish_top_routes(sums: DataFrame, top_n: int = TOP_ROUTES) -> DataFrame:
+    """The ``top_n`` busiest zone pairs; ties go to the lower pickup, then dropoff zone.
+
+    Planned as a top-k (TakeOrderedAndProject): each task keeps its best
+    ``top_n`` routes, so no full sort of the routes happens.
+    """
+    return finish_routes(sums).orderBy(*order_columns("top_routes")).limit(top_n)
+
+
+def finish_distance_bands(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "distance_band",
+        _count("trip_count"),
+        _mean("fare_amount").alias("avg_fare"),
+        _mean("tip_amount").alias("avg_tip"),
+        _mean("trip_duration_minutes").alias("avg_duration_min"),
+    )
+
+
+FINISHERS = {
+    "daily_revenue": finish_daily_revenue,
+    "hourly_patterns": finish_hourly_patterns,
+    "payment_analysis": finish_payment_analysis,
+    "top_routes": finish_top_routes,
+    "distance_bands": finish_distance_bands,
+}
+
+
+def _table(name: str, trips: DataFrame, sort: bool) -> DataFrame:
+    finished = FINISHERS[name](partial_sums(trips, TABLE_KEYS[name], TABLE_MEASURES[name]))
+    return _sorted(finished, order_columns(name), sort and name != "top_routes")
+
+
 def daily_revenue(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips, revenue, tips and average trip measures per pickup date."""
-    return _sorted(
-        trips.groupBy("pickup_date")
-        .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            exact_sum("fare_amount").alias("total_fare_revenue"),
-            exact_sum("total_amount").alias("total_revenue"),
-            exact_sum("tip_amount").alias("total_tips"),
-            exact_mean("fare_amount").alias("avg_fare"),
-            exact_mean("trip_distance").alias("avg_distance_miles"),
-            exact_mean("trip_duration_minutes").alias("avg_duration_minutes"),
-            exact_mean("passenger_count").alias("avg_passengers"),
-        ),
-        order_columns("daily_revenue"),
-        sort,
-    )
+    return _table("daily_revenue", trips, sort)
 
 
 def hourly_patterns(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Demand and average measures per (pickup hour, day of week); empty slots are absent."""
-    return _sorted(
-        trips.groupBy("pickup_hour", "pickup_dow")
-        .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            exact_mean("fare_amount").alias("avg_fare"),
-            exact_mean("trip_distance").alias("avg_distance"),
-            exact_mean("trip_duration_minutes").alias("avg_duration"),
-        )
-        .withColumn("day_of_week_label", day_of_week_label(F.col("pickup_dow"))),
-        order_columns("hourly_patterns"),
-        sort,
-    )
+    return _table("hourly_patterns", trips, sort)
 
 
 def payment_analysis(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips, revenue, tips and share of trips per payment label (NULL is one group).
 
     ``avg_fare`` averages ``total_amount``, as the published table defines it.
-    The share divides by all trips through a window over the grouped rows,
-    which are at most a handful.
     """
-    grouped = trips.groupBy("payment_type_label").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("total_amount").alias("avg_fare"),
-        exact_mean("tip_amount").alias("avg_tip"),
-        half_up_div(F.sum(micros("tip_amount")) * F.lit(100), F.sum(micros("fare_amount")), 2).alias(
-            "tip_rate_pct"
-        ),
-    )
-    all_trips = F.sum("trip_count").over(Window.partitionBy())
-    shares = grouped.withColumn("share_of_trips_pct", half_up_div(F.col("trip_count") * F.lit(100), all_trips, 2))
-    return _sorted(shares, order_columns("payment_analysis"), sort)
+    return _table("payment_analysis", trips, sort)
 
 
 def route_summary(trips: DataFrame) -> DataFrame:
     """Trip count and average fare, distance and tip per (pickup zone, dropoff zone)."""
-    return trips.groupBy("pickup_location_id", "dropoff_location_id").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        exact_mean("fare_amount").alias("avg_fare"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        exact_mean("tip_amount").alias("avg_tip"),
-    )
+    return finish_routes(partial_sums(trips, TABLE_KEYS["top_routes"], TABLE_MEASURES["top_routes"]))
 
 
 def top_routes(trips: DataFrame, top_n: int = TOP_ROUTES, sort: bool = True) -> DataFrame:
-    """The ``top_n`` busiest zone pairs; ties go to the lower pickup, then dropoff zone.
-
-    Planned as a top-k (TakeOrderedAndProject): each task keeps its best
-    ``top_n`` routes, so no full sort of the routes happens.  The result is
-    always in rank order; ``sort`` is accepted like the other builders'.
-    """
-    return route_summary(trips).orderBy(*order_columns("top_routes")).limit(top_n)
+    """The ``top_n`` busiest zone pairs, always in rank order (``sort`` is accepted like the others')."""
+    return finish_top_routes(partial_sums(trips, TABLE_KEYS["top_routes"], TABLE_MEASURES["top_routes"]), top_n)
 
 
 def distance_bands(trips: DataFrame, sort: bool = True) -> DataFrame:
     """Trips and average fare, tip and duration per distance band, ordered by label."""
-    return _sorted(
-        trips.groupBy(distance_band(F.col("trip_distance")).alias("distance_band"))
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            exact_mean("fare_amount").alias("avg_fare"),
-            exact_mean("tip_amount").alias("avg_tip"),
-            exact_mean("trip_duration_minutes").alias("avg_duration_min"),
-        ),
-        order_columns("distance_bands"),
-        sort,
-    )
+    return _table("distance_bands", trips, sort)
+
+
+def trip_measures(trips: DataFrame) -> DataFrame:
+    """Partial sums of every reporting table per pickup period, from one scan.
+
+    One aggregate over GROUPING SETS of (pickup period + each table's keys):
+    Spark expands each trip once per table inside the scan stage and
+    combines on the map side, so only one shuffle of partial sums runs for
+    all five tables.  ``gold_table`` names the table a row belongs to; keys of
+    other tables are NULL.  The result is bounded by periods x (days + hour
+    slots + labels + zone pairs + bands), not by trips.
+    """
+    period = ("pickup_year", "pickup_month")
+    keys = [k for name in TABLE_KEYS for k in TABLE_KEYS[name]]
+    sets = [list(period + TABLE_KEYS[name]) for name in TABLE_KEYS]
+    aggs = [F.count(F.lit(1)).alias("trips")]
+    for m in MEASURES:
+        aggs += [F.sum(micros(m)).alias(_sums(m)), F.count(micros(m)).alias(_counts(m))]
+    table = None
+    for name, table_keys in TABLE_KEYS.items():
+        hit = F.grouping(table_keys[0]) == 0
+        table = F.when(hit, name) if table is None else table.when(hit, name)
+    aggs.append(table.alias("gold_table"))
+    with_band = trips.withColumn("distance_band", distance_band(F.col("trip_distance")))
+    return with_band.groupingSets(sets, *period, *keys).agg(*aggs)
+
+
+def tables_from_measures(measures: DataFrame) -> dict[str, DataFrame]:
+    """The five reporting tables from stored partial sums of any set of pickup periods."""
+    return {
+        name: FINISHERS[name](
+            combine(measures.where(F.col("gold_table") == name), TABLE_KEYS[name], TABLE_MEASURES[name])
+        )
+        for name in TABLE_KEYS
+    }
 
 
 def with_share(bands: DataFrame, count_col: str = "trip_count", name: str = "share_pct") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, TRIP_COLUMNS, with_derived_columns
 from strata.operators import quality
 from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classify, cleaning_audit, drop_duplicate_trips
-from strata.operators.reporting import GOLD_TABLES, order_columns
+from strata.operators.reporting import GOLD_TABLES, order_columns, tables_from_measures, trip_measures
 from strata.operators.standardize import validate_required_columns
 from strata.sources.lakehouse import Lakehouse, Period
 from strata.sources.monthly import DEFAULT_PATTERN, monthly_path, read_source, source_name
@@ -24,7 +24,7 @@ INGEST_SCHEMA = (
     "year int, month int, source_file string, rows_ingested bigint, ingested_at timestamp, status string"
 )
 GOLD_COLUMNS_USED = (
-    "pickup_date", "pickup_hour", "pickup_dow", "payment_type_label", "pickup_location_id",
+    "pickup_year", "pickup_month", "pickup_date", "pickup_hour", "pickup_dow", "payment_type_label", "pickup_location_id",
     "dropoff_location_id", "fare_amount", "total_amount", "tip_amount", "trip_distance",
     "trip_duration_minutes", "passenger_count",
 )
@@ -177,11 +177,11 @@ def reload_month(
     """Replace a Bronze period with a new delivery and bring Silver and Gold in line.
 
     The pickup periods reached by the old and the new delivery are rebuilt
-    from all of Bronze; all others are untouched.  Gold is rebuilt from the
-    new Silver.  Returns Silver trips per pickup period.
+    from all of Bronze; all others are untouched.  Gold is refreshed from the
+    partial sums of those periods.  Returns Silver trips per pickup period.
     """
-    load_and_refresh(lake, path, period, as_of)
-    build_gold(lake)
+    touched = load_and_refresh(lake, path, period, as_of)
+    refresh_gold(lake, touched)
     return silver_period_counts(lake)
 
 
@@ -220,17 +220,35 @@ def gold_scope(period: Period | None) -> str:
 def build_gold(lake: Lakehouse, period: Period | None = None) -> DataFrame:
     """Publish the five reporting tables for all pickup periods or one.
 
-    Tables of one period go to their own scope, so they never replace the
-    all-period tables.  Each table reads only the Silver columns it needs;
-    the input is not cached, because re-reading a few Parquet columns is
-    cheaper and safer at scale than holding all trips in executor storage.
+    One scan of Silver computes exact partial sums for all five tables per
+    pickup period (see ``trip_measures``); they are stored, read back and
+    finished into the tables.  Tables of one period go to their own scope,
+    so they never replace the all-period tables.  Returns rows per table.
     """
     trips = lake.gold_input(period).select(*GOLD_COLUMNS_USED)
-    scope = gold_scope(period)
-    rows = [
-        (name, lake.write_gold(name, builder(trips, sort=False), scope, order_columns(name)))
-        for name, builder in GOLD_TABLES.items()
-    ]
+    lake.write_measures(trip_measures(trips), None if period is None else [period])
+    return _publish(lake, lake.measures(period), gold_scope(period))
+
+
+def refresh_gold(lake: Lakehouse, periods: set[Period] | list[Period]) -> DataFrame:
+    """Bring the all-period reporting tables in line after some pickup periods changed.
+
+    Only the Silver partitions of ``periods`` are read again; the stored
+    partial sums of every other period are reused, so the cost follows the
+    size of the change, not of Silver.
+    """
+    if lake.measures() is None:
+        return build_gold(lake)
+    periods = sorted(periods)
+    keys = [y * 12 + m for y, m in periods]
+    changed = lake.gold_input().where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
+    lake.write_measures(trip_measures(changed.select(*GOLD_COLUMNS_USED)), periods)
+    return _publish(lake, lake.measures(), "all")
+
+
+def _publish(lake: Lakehouse, measures: DataFrame, scope: str) -> DataFrame:
+    tables = tables_from_measures(measures)
+    rows = [(name, lake.write_gold(name, tables[name], scope, order_columns(name))) for name in GOLD_TABLES]
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -240,32 +240,33 @@ class Lakehouse:
 
     # Silver ------------------------------------------------------------------
 
-    def write_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
-        """Write Silver by pickup period; returns rows written.
-
-        Without ``pickup_periods`` the whole table is replaced.  With them,
-        only those periods are replaced; a listed period that receives no
-        rows is emptied.
+    def _replace(
+        self, df: DataFrame, path: str, by: tuple[str, ...], periods: list[Period] | None
+    ) -> int:
+        """Write ``df`` partitioned by the period columns ``by``; returns rows written.
+
+        Without ``periods`` the whole table is replaced.  With them, only
+        those periods are replaced, and a listed period that receives no rows
+        is emptied, since dynamic overwrite leaves a period without rows alone.
         """
         observed = Observation()
-        ordered = order_silver(df).observe(
-            observed,
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(F.struct(*PICKUP_PERIOD)).alias("periods"),
+        seen = df.observe(
+            observed, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*by)).alias("periods")
         )
-        writer = ordered.write.mode("overwrite").partitionBy(*PICKUP_PERIOD)
-        mode = "static" if pickup_periods is None else "dynamic"
-        writer.option("partitionOverwriteMode", mode).parquet(self.silver_path)
-        self._silver_read = None
+        mode = "static" if periods is None else "dynamic"
+        seen.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
         written = {(r[0], r[1]) for r in observed.get["periods"]}
-        for y, m in pickup_periods or []:
+        for y, m in periods or []:
             if (y, m) not in written:
-                empty = ordered.drop(*PICKUP_PERIOD).limit(0)
-                empty.write.mode("overwrite").parquet(
-                    self.path("silver", f"pickup_year={y}", f"pickup_month={m}")
-                )
+                seen.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{by[0]}={y}/{by[1]}={m}")
         return int(observed.get["rows"])
 
+    def write_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
+        """Write Silver by pickup period, all of it or only ``pickup_periods``; returns rows written."""
+        rows = self._replace(order_silver(df), self.silver_path, PICKUP_PERIOD, pickup_periods)
+        self._silver_read = None
+        return rows
+
     def append_silver(self, df: DataFrame) -> None:
         """Add rows to Silver by pickup period without replacing any."""
         order_silver(df).write.mode("append").partitionBy(*PICKUP_PERIOD).parquet(self.silver_path)
@@ -290,20 +291,7 @@ class Lakehouse:
 
     def write_rejected(self, df: DataFrame, load_periods: list[Period] | None = None) -> None:
         """Write rejected rows by load period; replaces all of them, or only ``load_periods``."""
-        observed = Observation()
-        rows = df.select(*REJECTED_COLUMNS).observe(
-            observed, F.collect_set(F.struct(*LOAD_PERIOD)).alias("periods")
-        )
-        mode = "static" if load_periods is None else "dynamic"
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*LOAD_PERIOD).parquet(
-            self.rejected_path
-        )
-        written = {(r[0], r[1]) for r in observed.get["periods"]}
-        for y, m in load_periods or []:
-            if (y, m) not in written:
-                rows.drop(*LOAD_PERIOD).limit(0).write.mode("overwrite").parquet(
-                    self.path("rejected", f"pipeline_year={y}", f"pipeline_month={m}")
-                )
+        self._replace(df.select(*REJECTED_COLUMNS), self.rejected_path, LOAD_PERIOD, load_periods)
 
     def rejected(self) -> DataFrame:
         df = self._read(self.rejected_path)
@@ -326,6 +314,21 @@ class Lakehouse:
         one_file.write.mode("overwrite").parquet(self.gold_path(name, scope))
         return int(observed.get["rows"])
 
+    @property
+    def measures_path(self) -> str:
+        return self.path("gold", "_measures")
+
+    def write_measures(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
+        """Store the partial sums behind the reporting tables, by pickup period."""
+        return self._replace(df, self.measures_path, PICKUP_PERIOD, pickup_periods)
+
+    def measures(self, period: Period | None = None) -> DataFrame | None:
+        """Stored partial sums of all pickup periods or one; None before the first build."""
+        df = self._read(self.measures_path)
+        if df is not None and period is not None:
+            df = df.where((F.col("pickup_year") == period[0]) & (F.col("pickup_month") == period[1]))
+        return df
+
     def gold(self, name: str, scope: str = "all") -> DataFrame | None:
         """A published reporting table, or None when it was never built."""
         return self._read(self.gold_path(name, scope))

@@ -140,3 +140,20 @@ def test_append_refuses_a_different_layout(spark, sf0001):
     jobs.append_file(lake, monthly_path(sf0001, 2024, 2), (2024, 2))
     with pytest.raises(ValueError, match="differ"):
         jobs.append_file(lake, sf0001 + "/tripdata_2024_02_resent.parquet", (2024, 2))
+
+
+def test_published_tables_equal_direct_builders(spark, sf001):
+    from strata.operators import reporting
+    from tests.sql_compare import assert_same_rows
+
+    lake = fresh_lake(spark, "test")
+    jobs.ingest_months(lake, sf001, LOADED)
+    jobs.clean_trips(lake, AS_OF)
+    jobs.build_gold(lake)
+    for name, builder in reporting.GOLD_TABLES.items():
+        stored = lake.gold(name)
+        direct = builder(lake.gold_input())
+        assert stored.columns == direct.columns
+        assert_same_rows(stored.collect(), direct.collect(), rel=0)
+    ordered = [r.pickup_date for r in lake.gold("daily_revenue").collect()]
+    assert ordered == sorted(ordered)
