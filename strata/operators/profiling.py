@@ -109,6 +109,11 @@ def silver_partition_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_rule(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per load period and first failed rule, to watch rule drift month by month."""
+    return row_counts(rejected, ("pipeline_year", "pipeline_month", "reason"), "rejected_rows")
+
+
 def outlier_rate(silver: DataFrame) -> DataFrame:
     """Silver rows, fare outliers and their percentage to 4 decimals (NULL when empty)."""
     counts = silver.agg(

@@ -273,6 +273,16 @@ def distance_band_share(trips: DataFrame) -> DataFrame:
     return with_share(distance_bands(trips)).orderBy("distance_band")
 
 
+def pickup_zone_share(trips: DataFrame) -> DataFrame:
+    """Trips per pickup zone and the zone's share of all trips, busiest first.
+
+    Shows how concentrated demand is; partial aggregation keeps a hot zone
+    to one row per map task before the shuffle.
+    """
+    zones = trips.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("trip_count"))
+    return with_share(zones).orderBy(F.desc("trip_count"), F.asc_nulls_last("pickup_location_id"))
+
+
 def revenue_rolling_avg(daily: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Daily revenue plus the mean rounded total_revenue over this row and the ``rows - 1`` before it.
 

@@ -13,15 +13,17 @@ set.  Warehouses live under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.trips import LOAD_PERIOD, SILVER_COLUMNS, with_derived_columns
+from strata.functions.trips import LOAD_PERIOD, SILVER_COLUMNS, TRIP_COLUMNS, with_derived_columns
 from strata.operators import profiling, quality, reporting
 from strata.operators.cleaning import REASON, classify, drop_duplicate_trips
-from strata.operators.standardize import schema_report, standardize, to_bronze_types
+from strata.operators.standardize import schema_report, standardize
 from strata.plans import jobs
-from strata.sources.lakehouse import Lakehouse
+from strata.sources.lakehouse import Lakehouse, stamp_lineage
 from strata.sources.monthly import monthly_path, read_source, source_name
 from strata.sources.workspace import new_workspace
 from strata.streaming import silver as silver_stream
@@ -90,6 +92,18 @@ def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     return result
 
 
+def monthly_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The January 2024 file as delivered, found by its period."""
+    return read_source(spark, monthly_path(source_dir, YEAR, 1))
+
+
+def bronze_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """January 2024 rows stamped with the lineage columns Bronze adds, without writing them."""
+    path = monthly_path(source_dir, YEAR, 1)
+    now = dt.datetime.now(dt.timezone.utc)
+    return stamp_lineage(read_source(session(spark), path), (YEAR, 1), source_name(path), now)
+
+
 def ingest_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load January 2024 into a new warehouse's Bronze."""
     return jobs.ingest_month(fresh_lake(spark, "ingest"), source_dir, (YEAR, 1))
@@ -190,6 +204,24 @@ def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.silver().select(*SILVER_COLUMNS)
 
 
+def standardize_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All Bronze rows with cleaned names and types, and their load period."""
+    bronze = warehouse(spark, source_dir, "bronze").bronze_for_cleaning()
+    return bronze.select(*TRIP_COLUMNS, *LOAD_PERIOD)
+
+
+def dedup_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid Bronze rows, one per (vendor_id, tpep_pickup_datetime), before derived columns."""
+    bronze = warehouse(spark, source_dir, "bronze").bronze_for_cleaning()
+    valid = classify(bronze, AS_OF).where(F.col(REASON).isNull()).drop(REASON)
+    return drop_duplicate_trips(valid).select(*TRIP_COLUMNS, *LOAD_PERIOD)
+
+
+def rejected_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per load period and first failed rule."""
+    return profiling.rejections_by_rule(warehouse(spark, source_dir, "silver").rejected())
+
+
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Input rows, kept rows, rejections per rule and duplicates of cleaning all of Bronze."""
     return jobs.cleaning_summary(warehouse(spark, source_dir, "bronze"), None, AS_OF)
@@ -287,6 +319,11 @@ def distance_band_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.distance_band_share(_gold_input(spark, source_dir))
 
 
+def pickup_zone_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per pickup zone with the zone's share of all trips."""
+    return reporting.pickup_zone_share(_gold_input(spark, source_dir))
+
+
 def revenue_rolling_avg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue with a seven-row trailing mean of total revenue."""
     return reporting.revenue_rolling_avg(daily_revenue(spark, source_dir))

@@ -377,3 +377,21 @@ UNION ALL SELECT 'distance_bands', (SELECT count(*) FROM bands)"""
 
 RELOAD_MONTH = f"""{_layers(RELOADED_FILES)}
 SELECT pickup_year, pickup_month, count(*) AS trip_count FROM silver GROUP BY ALL ORDER BY ALL"""
+
+MONTHLY_SCAN = "SELECT * FROM tripdata_2024_01"
+
+STANDARDIZE_TRIPS = f"""{SILVER_LAYERS}
+SELECT * FROM std"""
+
+DEDUP_TRIPS = f"""{SILVER_LAYERS}
+SELECT {_TRIP_COLUMNS}, pipeline_year, pipeline_month FROM ranked WHERE rn = 1"""
+
+REJECTED_BY_RULE = f"""{SILVER_LAYERS}
+SELECT pipeline_year, pipeline_month, reason, count(*) AS rejected_rows
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+
+PICKUP_ZONE_SHARE = f"""{SILVER_LAYERS}, zones AS (
+  SELECT pickup_location_id, count(*) AS trip_count FROM gi GROUP BY pickup_location_id
+)
+SELECT *, {_half_up("100 * trip_count", "sum(trip_count) OVER ()", 2)} AS share_pct FROM zones
+ORDER BY trip_count DESC, pickup_location_id"""

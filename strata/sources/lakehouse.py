@@ -152,14 +152,7 @@ class Lakehouse:
                     f"cannot append {source_file} to Bronze period {period}: its columns or types differ "
                     f"from the stored ones ({stored.schema.simpleString()} vs {incoming.schema.simpleString()})"
                 )
-        stamped = df.withColumns(
-            {
-                "ingested_at": F.lit(ingested_at),
-                "source_file": F.lit(source_file),
-                "pipeline_year": F.lit(period[0]).cast("int"),
-                "pipeline_month": F.lit(period[1]).cast("int"),
-            }
-        )
+        stamped = stamp_lineage(df, period, source_file, ingested_at)
         observed = Observation()
         writer = stamped.observe(observed, F.count(F.lit(1)).alias("rows")).write.partitionBy(*LOAD_PERIOD)
         if append:
@@ -334,6 +327,18 @@ class Lakehouse:
         return self._read(self.gold_path(name, scope))
 
 
+def stamp_lineage(df: DataFrame, period: Period, source_file: str, ingested_at: dt.datetime) -> DataFrame:
+    """Add the four lineage columns a Bronze row carries: load time, file and load period."""
+    return df.withColumns(
+        {
+            "ingested_at": F.lit(ingested_at),
+            "source_file": F.lit(source_file),
+            "pipeline_year": F.lit(period[0]).cast("int"),
+            "pipeline_month": F.lit(period[1]).cast("int"),
+        }
+    )
+
+
 def order_silver(df: DataFrame) -> DataFrame:
     """Silver columns in published order, extra source columns last."""
     extras = [c for c in df.columns if c not in SILVER_COLUMNS]

@@ -11,7 +11,8 @@ READ_QUERIES = [
     "trips_by_hour", "tips_by_payment", "kpi_summary", "cleaning_summary", "rejected_trips",
     "late_arrivals_by_period", "silver_partition_counts", "outlier_rate", "profile_duration",
     "profile_fare_per_mile", "profile_raw", "null_counts", "payment_code_counts", "pickup_range",
-    "partition_counts", "table_shape", "build_gold",
+    "partition_counts", "table_shape", "build_gold", "monthly_scan", "dedup_trips", "rejected_by_rule",
+    "pickup_zone_share", "standardize_trips",
 ]
 SAME_AS = {"daily_revenue_from_raw": "DAILY_REVENUE"}
 
