@@ -55,15 +55,6 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     return half_up_div(F.sum(m), F.count(m).cast("decimal(38,0)") * F.lit(MICROS_PER_UNIT), scale)
 
 
-def exact_ratio(numerator: Column, denominator: Column, scale: int = 2, factor: int = 1) -> Column:
-    """``round(factor * numerator / denominator, scale)`` on exact values of two columns.
-
-    The columns may hold decimals (for instance sums of money); they are
-    converted to micros first.  NULL when the denominator is zero or NULL.
-    """
-    return half_up_div(micros(numerator) * F.lit(factor), micros(denominator), scale)
-
-
 def unrounded_mean(c: Column | str) -> Column:
     """Aggregate: the exact sum of the non-NULL values divided by their count, as a double."""
     m = micros(c)

@@ -212,11 +212,6 @@ def payment_analysis(trips: DataFrame, sort: bool = True) -> DataFrame:
     return _table("payment_analysis", trips, sort)
 
 
-def route_summary(trips: DataFrame) -> DataFrame:
-    """Trip count and average fare, distance and tip per (pickup zone, dropoff zone)."""
-    return finish_routes(partial_sums(trips, TABLE_KEYS["top_routes"], TABLE_MEASURES["top_routes"]))
-
-
 def top_routes(trips: DataFrame, top_n: int = TOP_ROUTES, sort: bool = True) -> DataFrame:
     """The ``top_n`` busiest zone pairs, always in rank order (``sort`` is accepted like the others')."""
     return finish_top_routes(partial_sums(trips, TABLE_KEYS["top_routes"], TABLE_MEASURES["top_routes"]), top_n)

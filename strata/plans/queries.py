@@ -53,7 +53,7 @@ def fresh_lake(spark: SparkSession, label: str) -> Lakehouse:
 def warehouse(spark: SparkSession, source_dir: str, stage: str = "gold") -> Lakehouse:
     """The shared warehouse of ``source_dir``, built up to ``stage`` on first use."""
     session(spark)
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (spark.conf.get("spark.app.id", "") or spark.conf.get("spark.app.name", ""), source_dir.rstrip("/"))
     if key not in _warehouses:
         _warehouses[key] = (Lakehouse(spark, new_workspace(spark, "shared")), set())
     lake, done = _warehouses[key]

@@ -24,15 +24,3 @@ def source_name(path: str) -> str:
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Scan one source file with the schema in its own footer."""
     return spark.read.parquet(path)
-
-
-def parse_period(period: str | tuple[int, int]) -> tuple[int, int]:
-    """(year, month) from ``(2024, 2)``, ``'2024-02'`` or ``'2024_02'``."""
-    if isinstance(period, tuple):
-        year, month = period
-    else:
-        year, month = period.replace("_", "-").split("-")
-    year, month = int(year), int(month)
-    if not 1 <= month <= 12:
-        raise ValueError(f"month out of range in period {period!r}")
-    return year, month

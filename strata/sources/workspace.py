@@ -16,8 +16,15 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local folder only for local sessions."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) must name the folder.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    current = sc.getCheckpointDir() or configured
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
