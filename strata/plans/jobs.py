@@ -19,6 +19,7 @@ from strata.operators.reporting import GOLD_TABLES, order_columns, tables_from_m
 from strata.operators.standardize import validate_required_columns
 from strata.sources.lakehouse import Lakehouse, Period
 from strata.sources.monthly import DEFAULT_PATTERN, monthly_path, read_source, source_name
+from strata.sources.monthly import period as as_period
 
 INGEST_SCHEMA = (
     "year int, month int, source_file string, rows_ingested bigint, ingested_at timestamp, status string"
@@ -84,6 +85,11 @@ def append_file(lake: Lakehouse, path: str, period: Period) -> dict:
     return ingest_file(lake, path, period, append=True)
 
 
+def bronze_period_scan(lake: Lakehouse, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Bronze rows of one load period, or all of Bronze, with lineage and one type per column."""
+    return lake.bronze(as_period(year, month))
+
+
 # Silver ------------------------------------------------------------------------
 
 
@@ -210,6 +216,11 @@ def silver_period_counts(lake: Lakehouse) -> DataFrame:
     )
 
 
+def silver_period_scan(lake: Lakehouse, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The Gold input: Silver rows of one pickup period, or all, without fare outliers."""
+    return lake.gold_input(as_period(year, month))
+
+
 # Gold --------------------------------------------------------------------------
 
 

@@ -124,7 +124,7 @@ def bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_period_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """All of Bronze read back as one table with lineage."""
-    return warehouse(spark, source_dir, "bronze").bronze()
+    return jobs.bronze_period_scan(warehouse(spark, source_dir, "bronze"))
 
 
 def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_period_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows of all pickup periods without fare outliers (the Gold input)."""
-    return warehouse(spark, source_dir, "silver").gold_input().select(*SILVER_COLUMNS)
+    return jobs.silver_period_scan(warehouse(spark, source_dir, "silver")).select(*SILVER_COLUMNS)
 
 
 def _silver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,3 +24,18 @@ def source_name(path: str) -> str:
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Scan one source file with the schema in its own footer."""
     return spark.read.parquet(path)
+
+
+def period(year: int | None = None, month: int | None = None) -> tuple[int, int] | None:
+    """A (year, month) period, or None for all periods.
+
+    Year and month go together: giving only one of them is an error rather
+    than a silent read of everything.
+    """
+    if year is None and month is None:
+        return None
+    if year is None or month is None:
+        raise ValueError("give both year and month, or neither")
+    if not 1 <= int(month) <= 12:
+        raise ValueError(f"month {month} is not between 1 and 12")
+    return int(year), int(month)

@@ -157,3 +157,19 @@ def test_published_tables_equal_direct_builders(spark, sf001):
         assert_same_rows(stored.collect(), direct.collect(), rel=0)
     ordered = [r.pickup_date for r in lake.gold("daily_revenue").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_period_scans_need_year_and_month_together(spark, sf0001):
+    lake = fresh_lake(spark, "test")
+    jobs.ingest_months(lake, sf0001, LOADED)
+    assert jobs.bronze_period_scan(lake, 2024, 2).count() == 1004
+    assert jobs.bronze_period_scan(lake).count() == 3012
+    for year, month in [(2024, None), (None, 2)]:
+        with pytest.raises(ValueError, match="both year and month"):
+            jobs.bronze_period_scan(lake, year, month)
+    jobs.clean_trips(lake, AS_OF)
+    january = jobs.silver_period_scan(lake, 2024, 1)
+    assert january.where((F.col("pickup_year") != 2024) | (F.col("pickup_month") != 1)).count() == 0
+    assert january.where(F.col("is_outlier")).count() == 0
+    with pytest.raises(ValueError, match="both year and month"):
+        jobs.silver_period_scan(lake, None, 1)
