@@ -14,6 +14,7 @@ set.  Warehouses live under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ TIME_ZONE = "UTC"
 STAGES = ("bronze", "silver", "gold")
 
 _warehouses: dict[tuple[str, str], tuple[Lakehouse, set[str]]] = {}
+_building = threading.Lock()
 
 
 def session(spark: SparkSession) -> SparkSession:
@@ -54,19 +56,20 @@ def warehouse(spark: SparkSession, source_dir: str, stage: str = "gold") -> Lake
     """The shared warehouse of ``source_dir``, built up to ``stage`` on first use."""
     session(spark)
     key = (spark.conf.get("spark.app.id", "") or spark.conf.get("spark.app.name", ""), source_dir.rstrip("/"))
-    if key not in _warehouses:
-        _warehouses[key] = (Lakehouse(spark, new_workspace(spark, "shared")), set())
-    lake, done = _warehouses[key]
-    for needed in STAGES[: STAGES.index(stage) + 1]:
-        if needed in done:
-            continue
-        if needed == "bronze":
-            jobs.ingest_months(lake, source_dir, LOADED)
-        elif needed == "silver":
-            jobs.clean_trips(lake, AS_OF)
-        else:
-            jobs.build_gold(lake)
-        done.add(needed)
+    with _building:
+        if key not in _warehouses:
+            _warehouses[key] = (Lakehouse(spark, new_workspace(spark, "shared")), set())
+        lake, done = _warehouses[key]
+        for needed in STAGES[: STAGES.index(stage) + 1]:
+            if needed in done:
+                continue
+            if needed == "bronze":
+                jobs.ingest_months(lake, source_dir, LOADED)
+            elif needed == "silver":
+                jobs.clean_trips(lake, AS_OF)
+            else:
+                jobs.build_gold(lake)
+            done.add(needed)
     return lake
 
 

@@ -36,12 +36,16 @@ SEVEN = [
 ]
 
 
+# A made-up load time, fixed so separately run queries see the same lineage.
+LOADED_AT = dt.datetime(2024, 2, 1, 6, 0, 0)
+
+
 def raw_frame(spark, rows, year=2024, month=1):
     from pyspark.sql import functions as F
 
     return spark.createDataFrame(rows, RAW_SCHEMA).withColumns(
         {
-            "ingested_at": F.current_timestamp(),
+            "ingested_at": F.lit(LOADED_AT),
             "source_file": F.lit("made_up"),
             "pipeline_year": F.lit(year),
             "pipeline_month": F.lit(month),
