@@ -113,9 +113,11 @@ class Lakehouse:
     ) -> None:
         """Append one history row; versions count up from 0 in write order."""
         version = len(self._history_rows())
-        row = [(version, written_at, operation, period[0], period[1], rows, source_file, source_path)]
-        self.spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
-        self._history = None
+        entry = self.spark.createDataFrame(
+            [(version, written_at, operation, period[0], period[1], rows, source_file, source_path)], HISTORY_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.history_path)
+        self._history = self._history + entry.collect()
 
     def bronze_periods(self) -> list[Period]:
         """Load periods that Bronze holds, oldest first."""
