@@ -43,8 +43,11 @@ def new_trips(lake: Lakehouse, batch: DataFrame, as_of: str | dt.datetime | None
     except FileNotFoundError:
         return candidates
     # Only Silver partitions of the arriving pickup periods can hold the same keys.
-    periods = [r for r in candidates.select(*PICKUP_PERIOD).distinct().collect()]
-    keys = [r.pickup_year * 12 + r.pickup_month for r in periods]
+    # The periods come from the valid rows (a scan with map-side distinct), so the
+    # dedup shuffle runs once, for the write.  They are bounded by the calendar.
+    pickup = F.col("tpep_pickup_datetime")
+    periods = valid.select((F.year(pickup) * 12 + F.month(pickup)).alias("p")).distinct().collect()
+    keys = [r.p for r in periods]
     stored = stored.where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
     same_key = [candidates[k].eqNullSafe(stored[k]) for k in TRIP_KEY]
     return candidates.join(stored, same_key, "left_anti")
