@@ -41,3 +41,16 @@ def test_columns_match_sql(spark, sf001, con):
         df = getattr(queries, name)(spark, sf001)
         cols = [d[0] for d in con.execute(getattr(queries_sql, name.upper()) + " LIMIT 0").description]
         assert df.columns == cols, name
+
+
+ODD_QUERIES = ["cleaning_summary", "dedup_trips", "rejected_by_rule", "kpi_summary", "daily_revenue", "top_routes"]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_query_matches_sql_on_odd_rows(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    df = getattr(queries, name)(spark, odd)
+    want = duckdb_over(odd).execute(getattr(queries_sql, name.upper())).fetchall()
+    assert_same_rows(df.collect(), want)

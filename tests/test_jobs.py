@@ -173,3 +173,12 @@ def test_period_scans_need_year_and_month_together(spark, sf0001):
     assert january.where(F.col("is_outlier")).count() == 0
     with pytest.raises(ValueError, match="both year and month"):
         jobs.silver_period_scan(lake, None, 1)
+
+
+def test_stored_silver_keeps_extra_source_columns(spark, sf0001):
+    lake = fresh_lake(spark, "test")
+    jobs.ingest_months(lake, sf0001, LOADED)
+    jobs.clean_trips(lake, AS_OF)
+    silver = lake.silver()
+    assert [c.lower() for c in silver.columns if c not in SILVER_COLUMNS] == ["airport_fee"]
+    assert silver.where(F.col("Airport_fee").isNotNull()).count() > 0
