@@ -46,8 +46,9 @@ def ingest_file(
     df = read_source(lake.spark, path) if df is None else df
     name = source_name(path)
     validate_required_columns(df, name)
-    rows, ingested_at = lake.write_bronze(df, period, name, append=append)
-    lake.record_write("APPEND" if append else "REPLACE PARTITION", period, rows, name, path, ingested_at)
+    rows, ingested_at, stored_schema = lake.write_bronze(df, period, name, append=append)
+    operation = "APPEND" if append else "REPLACE PARTITION"
+    lake.record_write(operation, period, rows, name, path, ingested_at, stored_schema)
     return {
         "year": period[0], "month": period[1], "source_file": name,
         "rows_ingested": rows, "ingested_at": ingested_at, "status": "success",

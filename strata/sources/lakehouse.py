@@ -18,11 +18,13 @@ partial partition, and only one writer may work on a root at a time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.trips import (
     BRONZE_TYPES,
@@ -37,7 +39,7 @@ from strata.operators.standardize import standardize, to_bronze_types
 
 HISTORY_SCHEMA = (
     "version bigint, written_at timestamp, operation string, pipeline_year int, pipeline_month int, "
-    "rows_written bigint, source_file string, source_path string"
+    "rows_written bigint, source_file string, source_path string, stored_schema string"
 )
 REJECTED_COLUMNS = TRIP_COLUMNS + LOAD_PERIOD + ("reason",)
 
@@ -59,7 +61,6 @@ class Lakehouse:
         # Plans over stored tables, reused until this object writes the table again.
         # One writer per root is assumed, so nothing else can change them meanwhile.
         self._history: list | None = None
-        self._bronze_reads: dict[Period, DataFrame] = {}
         self._silver_read: DataFrame | None = None
 
     # Paths -----------------------------------------------------------------
@@ -109,13 +110,23 @@ class Lakehouse:
         return self._history
 
     def record_write(
-        self, operation: str, period: Period, rows: int, source_file: str, source_path: str, written_at: dt.datetime
+        self,
+        operation: str,
+        period: Period,
+        rows: int,
+        source_file: str,
+        source_path: str,
+        written_at: dt.datetime,
+        stored_schema: str,
     ) -> None:
-        """Append one history row; versions count up from 0 in write order."""
+        """Append one history row; versions count up from 0 in write order.
+
+        ``stored_schema`` is the JSON schema of the period's data files, so
+        later reads need not open a footer to learn it.
+        """
         version = len(self._history_rows())
-        entry = self.spark.createDataFrame(
-            [(version, written_at, operation, period[0], period[1], rows, source_file, source_path)], HISTORY_SCHEMA
-        )
+        row = (version, written_at, operation, period[0], period[1], rows, source_file, source_path, stored_schema)
+        entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         self._history = self._history + entry.collect()
 
@@ -139,11 +150,12 @@ class Lakehouse:
 
     def write_bronze(
         self, df: DataFrame, period: Period, source_file: str, append: bool = False
-    ) -> tuple[int, dt.datetime]:
+    ) -> tuple[int, dt.datetime, str]:
         """Write a file's rows under a load period with the four lineage columns.
 
         Replaces the period (dynamic partition overwrite) unless ``append``.
-        Returns the rows written and the ``ingested_at`` stamp.
+        Returns the rows written, the ``ingested_at`` stamp and the JSON
+        schema of the stored data files.
         """
         ingested_at = dt.datetime.now(dt.timezone.utc)
         if append and period in self.bronze_periods():
@@ -162,20 +174,36 @@ class Lakehouse:
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.bronze_path)
         rows = int(observed.get["rows"])
-        self._bronze_reads.pop(period, None)
+        stored = stamped.drop(*LOAD_PERIOD)
         if rows == 0 and not append:
             # Dynamic overwrite leaves a partition alone when it gets no rows.
-            stamped.drop(*LOAD_PERIOD).limit(0).write.mode("overwrite").parquet(self.period_path(period))
-        return rows, ingested_at
+            stored.limit(0).write.mode("overwrite").parquet(self.period_path(period))
+        return rows, ingested_at, stored.schema.json()
 
     def read_bronze_period(self, period: Period) -> DataFrame:
         """One load period as stored: the file's own columns and types plus lineage."""
-        period = tuple(period)
-        if period not in self._bronze_reads:
-            self._bronze_reads[period] = self.spark.read.option("basePath", self.bronze_path).parquet(
-                self.period_path(period)
-            )
-        return self._bronze_reads[period]
+        return self.bronze_scans([tuple(period)])[0]
+
+    def bronze_scans(self, periods: list[Period]) -> list[DataFrame]:
+        """Scans of Bronze periods, one per distinct stored schema.
+
+        Periods loaded from files of the same layout are read together in one
+        scan, with the schema recorded in the load history, so no footer is
+        opened to infer it and the plan does not grow with the number of months.
+        """
+        latest: dict[Period, str | None] = {}
+        for r in sorted(self._history_rows(), key=lambda r: r.version):
+            latest[(r.pipeline_year, r.pipeline_month)] = r.stored_schema
+        groups: dict[str | None, list[Period]] = {}
+        for p in periods:
+            groups.setdefault(latest.get(p), []).append(p)
+        reads = []
+        for schema, members in groups.items():
+            reader = self.spark.read.option("basePath", self.bronze_path)
+            if schema is not None:
+                reader = reader.schema(StructType.fromJson(json.loads(schema)))
+            reads.append(reader.parquet(*[self.period_path(p) for p in members]))
+        return reads
 
     def _periods(self, period: Period | None) -> list[Period]:
         stored = self.bronze_periods()
@@ -189,7 +217,8 @@ class Lakehouse:
         Each load period is read with its own file schema and converted, so
         files of different column types can be stacked.
         """
-        parts = [to_bronze_types(self.read_bronze_period(p), LINEAGE_COLUMNS) for p in self._periods(period)]
+        periods = self._periods(period)
+        parts = [to_bronze_types(df, LINEAGE_COLUMNS) for df in (self.bronze_scans(periods) if periods else [])]
         if not parts:
             schema = ", ".join(f"{c} {t}" for c, t in BRONZE_TYPES.items())
             return self.spark.createDataFrame(
@@ -207,8 +236,8 @@ class Lakehouse:
         groups of other months are skipped.
         """
         parts = []
-        for p in self._periods(period):
-            raw = self.read_bronze_period(p)
+        periods = self._periods(period)
+        for raw in self.bronze_scans(periods) if periods else []:
             if pickup_periods:
                 pickup = F.col("tpep_pickup_datetime")
                 bounds = [_month_bounds(y, m) for y, m in pickup_periods]

@@ -34,7 +34,7 @@ def new_trips(lake: Lakehouse, batch: DataFrame, as_of: str | dt.datetime | None
     loads = sorted({(r.pipeline_year, r.pipeline_month, r.version) for r in batch.collect()})
     if not loads:
         return None
-    parts = [standardize(lake.read_bronze_period((y, m))) for y, m, _ in loads]
+    parts = [standardize(df) for df in lake.bronze_scans(sorted({(y, m) for y, m, _ in loads}))]
     arrived = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     valid = classify(arrived, as_of).where(F.col(REASON).isNull()).drop(REASON)
     candidates = with_derived_columns(drop_duplicate_trips(valid), F.lit(dt.datetime.now(dt.timezone.utc)))

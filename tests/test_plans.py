@@ -63,3 +63,10 @@ def test_gold_input_reads_only_needed_columns(lake):
     text = plan(reporting.hourly_patterns(lake.gold_input().select(*jobs.GOLD_COLUMNS_USED), sort=False))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "vendor_id" not in read_schema and "fare_amount" in read_schema
+
+
+def test_periods_with_one_layout_share_a_scan(lake):
+    # January and February files have one layout, March another: two scans, not three.
+    scans = lake.bronze_scans(lake.bronze_periods())
+    assert len(scans) == 2
+    assert sorted(df.count() for df in scans) == [1004, 2008]
