@@ -52,6 +52,11 @@ def _month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def _wall_clock(moment: dt.datetime) -> F.Column:
+    # From text, so the literal does not depend on the time zone of the Python process.
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 class Lakehouse:
     """Bronze, Silver, Gold and their audit tables under one root folder."""
 
@@ -214,8 +219,9 @@ class Lakehouse:
     def bronze(self, period: Period | None = None) -> DataFrame:
         """Bronze as one table: the 18 required columns in one type each, plus lineage.
 
-        Each load period is read with its own file schema and converted, so
-        files of different column types can be stacked.
+        Periods are read with the file schema recorded when they were loaded
+        (periods of one layout in one scan) and converted, so files of
+        different column types can be stacked.
         """
         periods = self._periods(period)
         parts = [to_bronze_types(df, LINEAGE_COLUMNS) for df in (self.bronze_scans(periods) if periods else [])]
@@ -243,8 +249,7 @@ class Lakehouse:
                 bounds = [_month_bounds(y, m) for y, m in pickup_periods]
                 in_range = reduce(
                     lambda a, b: a | b,
-                    [(pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz"))
-                     for lo, hi in bounds],
+                    [(pickup >= _wall_clock(lo)) & (pickup < _wall_clock(hi)) for lo, hi in bounds],
                 )
                 raw = raw.where(in_range)
             parts.append(standardize(raw))
