@@ -362,12 +362,6 @@ INGEST_MONTHS = "\nUNION ALL\n".join(
     ]
 )
 
-INCREMENTAL_INGEST_STREAM = "\nUNION ALL\n".join(
-    f"SELECT CAST(2024 AS INTEGER) AS pipeline_year, CAST({m} AS INTEGER) AS pipeline_month, "
-    f"count(*) AS row_count FROM {t}"
-    for t, _, m in LOADED_FILES
-)
-
 BUILD_GOLD = f"""{SILVER_LAYERS}, {_DAILY}, {_HOURLY}, {_PAYMENTS}, {_ROUTES}, {_BANDS}
 SELECT 'daily_revenue' AS table_name, (SELECT count(*) FROM daily) AS row_count
 UNION ALL SELECT 'hourly_patterns', (SELECT count(*) FROM hourly)
