@@ -1,5 +1,8 @@
 """Command line: ``python -m strata <command> ...``.
 
+Global option ``--time-zone`` (before the command) names the zone of the
+wall-clock trip times; UTC by default.
+
 Commands:
 
 * ``full-refresh --source DIR --root DIR --year Y --month M [M ...] [--skip-checks] [--min-rows N]``
@@ -25,6 +28,9 @@ from strata.sources.lakehouse import Lakehouse
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m strata")
+    parser.add_argument(
+        "--time-zone", default="UTC", help="zone of the wall-clock trip times in the files (default UTC)"
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("full-refresh")
     refresh.add_argument("--source", required=True, help="folder of monthly files")
@@ -50,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", args.time_zone)
     lake = Lakehouse(spark, args.root)
     if args.command == "full-refresh":
         stages = jobs.full_refresh(
