@@ -249,9 +249,15 @@ def refresh_gold(lake: Lakehouse, periods: set[Period] | list[Period]) -> DataFr
     partial sums of every other period are reused, so the cost follows the
     size of the change, not of Silver.
     """
-    if lake.measures() is None:
+    stored = lake.measures()
+    if stored is None:
         return build_gold(lake)
-    periods = sorted(periods)
+    # Periods present in Silver but not in the stored sums (or the reverse), for
+    # instance after builds of single periods only, are recomputed as well.
+    # Both sets are bounded by the calendar; Silver's needs no data columns.
+    in_silver = {(r[0], r[1]) for r in lake.silver().select(*PICKUP_PERIOD).distinct().collect()}
+    measured = {(r[0], r[1]) for r in stored.select(*PICKUP_PERIOD).distinct().collect()}
+    periods = sorted(set(periods) | (in_silver ^ measured))
     keys = [y * 12 + m for y, m in periods]
     changed = lake.gold_input().where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
     lake.write_measures(trip_measures(changed.select(*GOLD_COLUMNS_USED)), periods)

@@ -182,3 +182,16 @@ def test_stored_silver_keeps_extra_source_columns(spark, sf0001):
     silver = lake.silver()
     assert [c.lower() for c in silver.columns if c not in SILVER_COLUMNS] == ["airport_fee"]
     assert silver.where(F.col("Airport_fee").isNotNull()).count() > 0
+
+
+def test_reload_after_single_period_builds_gives_whole_tables(spark, sf0001):
+    lake = fresh_lake(spark, "test")
+    jobs.ingest_months(lake, sf0001, LOADED)
+    jobs.clean_trips(lake, AS_OF)
+    jobs.build_gold(lake, (2024, 1))
+    resent = sf0001 + "/tripdata_2024_02_resent.parquet"
+    jobs.reload_month(lake, resent, (2024, 2), AS_OF)
+    refreshed = {t: sorted(map(tuple, lake.gold(t).collect()), key=repr) for t in ("daily_revenue", "top_routes")}
+    jobs.build_gold(lake)
+    for table, rows in refreshed.items():
+        assert rows == sorted(map(tuple, lake.gold(table).collect()), key=repr)
