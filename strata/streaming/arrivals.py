@@ -23,8 +23,9 @@ from strata.plans import jobs
 from strata.sources.lakehouse import Lakehouse, Period
 from strata.sources.monthly import read_source, source_name
 
-# Monthly file names carry their period: tripdata_YYYY_MM.parquet.
-PERIOD_IN_NAME = re.compile(r"_(\d{4})_(\d{2})\.parquet$")
+# Monthly file names carry their period: tripdata_YYYY_MM.parquet, or with a
+# suffix for a later delivery of the same month (tripdata_YYYY_MM_resent.parquet).
+PERIOD_IN_NAME = re.compile(r"_(\d{4})_(\d{2})(?:_[A-Za-z0-9]+)?\.parquet$")
 REJECTED_FILES_SCHEMA = (
     "source_file string, source_path string, missing_columns array<string>, batch_id bigint, recorded_at timestamp"
 )
@@ -36,6 +37,7 @@ Loader = Callable[[Lakehouse, str, Period], object]
 
 
 def period_of(path: str) -> Period | None:
+    """The load period named in a file's name, or None when it names none."""
     match = PERIOD_IN_NAME.search(path)
     return (int(match.group(1)), int(match.group(2))) if match else None
 

@@ -73,3 +73,20 @@ def test_silver_stream_keeps_one_valid_row_per_key(spark, sf0001):
     )
     valid = jobs.rejected_rows(batch, None, AS_OF)
     assert streamed.select(*keys).intersect(valid.select(*keys)).exceptAll(batch.silver().select(*keys)).count() == 0
+
+
+def test_file_names_give_their_period():
+    assert arrivals.period_of("/landing/tripdata_2024_02.parquet") == (2024, 2)
+    assert arrivals.period_of("/landing/tripdata_2024_02_resent.parquet") == (2024, 2)
+    assert arrivals.period_of("/landing/notes.parquet") is None
+
+
+def test_resent_file_replaces_its_period(spark, sf0001):
+    lake = fresh_lake(spark, "test-stream")
+    landing, checkpoint = arrivals.landing_folder(lake), lake.path("_checkpoints", "ingest")
+    arrive(sf0001, landing, ["tripdata_2024_02.parquet"])
+    arrivals.run_ingest_stream(lake, landing, checkpoint)
+    arrive(sf0001, landing, ["tripdata_2024_02_resent.parquet"])
+    arrivals.run_ingest_stream(lake, landing, checkpoint)
+    assert [tuple(r) for r in arrivals.loaded_periods(lake).collect()] == [(2024, 2, 1013)]
+    assert [r.source_file for r in lake.history().collect()] == ["tripdata_2024_02", "tripdata_2024_02_resent"]
