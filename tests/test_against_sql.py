@@ -54,3 +54,11 @@ def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     df = getattr(queries, name)(spark, odd)
     want = duckdb_over(odd).execute(getattr(queries_sql, name.upper())).fetchall()
     assert_same_rows(df.collect(), want)
+
+
+def test_reload_matches_sql_on_odd_rows(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    df = queries.reload_month(spark, odd)
+    assert_same_rows(df.collect(), duckdb_over(odd).execute(queries_sql.RELOAD_MONTH).fetchall())
