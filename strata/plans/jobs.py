@@ -265,8 +265,14 @@ def refresh_gold(lake: Lakehouse, periods: set[Period] | list[Period]) -> DataFr
 
 
 def _publish(lake: Lakehouse, measures: DataFrame, scope: str) -> DataFrame:
-    tables = tables_from_measures(measures)
-    rows = [(name, lake.write_gold(name, tables[name], scope, order_columns(name))) for name in GOLD_TABLES]
+    # The partial sums are bounded by periods x groups, so they are held for the
+    # five writes; a lost copy is read again from their stored file.
+    measures = measures.cache()
+    try:
+        tables = tables_from_measures(measures)
+        rows = [(name, lake.write_gold(name, tables[name], scope, order_columns(name))) for name in GOLD_TABLES]
+    finally:
+        measures.unpersist()
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
