@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import with_texts
+
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
@@ -277,12 +279,7 @@ def secret_spans(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 def redact(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Documents with every secret in ``text`` replaced by ``[KIND]``; null texts stay null."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(text=[text and _masked(text, find(text, model)) for text in batch["text"]])
-
-    return docs.mapInPandas(run, docs.schema)
+    return with_texts(docs, lambda texts: [text and _masked(text, find(text, model)) for text in texts])
 
 
 def _masked(text: str, spans: list[Span]) -> str:

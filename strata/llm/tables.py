@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strata.sources.workspace import new_workspace
@@ -16,3 +19,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def where_texts(docs: DataFrame, keep: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
+    """Rows whose ``text`` passes ``keep``, which judges a batch of texts at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def with_texts(docs: DataFrame, change: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
+    """All rows with their ``text`` replaced by what ``change`` makes of a batch of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = pa.array(change(batch.column(at).to_pylist()), batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), texts)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import where_texts
+
 SAMPLE_TOXIC = 1500
 SAMPLE_CLEAN = 2500
 LANDMARKS = 200
@@ -310,3 +312,8 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, predicted int")
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     return scored.select("doc_id", held.alias("held_out"), "score", "predicted")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Documents that the model does not predict to be toxic, unchanged and with all columns."""
+    return where_texts(docs, lambda texts: model.score([text or "" for text in texts]) < 0.5)

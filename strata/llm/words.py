@@ -27,7 +27,8 @@ class WordBlock:
     """Words of consecutive texts.
 
     ``hashes``, ``begins`` and ``ends`` (byte offsets in ``data``) have an
-    entry per word; text i of the block owns words ``first[i]:first[i + 1]``.
+    entry per word; text i of the block owns words ``first[i]:first[i + 1]`` and
+    ends before the line feed at ``text_ends[i]``.
     """
 
     start: int
@@ -36,6 +37,7 @@ class WordBlock:
     begins: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    text_ends: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ def _split(start: int, encoded: list[bytes], lower: bool) -> WordBlock:
     np.cumsum(values[codes] * up[: len(codes)], dtype=np.uint64, out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * down[begins])
     bounds = np.concatenate(([0], np.cumsum([len(x) + 1 for x in encoded])))
-    return WordBlock(start, data, hashes, begins, ends, np.searchsorted(begins, bounds))
+    return WordBlock(start, data, hashes, begins, ends, np.searchsorted(begins, bounds), bounds[1:] - 1)
 
 
 def word_blocks(texts: list[str | None], lower: bool = False) -> Iterator[WordBlock]:
