@@ -27,7 +27,9 @@ from strata.llm.words import mix, shingles, word_blocks
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCH = 64
-TREES = 20
+# The first trees join most groups; the others look for links that are still missing.
+FIRST_TREES = range(2)
+TREES = range(2, 32)
 DEPTHS = (4, 7, 10, 14, 20)
 NODE = 128
 # Sketches agree by chance a little less or more often than the sets do: four standard deviations of room.
@@ -78,29 +80,31 @@ def _paths(sketch: np.ndarray, tree: np.ndarray, depth: int) -> np.ndarray:
     return path.astype(np.int64)
 
 
-def _nodes(members: DataFrame, depth: int) -> DataFrame:
-    """Members (id, tree, sketch) with their node at a depth; a null tree stands for all trees."""
+def _nodes(members: DataFrame, depth: int, every: range) -> DataFrame:
+    """Members (id, home, tree, sketch) with their node at a depth; a null tree stands for every one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sketch = _matrix(batch["sketch"])
             known = batch["tree"].notna().all()
-            for tree in [batch["tree"].to_numpy()] if known else range(TREES):
+            for tree in [batch["tree"].to_numpy()] if known else every:
                 trees = np.broadcast_to(np.asarray(tree, dtype=np.int64), len(batch))
                 yield batch.assign(tree=trees, node=_paths(sketch, trees, depth))
 
-    return members.mapInPandas(run, "id long, tree int, sketch binary, node long")
+    return members.mapInPandas(run, "id long, home long, tree int, sketch binary, node long")
 
 
-def _similar(ids: np.ndarray, nodes: np.ndarray, sketch: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links among rows of the same node (rows sorted by node and id) that connect all similar ones."""
+def _similar(
+    ids: np.ndarray, homes: np.ndarray, nodes: np.ndarray, sketch: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links among rows of a node that connect all similar ones of different homes (rows sorted by node and id)."""
     left, right, same = [], [], []
     at, step = np.arange(len(ids)), 1
     while len(at):
         at = at[at + step < len(ids)]
         at = at[nodes[at] == nodes[at + step]]
         agree = (sketch[at] == sketch[at + step]).sum(1)
-        close = agree >= least
+        close = (agree >= least) & (homes[at] != homes[at + step])
         left.append(at[close])
         right.append(at[close] + step)
         same.append(agree[close])
@@ -122,14 +126,16 @@ def _compare(least: int):
     """Compare small nodes exhaustively; link large ones to one member and pass them on."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["a", "b", "tree", "sketch"]
+        columns = ["a", "b", "home", "tree", "sketch"]
         held, lead = None, None  # rows of the node that is still open; its number and leader once it is large
 
         def large(rows: pd.DataFrame) -> pd.DataFrame:
             agree = (_matrix(rows["sketch"]) == np.frombuffer(lead[2], dtype=np.uint8)).sum(1) >= least
-            links = pd.DataFrame({"a": lead[1], "b": rows["id"][agree], "tree": None, "sketch": None})
-            onward = pd.DataFrame({"a": rows["id"], "b": None, "tree": rows["tree"], "sketch": rows["sketch"]})
-            return pd.concat([onward, links[links["b"] != lead[1]]])[columns].astype({"a": "Int64", "b": "Int64", "tree": "Int32"})
+            apart = rows["id"][agree & (rows["home"] != lead[3]).to_numpy()]
+            links = pd.DataFrame({"a": lead[1], "b": apart, "home": None, "tree": None, "sketch": None})
+            onward = rows[["id", "home", "tree", "sketch"]].rename(columns={"id": "a"}).assign(b=None)
+            numbers = {"a": "Int64", "b": "Int64", "home": "Int64", "tree": "Int32"}
+            return pd.concat([onward[columns].astype(numbers), links[columns].astype(numbers)])
 
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -146,7 +152,7 @@ def _compare(least: int):
             for group in np.flatnonzero(sizes > NODE):
                 part = rows.iloc[start[group] : start[group + 1]]
                 middle = part.iloc[len(part) // 2]
-                lead = (middle["node"], middle["id"], middle["sketch"])
+                lead = (middle["node"], middle["id"], middle["sketch"], middle["home"])
                 yield large(part)
             if sizes[-1] > NODE:
                 held = None
@@ -160,25 +166,27 @@ def _compare(least: int):
 
     def links(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if len(rows) > 1:
-            a, b = _similar(rows["id"].to_numpy(), rows["node"].to_numpy(), _matrix(rows["sketch"]), least)
-            yield pd.DataFrame({"a": a, "b": b, "tree": pd.array([None] * len(a), dtype="Int32"), "sketch": None})
+            ids, homes, nodes = (rows[c].to_numpy() for c in ("id", "home", "node"))
+            a, b = _similar(ids, homes, nodes, _matrix(rows["sketch"]), least)
+            pairs = pd.DataFrame({"a": a, "b": b, "home": None, "tree": None, "sketch": None})
+            yield pairs.astype({"home": "Int64", "tree": "Int32"})
 
     return run
 
 
-def candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that any tree finds to be similar by their sketches."""
+def candidates(members: DataFrame, similarity: float, trees: range) -> DataFrame:
+    """Pairs (a, b) of members (id, home, sketch) with different homes that any tree finds similar by their sketches."""
     room = _ROOM * (similarity * (1 - similarity) * SKETCH) ** 0.5
     least = int(similarity * SKETCH - room)
-    schema = "a long, b long, tree int, sketch binary"
-    current = members.select("id", F.lit(None).cast("int").alias("tree"), "sketch")
+    schema = "a long, b long, home long, tree int, sketch binary"
+    current = members.select("id", "home", F.lit(None).cast("int").alias("tree"), "sketch")
     found = None
     for depth in DEPTHS:
-        nodes = _nodes(current, depth).repartition("node").sortWithinPartitions("node", "id")
+        nodes = _nodes(current, depth, trees).repartition("node").sortWithinPartitions("node", "id")
         met = stored(nodes.mapInPandas(_compare(least), schema), "nodes")
         pairs = met.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         found = pairs if found is None else found.union(pairs)
-        current = met.where("b IS NULL").select(F.col("a").alias("id"), "tree", "sketch")
+        current = met.where("b IS NULL").select(F.col("a").alias("id"), "home", "tree", "sketch")
         if current.isEmpty():
             break
     return found.distinct()
@@ -233,22 +241,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     owned = stored(full.join(owners, ["high", "low", "n_shingles"]).select("doc_id", "owner", "sketch"), "owners")
     members = owned.where("doc_id = owner").select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
 
-    pairs = stored(candidates(members, similarity), "pairs")
-    # One link per document joins most groups; only pairs that are still apart need the same check.
-    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    # One link per document joins most groups, so that later trees only list pairs that are still apart.
+    pairs = candidates(members.withColumn("home", F.col("id")), similarity, FIRST_TREES)
+    first = stored(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
     links = stored(confirmed(first, docs, words, similarity), "confirmed")
-    joined = components(links)
-    home = lambda side: joined.select(F.col("id").alias(side), F.col("component").alias(f"{side}_home"))
-    apart = (
-        pairs.join(first.withColumn("seen", F.lit(True)), ["a", "b"], "left_anti")
-        .join(home("a"), "a", "left")
-        .join(home("b"), "b", "left")
-        .where(F.coalesce("a_home", "a") != F.coalesce("b_home", "b"))
-        .select("a", "b")
-    )
-    apart = stored(apart, "apart")
-    if not apart.isEmpty():
-        joined = components(links.union(confirmed(apart, docs, words, similarity)))
+    settled = members.join(components(links), "id", "left").withColumn("home", F.coalesce("component", "id"))
+    apart = stored(candidates(stored(settled.select("id", "home", "sketch"), "homes"), similarity, TREES), "pairs")
+    joined = components(links.union(confirmed(apart, docs, words, similarity)))
 
     groups = owned.select("doc_id", "owner").join(joined.withColumnRenamed("id", "owner"), "owner", "left")
     groups = groups.select("doc_id", F.coalesce("component", "owner").alias("component_id")).distinct()
