@@ -91,14 +91,16 @@ def _search(window: int):
         number, distinct = pd.factorize(shard["words"])
         times = np.bincount(number)
         parts = [np.frombuffer(words, dtype=np.uint32) for words in distinct]
-        # A stretch that occurs often is indexed twice, which is enough to tell.
-        index = FmIndex(parts + [p for p, n in zip(parts, times) if n > 1], window)
+        index = FmIndex(parts, window)
         text = np.concatenate(parts)
         lengths = np.array([len(p) for p in parts])
         begins = np.cumsum(lengths) - lengths
         counts = lengths - window + 1
         starts = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        repeated = index.at_least_twice(text, starts, starts + window)
+        # Stretches that occur several times as a whole need no search.
+        repeated = np.repeat(times > 1, counts)
+        alone = np.flatnonzero(~repeated)
+        repeated[alone] = index.at_least_twice(text, starts[alone], starts[alone] + window)
         edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.astype(np.int8), [0]))))
         # Cut runs where one stretch ends and the next begins.
         owner = np.repeat(np.arange(len(parts)), counts)
