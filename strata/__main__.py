@@ -7,6 +7,9 @@ Commands:
 
 * ``full-refresh --source DIR --root DIR --year Y --month M [M ...] [--skip-checks] [--min-rows N]``
   loads, cleans and publishes the months with quality gates; exits 1 when a gate fails.
+  ``--pattern`` gives the files' names, by default tripdata_{year:04d}_{month:02d}.parquet.
+* ``refresh-month --source DIR --root DIR --year Y --month M [--skip-checks] [--min-rows N]``
+  adds one month to a warehouse with the same gates, rebuilding only what it reaches.
 * ``quality --root DIR [--layer bronze|silver|gold|all]`` prints the check results
   of a warehouse and exits 1 when any check fails.
 * ``reload --source-file PATH --root DIR --year Y --month M`` replaces one load
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.plans import jobs
 from strata.sources.lakehouse import Lakehouse
+from strata.sources.monthly import DEFAULT_PATTERN
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,6 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--skip-checks", action="store_true")
     refresh.add_argument("--min-rows", type=int, default=quality.MIN_BRONZE_ROWS)
     refresh.add_argument("--as-of", default=None, help="latest accepted pickup time; default now")
+    refresh.add_argument("--pattern", default=DEFAULT_PATTERN, help="name of a monthly file")
+    month = sub.add_parser("refresh-month")
+    month.add_argument("--source", required=True)
+    month.add_argument("--root", required=True)
+    month.add_argument("--year", type=int, required=True)
+    month.add_argument("--month", type=int, required=True)
+    month.add_argument("--skip-checks", action="store_true")
+    month.add_argument("--min-rows", type=int, default=quality.MIN_BRONZE_ROWS)
+    month.add_argument("--as-of", default=None)
     check = sub.add_parser("quality")
     check.add_argument("--root", required=True)
     check.add_argument("--layer", default="all", choices=["bronze", "silver", "gold", "all"])
@@ -58,10 +71,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", args.time_zone)
     lake = Lakehouse(spark, args.root)
-    if args.command == "full-refresh":
-        stages = jobs.full_refresh(
-            lake, args.source, [(args.year, m) for m in args.month], args.skip_checks, args.as_of, args.min_rows
-        )
+    if args.command in ("full-refresh", "refresh-month"):
+        gates = (args.skip_checks, args.as_of, args.min_rows)
+        if args.command == "refresh-month":
+            stages = jobs.refresh_month(lake, args.source, (args.year, args.month), *gates)
+        else:
+            stages = jobs.full_refresh(lake, args.source, [(args.year, m) for m in args.month], *gates, args.pattern)
         stages.show(truncate=False)
         return 1 if stages.where(F.col("status") == "failed").count() else 0
     if args.command == "quality":

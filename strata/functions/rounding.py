@@ -41,7 +41,10 @@ def half_up_div(numerator: Column, denominator: Column, scale: int) -> Column:
     magnitude = F.call_function("div", abs_n * F.lit(2 * 10**scale) + abs_d, abs_d * F.lit(2))
     negative = (n < 0) != (d < 0)
     signed = F.when(negative & (n != 0), -magnitude).otherwise(magnitude)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10**scale)))
+    quotient = n.cast("double") / F.nullif(d, F.lit(0)).cast("double")
+    # Integer division gives a 64-bit number; larger quotients have no decimals a double could hold.
+    exact = F.abs(quotient) < F.lit(9e18 / 10**scale)
+    return F.when(exact, signed.cast("double") / F.lit(float(10**scale))).otherwise(quotient)
 
 
 def exact_sum(c: Column | str, scale: int = 2) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.rounding import half_up_div, micros
+from strata.functions.rounding import MICROS_PER_UNIT, half_up_div, micros
 
 # The 18 columns every monthly trip file must carry, in file order.
 REQUIRED_COLUMNS: tuple[str, ...] = (
@@ -157,8 +157,13 @@ def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
 
 
 def fare_per_mile(fare: Column, distance: Column) -> Column:
-    """Fare divided by distance, rounded half up to 2 decimals; NULL unless distance > 0."""
-    return F.when(distance > 0, half_up_div(micros(fare), micros(distance), 2))
+    """Fare divided by distance, rounded half up to 2 decimals; NULL unless distance > 0.
+
+    Distances with more than six decimals are divided as they are.
+    """
+    whole = micros(distance).cast("double") / F.lit(float(MICROS_PER_UNIT)) == distance
+    exact = half_up_div(micros(fare), micros(distance), 2)
+    return F.when(distance > 0, F.when(whole & exact.isNotNull(), exact).otherwise(F.round(fare / distance, 2)))
 
 
 def with_derived_columns(df: DataFrame, processed_at: Column | None = None) -> DataFrame:

@@ -131,3 +131,16 @@ def preview(df: DataFrame, order: list[str], n: int = 5, columns: list[str] | No
     """
     chosen = df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)
     return chosen.select(*columns) if columns else chosen
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that occur more often in one delivery of a file than in the other, with both counts.
+
+    Columns are matched by name and compared exactly, in the first delivery's
+    order; integers of different width compare by number, and NULL equals NULL.
+    """
+    wide = {f.name for f in (*old.schema, *new.schema) if f.dataType.typeName() == "long"}
+    rows = [df.select(*[F.col(c).cast("bigint") if c in wide else F.col(c) for c in old.columns]) for df in (old, new)]
+    count = lambda n: F.count_if(F.col("_new") == F.lit(n)).alias("new_count" if n else "old_count")
+    both = rows[0].withColumn("_new", F.lit(0)).unionByName(rows[1].withColumn("_new", F.lit(1)))
+    return both.groupBy(*old.columns).agg(count(0), count(1)).where("old_count <> new_count")

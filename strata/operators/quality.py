@@ -58,7 +58,7 @@ class Check:
 
     def __post_init__(self) -> None:
         if self.comparison not in COMPARISONS:
-            raise ValueError(f"Unknown comparison: {self.comparison}")
+            raise ValueError(f"a check cannot compare by {self.comparison!r}; choose from {sorted(COMPARISONS)}")
 
 
 def evaluate(df: DataFrame, checks: list[Check]) -> DataFrame:

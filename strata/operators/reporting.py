@@ -328,6 +328,26 @@ def tips_by_payment(silver: DataFrame) -> DataFrame:
     )
 
 
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days whose trips or revenue differ between two states of the daily revenue table."""
+    side = lambda df, name: df.select(
+        "pickup_date", F.col("total_trips").alias(f"trips_{name}"), F.col("total_revenue").alias(f"revenue_{name}")
+    )
+    days = side(before, "before").join(side(after, "after"), "pickup_date", "full")
+    cents = lambda c: F.coalesce(F.round(F.col(c) * 100).cast("bigint"), F.lit(0))
+    trips = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("trips_before", "trips_after")]
+    return days.where(
+        ~F.col("trips_before").eqNullSafe(F.col("trips_after"))
+        | ~F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    ).select(
+        "pickup_date",
+        *trips,
+        "revenue_before",
+        "revenue_after",
+        ((cents("revenue_after") - cents("revenue_before")) / 100).alias("revenue_change"),
+    )
+
+
 def kpi_summary(daily: DataFrame, payments: DataFrame, hourly: DataFrame, bands: DataFrame) -> DataFrame:
     """One row of headline figures from the daily, payment, hourly and band tables.
 

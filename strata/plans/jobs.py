@@ -18,7 +18,7 @@ from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classif
 from strata.operators.reporting import GOLD_TABLES, order_columns, tables_from_measures, trip_measures
 from strata.operators.standardize import validate_required_columns
 from strata.sources.lakehouse import Lakehouse, Period
-from strata.sources.monthly import DEFAULT_PATTERN, monthly_path, read_source, source_name
+from strata.sources.monthly import DEFAULT_PATTERN, find_month, monthly_path, read_source, source_name
 from strata.sources.monthly import period as as_period
 
 INGEST_SCHEMA = (
@@ -189,6 +189,7 @@ def reload_month(
     """
     touched = load_and_refresh(lake, path, period, as_of)
     refresh_gold(lake, touched)
+    lake.note_published()
     return silver_period_counts(lake)
 
 
@@ -198,13 +199,34 @@ def load_and_refresh(
     """Load a file into its Bronze period and rebuild the Silver it affects.
 
     Returns the pickup periods rebuilt: those the period's previous rows and
-    its new rows reach.  Rerunning gives the same Silver.
+    its new rows reach, and those that earlier runs left waiting.
     """
-    touched = touched_pickup_periods(lake, period, as_of)
-    ingest_file(lake, path, period)
-    touched |= touched_pickup_periods(lake, period, as_of)
+    load_tracked(lake, path, period, as_of)
+    return refresh_waiting(lake, as_of)
+
+
+def load_tracked(
+    lake: Lakehouse, path: str, period: Period, as_of: str | dt.datetime | None = None
+) -> int:
+    """Load a file into its Bronze period and record which pickup periods that changes.
+
+    What the old rows reach is stored before they are replaced, so a rerun
+    after a stop still knows it.  Returns the rows loaded.
+    """
+    source = read_source(lake.spark, path)
+    validate_required_columns(source, source_name(path))
+    lake.note_touched(period, touched_pickup_periods(lake, period, as_of))
+    rows = ingest_file(lake, path, period, df=source)["rows_ingested"]
+    lake.note_touched(period, touched_pickup_periods(lake, period, as_of))
+    return rows
+
+
+def refresh_waiting(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> set[Period]:
+    """Rebuild the Silver and rejected rows that tracked loads have changed; returns the pickup periods."""
+    loads, touched = lake.waiting()
     refresh_pickup_periods(lake, touched, as_of)
-    refresh_rejected(lake, period, as_of)
+    for load in sorted(loads):
+        refresh_rejected(lake, load, as_of)
     return touched
 
 
@@ -347,6 +369,55 @@ def full_refresh(
     return lake.spark.createDataFrame(report, "stage string, status string, row_count bigint, failed_checks bigint")
 
 
+def refresh_month(
+    lake: Lakehouse,
+    source_dir: str,
+    period: Period,
+    skip_checks: bool = False,
+    as_of: str | dt.datetime | None = None,
+    min_rows: int = quality.MIN_BRONZE_ROWS,
+) -> DataFrame:
+    """Add or replace one month in all layers, with the gates of ``full_refresh``.
+
+    Only the pickup periods that this load, or an earlier one held back by a
+    gate, has changed are rebuilt.  One row per stage: its status, the rows
+    its layer holds afterwards and the number of failed checks.
+    """
+    path = find_month(lake.spark, source_dir, *period)
+
+    def publish() -> None:
+        refresh_gold(lake, lake.waiting()[1])
+        lake.note_published()
+
+    def gold_rows() -> int:
+        tables = [lake.gold(name) for name in GOLD_TABLES]
+        return sum(t.count() for t in tables if t is not None)
+
+    stages = [
+        ("bronze", lambda: load_tracked(lake, path, period, as_of), lambda: lake.bronze().count(), lambda: bronze_results(lake, min_rows)),
+        ("silver", lambda: refresh_waiting(lake, as_of), lambda: _held(lake.silver), lambda: silver_results(lake)),
+        ("gold", publish, gold_rows, lambda: gold_results(lake)),
+    ]
+    report, blocked = [], False
+    for stage, run, held, check in stages:
+        failed = None
+        if not blocked:
+            run()
+            failed = None if skip_checks else check().where(F.col("status") == "FAIL").count()
+        status = "skipped" if failed is None else "failed" if failed else "passed"
+        report.append((stage, status, held(), failed))
+        blocked = blocked or bool(failed)
+    return lake.spark.createDataFrame(report, "stage string, status string, layer_rows bigint, failed_checks bigint")
+
+
+def _held(table) -> int:
+    """Rows of a layer that may not exist yet."""
+    try:
+        return table().count()
+    except FileNotFoundError:
+        return 0
+
+
 def _total(ingested: DataFrame) -> int:
     return ingested.where(F.col("year").isNull()).first()["rows_ingested"]
 

@@ -201,8 +201,9 @@ def pickup_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild Silver from Bronze and read it back."""
-    lake = warehouse(spark, source_dir, "bronze")
+    """Clean January to March 2024 into a new warehouse's Silver and read it back."""
+    lake = fresh_lake(spark, "clean")
+    jobs.ingest_months(lake, source_dir, LOADED)
     jobs.clean_trips(lake, AS_OF)
     return lake.silver().select(*SILVER_COLUMNS)
 
@@ -349,21 +350,23 @@ def busiest_slots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of headline figures."""
-    trips = _gold_input(spark, source_dir)
+    tables = reporting.tables_from_measures(warehouse(spark, source_dir, "gold").measures())
     return reporting.kpi_summary(
-        reporting.daily_revenue(trips),
-        reporting.payment_analysis(trips),
-        reporting.hourly_patterns(trips),
-        reporting.distance_band_share(trips),
+        tables["daily_revenue"],
+        tables["payment_analysis"],
+        tables["hourly_patterns"],
+        reporting.with_share(tables["distance_bands"]),
     )
 
 
 def daily_revenue_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue straight from the raw files in one job, with no stored layer."""
-    session(spark)
+    return _daily_from_files(session(spark), {p: monthly_path(source_dir, *p) for p in LOADED})
+
+
+def _daily_from_files(spark: SparkSession, files: dict[tuple[int, int], str]) -> DataFrame:
     parts = []
-    for period in LOADED:
-        path = monthly_path(source_dir, *period)
+    for period, path in files.items():
         raw = read_source(spark, path).withColumns(
             {
                 "source_file": F.lit(source_name(path)),
@@ -381,8 +384,11 @@ def daily_revenue_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the five reporting tables for all pickup periods; rows per table."""
-    return jobs.build_gold(warehouse(spark, source_dir, "silver"))
+    """Publish the five reporting tables of a new warehouse for all pickup periods; rows per table."""
+    lake = fresh_lake(spark, "gold")
+    jobs.ingest_months(lake, source_dir, LOADED)
+    jobs.clean_trips(lake, AS_OF)
+    return jobs.build_gold(lake)
 
 
 def reload_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,6 +421,41 @@ def streaming_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_stream.streamed_silver(lake)
 
 
+def silver_stream_survivor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept by a stream of loads in which February is sent again, equal to a clean rebuild."""
+    lake = fresh_lake(spark, "silver-stream")
+    checkpoint = lake.path("_checkpoints", "silver")
+    arriving = [("tripdata_2024_03", 3), ("tripdata_2024_02", 2), ("tripdata_2024_02_resent", 2), ("tripdata_2024_01", 1)]
+    for at, (name, month) in enumerate(arriving):
+        jobs.ingest_file(lake, _source(source_dir, name), (YEAR, month))
+        if at % 2:
+            silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
+    return silver_stream.streamed_silver(lake)
+
+
+def refresh_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add March 2024 to a warehouse of January and February, with gates between the layers."""
+    lake = fresh_lake(spark, "month")
+    jobs.ingest_months(lake, source_dir, LOADED[:2])
+    jobs.clean_trips(lake, AS_OF)
+    jobs.build_gold(lake)
+    return jobs.refresh_month(lake, source_dir, LOADED[2], as_of=AS_OF, min_rows=1000)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose published revenue or trips changed after February 2024 was sent again."""
+    session(spark)
+    before = _daily_from_files(spark, {p: monthly_path(source_dir, *p) for p in LOADED})
+    resent = {p: monthly_path(source_dir, *p) for p in LOADED} | {(YEAR, 2): _source(source_dir, ALL_FILES[2])}
+    return reporting.restated_days(before, _daily_from_files(spark, resent))
+
+
+def delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of February 2024 that were added, withdrawn or altered in the second delivery."""
+    old, new = (read_source(session(spark), _source(source_dir, name)) for name in ALL_FILES[1:3])
+    return profiling.changed_rows(old, new)
+
+
 # Quality -------------------------------------------------------------------------
 
 

@@ -9,6 +9,9 @@ All tables are partitioned Parquet under one root folder:
 * ``gold/<scope>/<table>`` - reporting tables; scope ``all`` or one pickup period.
 * ``load_history`` - one row per completed Bronze write; it also lists the
   Bronze periods, so Bronze is never discovered by listing files.
+* ``refresh_log`` - what loads have touched and whether Gold has followed, so
+  that a rerun after a stop finishes the work of the run before it.
+* ``silver_schema`` - the columns of Silver, extra source columns included.
 
 Writes replace whole partitions through Spark's overwrite modes.  Plain
 Parquet has no atomic commit: a reader running during a write can see a
@@ -41,6 +44,8 @@ HISTORY_SCHEMA = (
     "version bigint, written_at timestamp, operation string, pipeline_year int, pipeline_month int, "
     "rows_written bigint, source_file string, source_path string, stored_schema string"
 )
+REFRESH_LOG_SCHEMA = "step bigint, event string, year int, month int"
+SILVER_LOG_SCHEMA = "step bigint, stored_schema string"
 REJECTED_COLUMNS = TRIP_COLUMNS + LOAD_PERIOD + ("reason",)
 
 Period = tuple[int, int]
@@ -67,6 +72,7 @@ class Lakehouse:
         # One writer per root is assumed, so nothing else can change them meanwhile.
         self._history: list | None = None
         self._silver_read: DataFrame | None = None
+        self._refresh_log: list | None = None
 
     # Paths -----------------------------------------------------------------
 
@@ -92,9 +98,9 @@ class Lakehouse:
     def gold_path(self, name: str, scope: str = "all") -> str:
         return self.path("gold", scope, name)
 
-    def _read(self, path: str, **options: str) -> DataFrame | None:
+    def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.options(**options).parquet(path)
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc.getCondition()) or "Path does not exist" in str(exc):
                 return None
@@ -135,6 +141,38 @@ class Lakehouse:
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         self._history = self._history + entry.collect()
 
+    # Unfinished refreshes ------------------------------------------------------
+
+    def _refresh_rows(self) -> list:
+        # A few rows per load: bounded by loads and calendar months, not by the data.
+        if self._refresh_log is None:
+            log = self._read(self.path("refresh_log"))
+            self._refresh_log = log.orderBy("step").collect() if log else []
+        return self._refresh_log
+
+    def _log_refresh(self, events: list[tuple[str, int | None, int | None]]) -> None:
+        step = len(self._refresh_rows())
+        rows = [(step + i, *event) for i, event in enumerate(events)]
+        entry = self.spark.createDataFrame(rows, REFRESH_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path("refresh_log"))
+        self._refresh_log = self._refresh_rows() + entry.collect()
+
+    def note_touched(self, load: Period, pickups: set[Period]) -> None:
+        """Record, before the data change, which pickup periods a load reaches."""
+        self._log_refresh([("load", *load), *(("pickup", *p) for p in sorted(pickups))])
+
+    def waiting(self) -> tuple[set[Period], set[Period]]:
+        """Load periods and pickup periods that later layers do not reflect yet."""
+        rows = self._refresh_rows()
+        last = max((i for i, r in enumerate(rows) if r.event == "published"), default=-1)
+        pick = lambda event: {(r.year, r.month) for r in rows[last + 1 :] if r.event == event}
+        return pick("load"), pick("pickup")
+
+    def note_published(self) -> None:
+        """Record that all layers are in line with Bronze."""
+        if any(self.waiting()):
+            self._log_refresh([("published", None, None)])
+
     def bronze_periods(self) -> list[Period]:
         """Load periods that Bronze holds, oldest first."""
         return sorted({(r.pipeline_year, r.pipeline_month) for r in self._history_rows()})
@@ -199,6 +237,9 @@ class Lakehouse:
         latest: dict[Period, str | None] = {}
         for r in sorted(self._history_rows(), key=lambda r: r.version):
             latest[(r.pipeline_year, r.pipeline_month)] = r.stored_schema
+        # A load that was stopped may have left files its history row does not describe yet.
+        for p in self.waiting()[0]:
+            latest[p] = None
         groups: dict[str | None, list[Period]] = {}
         for p in periods:
             groups.setdefault(latest.get(p), []).append(p)
@@ -292,19 +333,35 @@ class Lakehouse:
 
     def write_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
         """Write Silver by pickup period, all of it or only ``pickup_periods``; returns rows written."""
-        rows = self._replace(order_silver(df), self.silver_path, PICKUP_PERIOD, pickup_periods)
+        ordered = order_silver(df)
+        self._record_silver_schema(ordered.schema, keep_extras=pickup_periods is not None)
+        # A month's rows meet in few tasks, and so in few files; large months are split by size.
+        gathered = ordered.hint("rebalance", *[F.col(c) for c in PICKUP_PERIOD])
+        rows = self._replace(gathered, self.silver_path, PICKUP_PERIOD, pickup_periods)
         self._silver_read = None
         return rows
 
-    def append_silver(self, df: DataFrame) -> None:
-        """Add rows to Silver by pickup period without replacing any."""
-        order_silver(df).write.mode("append").partitionBy(*PICKUP_PERIOD).parquet(self.silver_path)
-        self._silver_read = None
+    def _silver_schema(self) -> StructType | None:
+        log = self._read(self.path("silver_schema"))
+        row = log.orderBy(F.desc("step")).first() if log else None
+        return StructType.fromJson(json.loads(row.stored_schema)) if row else None
+
+    def _record_silver_schema(self, schema: StructType, keep_extras: bool) -> None:
+        """Store Silver's columns before a write; a partial write keeps the extra columns of other months."""
+        known = self._silver_schema()
+        if keep_extras and known:
+            # Files may spell an extra column in another case; it is the same column.
+            names = {name.lower() for name in schema.names}
+            schema = StructType(schema.fields + [f for f in known if f.name.lower() not in names])
+        if known != schema:
+            log = self._read(self.path("silver_schema"))
+            entry = self.spark.createDataFrame([(log.count() if log else 0, schema.json())], SILVER_LOG_SCHEMA)
+            entry.coalesce(1).write.mode("append").parquet(self.path("silver_schema"))
 
     def silver(self, period: Period | None = None) -> DataFrame:
         """Silver rows, all pickup periods or one (read by partition pruning)."""
         if self._silver_read is None:
-            self._silver_read = self._read(self.silver_path)
+            self._silver_read = self._read(self.silver_path, self._silver_schema())
         df = self._silver_read
         if df is None:
             raise FileNotFoundError(f"no Silver table at {self.silver_path}")

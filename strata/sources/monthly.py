@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # How a monthly file is named inside its folder.
 DEFAULT_PATTERN = "tripdata_{year:04d}_{month:02d}.parquet"
+# The name under which the publisher offers the same file.
+PUBLISHED_PATTERN = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
 
 
 def monthly_path(source_dir: str, year: int, month: int, pattern: str = DEFAULT_PATTERN) -> str:
@@ -15,6 +18,19 @@ def monthly_path(source_dir: str, year: int, month: int, pattern: str = DEFAULT_
     return posixpath.join(source_dir.rstrip("/"), pattern.format(year=year, month=month))
 
 
+def find_month(spark: SparkSession, source_dir: str, year: int, month: int) -> str:
+    """The month's file under either name; the default name if neither is there."""
+    for pattern in (DEFAULT_PATTERN, PUBLISHED_PATTERN):
+        path = monthly_path(source_dir, year, month, pattern)
+        try:
+            read_source(spark, path)
+            return path
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc.getCondition()):
+                raise
+    return monthly_path(source_dir, year, month)
+
+
 def source_name(path: str) -> str:
     """The file's name without folder or ``.parquet`` suffix, used as its lineage label."""
     name = posixpath.basename(path.rstrip("/"))

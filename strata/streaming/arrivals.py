@@ -15,6 +15,8 @@ import posixpath
 import re
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from strata.sources.lakehouse import Lakehouse, Period
 from strata.sources.monthly import read_source, source_name
 
 # Monthly file names carry their period: tripdata_YYYY_MM.parquet, or with a
-# suffix for a later delivery of the same month (tripdata_YYYY_MM_resent.parquet).
-PERIOD_IN_NAME = re.compile(r"_(\d{4})_(\d{2})(?:_[A-Za-z0-9]+)?\.parquet$")
+# suffix for a later delivery of the same month (tripdata_YYYY_MM_resent.parquet),
+# or as published (yellow_tripdata_YYYY-MM.parquet).
+PERIOD_IN_NAME = re.compile(r"_(\d{4})[-_](\d{2})(?:_[A-Za-z0-9]+)?\.parquet$")
 REJECTED_FILES_SCHEMA = (
     "source_file string, source_path string, missing_columns array<string>, batch_id bigint, recorded_at timestamp"
 )
@@ -33,6 +36,9 @@ REJECTED_FILES_SCHEMA = (
 # The schema of Spark's binaryFile source; only ``path`` is selected.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# What Spark reports for a damaged or foreign file; other errors stop the stream, to be tried again.
+UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file")
+
 Loader = Callable[[Lakehouse, str, Period], object]
 
 
@@ -42,12 +48,17 @@ def period_of(path: str) -> Period | None:
     return (int(match.group(1)), int(match.group(2))) if match else None
 
 
-def arrivals(lake: Lakehouse, landing_dir: str) -> DataFrame:
-    """Streaming DataFrame of new file paths in ``landing_dir``, one file per batch."""
+def arrivals(lake: Lakehouse, landing_dir: str, names: str = "*.parquet") -> DataFrame:
+    """Streaming DataFrame of new file paths in ``landing_dir`` whose names match, one file per batch.
+
+    A restarted stream may take a wider pattern; files it has seen stay seen.
+    """
     return (
         lake.spark.readStream.format("binaryFile")
         .schema(LISTING_SCHEMA)
-        .option("pathGlobFilter", "*.parquet")
+        .option("pathGlobFilter", names)
+        # A file counts however old it is next to the newest one seen.
+        .option("maxFileAge", "36500d")
         .option("maxFilesPerTrigger", 1)
         .load(landing_dir)
         .select("path")
@@ -77,7 +88,13 @@ def load_batch(lake: Lakehouse, load: Loader = jobs.ingest_file) -> Callable[[Da
         refused = []
         for path in paths:
             period = period_of(path)
-            df = read_source(lake.spark, path)
+            try:
+                df = read_source(lake.spark, path)
+            except (PySparkException, Py4JJavaError) as exc:
+                if not any(name in str(exc) for name in UNREADABLE):
+                    raise
+                refused.append((source_name(path), path, ["<not a readable file>"]))
+                continue
             missing = missing_columns(df.columns)
             if period is None or missing:
                 refused.append((source_name(path), path, missing or ["<no period in file name>"]))
@@ -90,11 +107,15 @@ def load_batch(lake: Lakehouse, load: Loader = jobs.ingest_file) -> Callable[[Da
 
 
 def run_ingest_stream(
-    lake: Lakehouse, landing_dir: str, checkpoint_dir: str, load: Loader = jobs.ingest_file
+    lake: Lakehouse,
+    landing_dir: str,
+    checkpoint_dir: str,
+    load: Loader = jobs.ingest_file,
+    names: str = "*.parquet",
 ) -> None:
     """Load every file now in ``landing_dir`` that earlier runs have not seen, then stop."""
     query = (
-        arrivals(lake, landing_dir)
+        arrivals(lake, landing_dir, names)
         .writeStream.foreachBatch(load_batch(lake, load))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -51,15 +51,20 @@ def refresh_daily_revenue(lake: Lakehouse, periods: set[Period]) -> None:
 
 
 def run_daily_revenue_stream(
-    lake: Lakehouse, landing_dir: str, checkpoint_dir: str, as_of: str | dt.datetime | None = None
+    lake: Lakehouse,
+    landing_dir: str,
+    checkpoint_dir: str,
+    as_of: str | dt.datetime | None = None,
+    names: str = "*.parquet",
 ) -> None:
     """Process every file that arrived since the last run, then stop."""
 
     def load(lake: Lakehouse, path: str, period: Period) -> None:
         touched = jobs.load_and_refresh(lake, path, period, as_of)
         refresh_daily_revenue(lake, touched)
+        lake.note_published()
 
-    run_ingest_stream(lake, landing_dir, checkpoint_dir, load)
+    run_ingest_stream(lake, landing_dir, checkpoint_dir, load, names)
 
 
 def daily_revenue_table(lake: Lakehouse) -> DataFrame:

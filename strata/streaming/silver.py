@@ -1,56 +1,37 @@
 """Maintain Silver continuously from Bronze loads read as a stream.
 
 The stream source is the load history: every completed Bronze write appends
-one row, so each micro-batch names the load periods that arrived.  For each
-batch the new Bronze rows are standardised, checked against the rules and
-deduplicated within the batch, then anti-joined on the trip key with the
-Silver rows already stored for the same pickup periods, so a trip kept by an
-earlier batch is never added again.  Silver itself is the deduplication
-state: no key set has to be held in executor memory.  The survivor of a
-repeated key is the first valid row to arrive (the lowest by the survivor
-order within a batch).
+one row, so each micro-batch names the load periods that arrived.  A batch
+rebuilds the pickup periods that its loads reach, or reached before they were
+replaced, from all of Bronze.  Silver therefore always equals a clean rebuild,
+row for row: a later batch may replace the survivor of a repeated key, and what
+a resent file withdraws disappears.
 
-Appending a replayed batch again adds nothing, because its keys are already
-in Silver; the checkpoint keeps the stream's place across restarts.
+Rebuilding a period again changes nothing, so a replayed batch does no harm;
+the checkpoint keeps the stream's place across restarts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.trips import PICKUP_PERIOD, SILVER_COLUMNS, TRIP_KEY, with_derived_columns
-from strata.operators.cleaning import REASON, classify, drop_duplicate_trips
-from strata.operators.standardize import standardize
-from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse
+from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, SILVER_COLUMNS
+from strata.plans import jobs
+from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse, Period
 
 
-def new_trips(lake: Lakehouse, batch: DataFrame, as_of: str | dt.datetime | None) -> DataFrame | None:
-    """Valid, deduplicated, derived trips of the loads in ``batch`` not yet in Silver."""
-    # One history row per load: a batch is bounded by the number of loads.
-    loads = sorted({(r.pipeline_year, r.pipeline_month, r.version) for r in batch.collect()})
-    if not loads:
-        return None
-    parts = [standardize(df) for df in lake.bronze_scans(sorted({(y, m) for y, m, _ in loads}))]
-    arrived = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    valid = classify(arrived, as_of).where(F.col(REASON).isNull()).drop(REASON)
-    candidates = with_derived_columns(drop_duplicate_trips(valid), F.lit(dt.datetime.now(dt.timezone.utc)))
+def held_pickup_periods(lake: Lakehouse, loads: set[Period]) -> set[Period]:
+    """Pickup periods of Silver that hold rows of the given load periods."""
     try:
-        stored = lake.silver().select(*TRIP_KEY, *PICKUP_PERIOD)
+        silver = lake.silver()
     except FileNotFoundError:
-        return candidates
-    # Only Silver partitions of the arriving pickup periods can hold the same keys.
-    # The periods come from the valid rows (a scan with map-side distinct), so the
-    # dedup shuffle runs once, for the write.  They are bounded by the calendar.
-    pickup = F.col("tpep_pickup_datetime")
-    periods = valid.select((F.year(pickup) * 12 + F.month(pickup)).alias("p")).distinct().collect()
-    keys = [r.p for r in periods]
-    stored = stored.where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
-    same_key = [candidates[k].eqNullSafe(stored[k]) for k in TRIP_KEY]
-    return candidates.join(stored, same_key, "left_anti")
+        return set()
+    year, month = (F.col(c) for c in LOAD_PERIOD)
+    rows = silver.where((year * 12 + month).isin([y * 12 + m for y, m in loads]))
+    return {(r[0], r[1]) for r in rows.select(*PICKUP_PERIOD).distinct().collect()}
 
 
 def run_silver_stream(
@@ -60,9 +41,13 @@ def run_silver_stream(
     lake.history()  # the history table must exist before the stream lists it
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = new_trips(lake, batch, as_of)
-        if trips is not None:
-            lake.append_silver(trips)
+        # One history row per load: a batch is bounded by the number of loads.
+        loads = {(r.pipeline_year, r.pipeline_month) for r in batch.collect()}
+        if loads:
+            touched = held_pickup_periods(lake, loads)
+            for load in loads:
+                touched |= jobs.touched_pickup_periods(lake, load, as_of)
+            jobs.refresh_pickup_periods(lake, touched, as_of)
 
     query = (
         lake.spark.readStream.schema(HISTORY_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.functions.trips import with_derived_columns
 from strata.operators.standardize import standardize
-from tests.trip_rows import RAW_SCHEMA, SEVEN, raw_frame
+from tests.trip_rows import RAW_SCHEMA, TRIPS, raw_frame
 
 
 def statuses(df):
@@ -14,7 +14,7 @@ def statuses(df):
 
 
 def test_unknown_comparison_is_an_error(spark):
-    with pytest.raises(ValueError, match="Unknown comparison"):
+    with pytest.raises(ValueError, match="cannot compare by"):
         quality.Check("x", "bronze", F.lit(1), 1, "approx", "")
 
 
@@ -28,18 +28,18 @@ def test_bronze_checks_on_empty_table_fail_without_error(spark):
 
 
 def test_bronze_checks_with_low_minimum(spark):
-    bronze = raw_frame(spark, SEVEN)
+    bronze = raw_frame(spark, TRIPS)
     got = statuses(quality.evaluate(bronze, quality.bronze_checks(bronze, min_rows=5)))
     assert all(status == "PASS" for status, _ in got.values())
 
 
 def test_silver_checks_catch_bad_rows(spark):
-    silver = with_derived_columns(standardize(raw_frame(spark, SEVEN)))
+    silver = with_derived_columns(standardize(raw_frame(spark, TRIPS)))
     got = statuses(quality.evaluate(silver, quality.silver_checks(silver)))
     assert got["no_negative_fares"] == ("FAIL", 1.0)
     assert got["passenger_count_in_range"] == ("FAIL", 1.0)
-    assert got["trip_duration_positive_rate"] == ("FAIL", 0.1429)
-    assert got["duplicate_rate"] == ("FAIL", 0.142857)
+    assert got["trip_duration_positive_rate"] == ("FAIL", 0.1111)
+    assert got["duplicate_rate"] == ("FAIL", 0.111111)
     assert got["fare_per_mile_column_exists"] == ("PASS", 1.0)
 
 

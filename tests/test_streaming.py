@@ -52,32 +52,50 @@ def test_daily_revenue_stream_equals_batch(spark, sf0001):
     assert_same_rows(streamed, reporting.daily_revenue(batch.gold_input()).collect(), rel=0)
 
 
-def test_silver_stream_keeps_one_valid_row_per_key(spark, sf0001):
+def test_silver_stream_equals_a_clean_rebuild(spark, sf0001):
     lake = fresh_lake(spark, "test-stream")
     checkpoint = lake.path("_checkpoints", "silver")
-    jobs.ingest_file(lake, monthly_path(sf0001, 2024, 2), (2024, 2))
-    silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
-    silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
-    jobs.ingest_file(lake, monthly_path(sf0001, 2024, 3), (2024, 3))
-    jobs.ingest_file(lake, monthly_path(sf0001, 2024, 1), (2024, 1))
-    silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
-    streamed = silver_stream.streamed_silver(lake)
+    resent = os.path.join(sf0001, "tripdata_2024_02_resent.parquet")
+    for path, month in [
+        (monthly_path(sf0001, 2024, 2), 2),
+        (monthly_path(sf0001, 2024, 3), 3),
+        (resent, 2),
+        (monthly_path(sf0001, 2024, 1), 1),
+    ]:
+        jobs.ingest_file(lake, path, (2024, month))
+        silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
 
     batch = fresh_lake(spark, "test-batch")
-    jobs.ingest_months(batch, sf0001, [(2024, 1), (2024, 2), (2024, 3)])
+    jobs.ingest_months(batch, sf0001, [(2024, 1), (2024, 3)])
+    jobs.ingest_file(batch, resent, (2024, 2))
     jobs.clean_trips(batch, AS_OF)
-    keys = ["vendor_id", "tpep_pickup_datetime"]
-    assert streamed.count() == streamed.select(*keys).distinct().count()
-    assert sorted(map(tuple, streamed.select(*keys).collect()), key=repr) == sorted(
-        map(tuple, batch.silver().select(*keys).collect()), key=repr
-    )
-    valid = jobs.rejected_rows(batch, None, AS_OF)
-    assert streamed.select(*keys).intersect(valid.select(*keys)).exceptAll(batch.silver().select(*keys)).count() == 0
+    own = ["ingested_at", "source_file", "silver_processed_at"]
+    streamed, clean = (t.drop(*own) for t in (silver_stream.streamed_silver(lake), batch.silver()))
+    assert streamed.count() == clean.count()
+    assert streamed.exceptAll(clean.select(streamed.columns)).isEmpty()
+
+
+def test_late_and_damaged_files_do_not_block_the_stream(spark, sf0001):
+    lake = fresh_lake(spark, "test-stream")
+    landing, checkpoint = arrivals.landing_folder(lake), lake.path("_checkpoints", "ingest")
+    arrive(sf0001, landing, ["tripdata_2024_03.parquet"])
+    arrivals.run_ingest_stream(lake, landing, checkpoint)
+    arrive(sf0001, landing, ["tripdata_2024_01.parquet"])
+    damaged = os.path.join(local(landing), "tripdata_2024_02.parquet")
+    with open(damaged, "wb") as file:  # made up for the test: not a Parquet file at all
+        file.write(b"no trips in here" * 20)
+    month_ago = os.path.getmtime(damaged) - 30 * 86400
+    os.utime(os.path.join(local(landing), "tripdata_2024_01.parquet"), (month_ago, month_ago))
+    os.utime(damaged, (month_ago - 60, month_ago - 60))
+    arrivals.run_ingest_stream(lake, landing, checkpoint)
+    assert [r.pipeline_month for r in arrivals.loaded_periods(lake).collect()] == [1, 3]
+    assert [r.source_file for r in arrivals.rejected_files(lake).collect()] == ["tripdata_2024_02"]
 
 
 def test_file_names_give_their_period():
     assert arrivals.period_of("/landing/tripdata_2024_02.parquet") == (2024, 2)
     assert arrivals.period_of("/landing/tripdata_2024_02_resent.parquet") == (2024, 2)
+    assert arrivals.period_of("/landing/yellow_tripdata_2024-01.parquet") == (2024, 1)
     assert arrivals.period_of("/landing/notes.parquet") is None
 
 

@@ -23,16 +23,19 @@ def trip(vendor, pickup, dropoff, passengers, miles, pu, do, payment, fare, extr
             total, congestion)
 
 
-# Seven made-up trips on Monday 2024-01-15: three survive, one is a duplicate of
-# the first, and one each fails the fare, time-order and passenger rules.
-SEVEN = [
-    trip(1, at("09:30"), at("09:45"), 2, 3.5, 100, 200, 1, 12.5, 0.5, 2.5, 16.3, 2.5),
-    trip(2, at("09:30"), at("10:00"), 1, 5.2, 150, 250, 2, 18.0, 0.5, 0.0, 19.3, 2.5),
-    trip(1, at("09:30"), at("09:45"), 2, 3.5, 100, 200, 1, 12.5, 0.5, 2.5, 16.3, 2.5),
-    trip(1, at("09:45"), at("10:00"), 1, 0.8, 50, 100, 1, -5.0, 0.0, 0.0, 0.3, 0.0),
-    trip(2, at("09:45"), at("10:00"), 0, 2.1, 75, 175, 2, 8.0, 0.5, 1.0, 10.3, 0.0),
-    trip(1, at("10:00"), at("09:45"), 1, 4.0, 200, 300, 1, 15.0, 0.5, 3.0, 19.3, 2.5),
-    trip(2, at("10:30"), at("11:00"), 3, 7.5, 300, 400, 1, 25.0, 0.5, 5.0, 31.3, 2.5),
+# Made-up trips on Wednesday 2024-01-10 and Thursday 2024-01-11.  Four survive (one of
+# them above the outlier fare), one is a later copy of the first with a higher tip, and
+# one each fails the fare, distance, time-order and passenger rules.
+TRIPS = [
+    trip(6, at("07:05", 10), at("07:29", 10), 1, 6.4, 43, 236, 1, 24.8, 1.0, 4.1, 32.7, 2.5),
+    trip(2, at("22:40", 10), at("22:46", 10), 4, 1.6, 79, 90, 2, 7.9, 1.0, 0.0, 12.2, 2.5),
+    trip(6, at("07:05", 10), at("07:29", 10), 1, 6.4, 43, 236, 1, 24.8, 1.0, 4.4, 33.0, 2.5),
+    trip(1, at("07:50", 11), at("08:20", 11), 2, 17.0, 132, 230, 1, 70.0, 0.0, 14.0, 91.6, 2.5),
+    trip(2, at("13:00", 11), at("16:10", 11), 1, 160.0, 161, 265, 3, 640.0, 0.0, 0.0, 641.3, 0.0),
+    trip(1, at("05:15", 11), at("05:31", 11), 1, 3.3, 12, 88, 2, 0.0, 0.0, 0.0, 1.3, 0.0),
+    trip(2, at("05:20", 11), at("05:31", 11), 1, -2.2, 12, 88, 2, 9.3, 0.0, 0.0, 10.6, 0.0),
+    trip(1, at("18:12", 11), at("18:12", 11), 3, 2.9, 48, 68, 1, 13.5, 2.5, 3.0, 22.3, 2.5),
+    trip(6, at("19:45", 11), at("19:58", 11), 9, 2.4, 68, 48, 1, 12.1, 2.5, 2.0, 19.9, 2.5),
 ]
 
 
