@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import where_texts
 
-SAMPLE_TOXIC = 1500
-SAMPLE_CLEAN = 2500
+SAMPLE_TOXIC = 1000
+SAMPLE_CLEAN = 2000
 LANDMARKS = 200
 LETTERS = 40
 LENGTH = 3
