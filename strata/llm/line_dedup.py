@@ -18,8 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from strata.llm.tables import stored
 from strata.llm.words import WordBlock, mix, word_blocks
@@ -28,7 +30,8 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 BUCKETS = 1 << 18
 FREQUENT = 1000
-LISTED = 8
+# Keys under which a line first looks for an earlier one; most repeats are found there.
+FIRST_KEYS = 2
 _CHUNKS = 16
 
 
@@ -116,13 +119,13 @@ def _first_lines(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return sets.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line", "words")).alias("s")).select("s.*")
 
 
-def _postings(counts: np.ndarray, similarity: float):
+def _postings(counts: np.ndarray, similarity: float, every: bool):
     frequent = counts > max(FREQUENT, 4 * int(counts.sum()) // BUCKETS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out, size = [], 0
-            for doc_id, line, packed in zip(batch["doc_id"], batch["line"], batch["words"]):
+            for doc_id, line, packed, open_ in zip(batch["doc_id"], batch["line"], batch["words"], batch["open"]):
                 words = np.frombuffer(packed, dtype=np.uint32)
                 n = len(words)
                 spare = n - int(np.ceil(similarity * n - 1e-9))
@@ -139,7 +142,9 @@ def _postings(counts: np.ndarray, similarity: float):
                 bits = np.bitwise_or.reduce(np.uint64(1) << (mix(words.astype(np.uint64)) >> np.uint64(58)))
                 keys, places = np.concatenate(keys).astype(np.int64), np.concatenate(places)
                 m = len(keys)
-                out.append((keys, np.full(m, doc_id), np.full(m, line), np.full(m, n), places, np.full(m, bits.astype(np.int64))))
+                # A settled line still answers others but asks no more.
+                asks = np.full(m, open_) if every else np.arange(m) < FIRST_KEYS
+                out.append((keys, np.full(m, doc_id), np.full(m, line), np.full(m, n), places, np.full(m, bits.astype(np.int64)), asks))
                 size += m
                 if size >= 100_000:
                     yield _frame(out)
@@ -150,7 +155,7 @@ def _postings(counts: np.ndarray, similarity: float):
     return run
 
 
-_POSTING = "key long, doc_id long, line int, n int, place int, bits long"
+_POSTING = "key long, doc_id long, line int, n int, place int, bits long, asks boolean"
 
 
 def _frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
@@ -161,8 +166,7 @@ def _frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
 def _meet(similarity: float, every: bool):
     """Pairs of a later and an earlier line under the same key that pass all filters.
 
-    A line lists its first few partners; ``more`` tells that it has others.
-    With ``every``, all partners of the lines marked as ``open`` are listed.
+    Lines that ask are listed with their earliest partner, or with all of them.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,8 +184,7 @@ def _meet(similarity: float, every: bool):
         keys, n = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
         rest, bits = n - rows["place"].to_numpy(), rows["bits"].to_numpy().astype(np.uint64)
         first = np.searchsorted(keys, keys)
-        wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
-        listed, later = np.zeros(len(rows), dtype=np.int64), np.flatnonzero(wanted & (np.arange(len(rows)) > first))
+        later = np.flatnonzero(rows["asks"].to_numpy() & (np.arange(len(rows)) > first))
         step, out = 0, []
         while len(later):
             earlier = first[later] + step
@@ -190,13 +193,9 @@ def _meet(similarity: float, every: bool):
             fits = np.minimum(rest[later], rest[earlier]) >= needed
             fits &= np.minimum(n[later], n[earlier]) >= needed
             fits &= np.bitwise_count(bits[later] ^ bits[earlier]) <= both - 2 * needed
-            a, b = earlier[fits], later[fits]
-            listed[b] += 1
-            if not every:
-                a, b = a[listed[b] <= LISTED], b[listed[b] <= LISTED]
-            out.append((a, b))
+            out.append((earlier[fits], later[fits]))
             step += 1
-            later = later[(first[later] + step < later) & (every | (listed[later] <= LISTED))]
+            later = later[(first[later] + step < later) & (every | ~fits)]
         if out:
             a, b = (np.concatenate(x) for x in zip(*out))
             yield pd.DataFrame(
@@ -205,7 +204,6 @@ def _meet(similarity: float, every: bool):
                     "line": rows["line"].to_numpy()[b],
                     "of_doc": rows["doc_id"].to_numpy()[a],
                     "of_line": rows["line"].to_numpy()[a],
-                    "more": listed[b] > LISTED,
                 }
             )
 
@@ -233,53 +231,54 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines (doc_id, line) that no earlier line resembles, among those with enough different words."""
     counts = _word_counts(docs)
     sets = stored(_first_lines(docs, counts), "lines")
-    postings = sets.mapInPandas(_postings(counts, similarity), _POSTING)
-    schema = "doc_id long, line int, of_doc long, of_line int, more boolean"
+    place = ["doc_id", "line"]
 
-    def met(rows: DataFrame, every: bool) -> DataFrame:
-        ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "line")
-        return ordered.mapInPandas(_meet(similarity, every), schema)
+    def repeats(rows: DataFrame, every: bool) -> DataFrame:
+        postings = rows.mapInPandas(_postings(counts, similarity, every), _POSTING)
+        ordered = postings.repartition("key").sortWithinPartitions("key", *place)
+        pairs = ordered.mapInPandas(_meet(similarity, every), "doc_id long, line int, of_doc long, of_line int")
+        return stored(_verified(pairs.distinct(), sets, similarity), "repeats")
 
-    pairs = stored(met(postings, False), "line-pairs")
-    listed = pairs.drop("more").distinct()
-    repeats = stored(_verified(listed, sets, similarity), "repeats")
-    # Lines with more partners than they listed, none of them similar: look at all the others.
-    place = ["doc_id", "line"]
-    undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
-    if not undecided.isEmpty():
-        marked = postings.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
-        repeats = repeats.union(_verified(met(marked, True).drop("more").distinct(), sets, similarity))
-    return sets.select(place).join(repeats, place, "left_anti")
+    first = repeats(sets.withColumn("open", F.lit(True)), False)
+    # Lines that are still unmatched look at all earlier lines they could resemble.
+    marked = sets.join(first.withColumn("found", F.lit(True)), place, "left")
+    rest = repeats(marked.withColumn("open", F.col("found").isNull()).drop("found"), True)
+    return sets.select(place).join(first.union(rest), place, "left_anti")
 
 
 def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove every line that resembles an earlier one, by document id and then line number.
 
     Lines with fewer than ``LEAST_WORDS`` different words always stay.  A line
-    counts as a repeat even if the earlier one is a repeat itself.  Returns
-    doc_id, n_lines, removed_lines (their numbers from 0) and text (the kept
-    lines; null stays null).  Rows without an id are left out; ids are expected
-    to be distinct; other columns are ignored.  Words are compared by 32-bit
-    hashes.
+    counts as a repeat even if the earlier one is a repeat itself.  Returns all
+    columns, ``text`` with the kept lines only (null stays null), and adds
+    n_lines and removed_lines (their numbers from 0), which replace columns of
+    the same names.  Rows without an id are left out; ids are expected to be
+    distinct.  Words are compared by 32-bit hashes.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    kept = kept_lines(docs, similarity).groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
+    docs = docs.where("doc_id IS NOT NULL").drop("n_lines", "removed_lines")
+    kept = kept_lines(docs.select("doc_id", "text"), similarity)
+    kept = kept.groupBy("doc_id").agg(F.collect_list("line").alias("_kept_lines"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, lists, rows = batch["doc_id"].tolist(), batch["text"].tolist(), batch["kept"].tolist(), []
+            texts, lists = batch.column("text").to_pylist(), batch.column("_kept_lines").to_pylist()
+            counts, gone = [], []
             for block in word_blocks(texts, lower=True):
                 for i, sets in line_sets(block):
-                    keep = set() if lists[i] is None else set(lists[i])
-                    removed = [line for line, _ in sets if line not in keep]
+                    keep = set(lists[i] or ())
+                    removed = {line for line, _ in sets if line not in keep}
                     lines = (texts[i] or "").split("\n")
-                    text = texts[i]
                     if removed:
-                        gone = set(removed)
-                        text = "\n".join([x for n, x in enumerate(lines) if n not in gone])
-                    rows.append((ids[i], len(lines), removed, text))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_lines", "removed_lines", "text"])
-
-    return docs.join(kept, "doc_id", "left").mapInPandas(
-        run, "doc_id long, n_lines long, removed_lines array<int>, text string"
-    )
+                        texts[i] = "\n".join([x for n, x in enumerate(lines) if n not in removed])
+                    counts.append(len(lines))
+                    gone.append(sorted(removed))
+            at = batch.schema.get_field_index("text")
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            rest = [batch.column(name) for name in docs_columns]
+            added = [pa.array(counts, pa.int64()), pa.array(gone, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*rest, *added], [*docs_columns, "n_lines", "removed_lines"])
+
+    docs_columns = docs.columns
+    schema = StructType(docs.schema.fields).add("n_lines", "long").add("removed_lines", ArrayType(IntegerType()))
+    return docs.join(kept, "doc_id", "left").mapInArrow(run, schema)

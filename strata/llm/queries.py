@@ -38,7 +38,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that nearly repeat an earlier line of the corpus."""
-    return line_dedup.deduplicate_lines(_table(spark, folder, "documents")).drop("text")
+    return line_dedup.deduplicate_lines(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

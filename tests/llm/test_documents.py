@@ -117,7 +117,6 @@ def test_removed_lines_equal_brute_force(docs, texts):
 def test_lines_of_frequent_words_only(spark, monkeypatch):
     # With every word counted as frequent, lines meet under three words at a time.
     monkeypatch.setattr(line_dedup, "FREQUENT", 0)
-    monkeypatch.setattr(line_dedup, "LISTED", 1)
     rng = random.Random(3)
     lines = [" ".join(rng.sample([f"c{i}" for i in range(14)], rng.randrange(5, 11))) for _ in range(250)]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
