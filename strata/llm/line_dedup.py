@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,10 @@ from strata.llm.words import WordBlock, mix, word_blocks
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
-BUCKETS = 1 << 18
-FREQUENT = 1000
-LISTED = 8
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
+FREQUENT = 4000
+LISTED = 2
 _CHUNKS = 16
 
 
@@ -68,101 +70,140 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return tokens & np.uint32(BUCKETS - 1)
 
 
-def line_sets(block: WordBlock) -> Iterator[tuple[int, list[tuple[int, np.ndarray]]]]:
-    """For each text of a block: its number and the lines (number, word set) with enough different words."""
-    tokens = _tokens(block)
+class Ranking(NamedTuple):
+    """Place of every bucket from rare to frequent, and the first place that counts as frequent."""
+
+    place: np.ndarray
+    frequent: int
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Ranking:
+        order = np.argsort(counts, kind="stable")
+        place = np.empty(BUCKETS, dtype=np.uint32)
+        place[order] = np.arange(BUCKETS, dtype=np.uint32)
+        limit = max(FREQUENT, 4 * int(counts.sum()) // BUCKETS)
+        return cls(place, int(np.searchsorted(counts[order], limit, side="right")))
+
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """Tokens renumbered one to one, so that rarer words have smaller numbers."""
+        return self.place[_bucket(tokens)] << np.uint32(32 - BUCKET_BITS) | tokens >> np.uint32(BUCKET_BITS)
+
+    def often(self, codes: np.ndarray) -> np.ndarray:
+        return codes >> np.uint32(32 - BUCKET_BITS) >= self.frequent
+
+
+class LineSets(NamedTuple):
+    """Word sets of lines: line i of text ``text[i]`` has ``size[i]`` ascending numbers in ``words``."""
+
+    text: np.ndarray
+    line: np.ndarray
+    size: np.ndarray
+    words: np.ndarray
+
+
+def line_sets(block: WordBlock, words: np.ndarray) -> LineSets:
+    """Lines of a block with enough different words; ``words`` numbers the block's words."""
     feeds = np.flatnonzero(np.frombuffer(block.data, dtype=np.uint8) == 10)
-    line = np.searchsorted(feeds, block.begins)
+    line = np.searchsorted(feeds, block.begins).astype(np.uint64)
+    both = np.sort(line << np.uint64(32) | words)
+    both = both[np.diff(both, prepend=~both[:1]) != 0]
+    line = both >> np.uint64(32)
+    size = np.diff(np.flatnonzero(np.diff(line, prepend=~line[:1], append=~line[-1:])))
+    line = line[np.cumsum(size) - 1].astype(np.int64)
+    enough = size >= LEAST_WORDS
+    both, line, size = both[np.repeat(enough, size)], line[enough], size[enough]
     # Texts are joined by line feeds, so a text's lines count on from the feeds before it.
-    edges = np.concatenate(([0], np.flatnonzero(np.diff(line)) + 1, [len(line)])) if len(line) else np.zeros(1, int)
-    text_of = np.searchsorted(block.first, edges[:-1], side="right") - 1
-    found: dict[int, list[tuple[int, np.ndarray]]] = {}
-    for at, end, text in zip(edges[:-1], edges[1:], text_of):
-        if end - at >= LEAST_WORDS:
-            words = np.unique(tokens[at:end])
-            if len(words) >= LEAST_WORDS:
-                found.setdefault(int(text), []).append((int(line[at]), words))
-    starts = np.concatenate(([0], np.flatnonzero(_text_ends(block)) + 1))
-    for text in range(len(block.first) - 1):
-        yield block.start + text, [(n - int(starts[text]), words) for n, words in found.get(text, [])]
-
-
-def _text_ends(block: WordBlock) -> np.ndarray:
-    """For every line feed of the block, whether it ends a text."""
-    feeds = np.flatnonzero(np.frombuffer(block.data, dtype=np.uint8) == 10)
-    ends = np.zeros(len(feeds), dtype=bool)
-    ends[np.searchsorted(feeds, block.text_ends)] = True
-    return ends
+    last = np.searchsorted(feeds, block.text_ends)
+    text = np.searchsorted(last, line)
+    before = np.concatenate(([0], last + 1))
+    return LineSets(text + block.start, line - before[text], size, both.astype(np.uint32))
+
+
+def _packed(words: np.ndarray, size: np.ndarray) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum(4 * size))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(words)])
 
 
-def _first_lines(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and sizes of the sets in a binary column."""
+    size = np.diff(np.frombuffer(packed.buffers()[1], dtype=np.int32)[packed.offset :][: len(packed) + 1]) // 4
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint32), size
+
+
+def _first_lines(docs: DataFrame, ranking: Ranking) -> DataFrame:
     """Distinct word sets, rarest words first, with the place of the first line that has them."""
-    order = np.minimum(counts, 2**31).astype(np.uint64) << np.uint64(32)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for block in word_blocks(batch["text"].tolist(), lower=True):
-                rows = []
-                for text, lines in line_sets(block):
-                    for line, words in lines:
-                        ranked = np.sort(order[_bucket(words)] | words).astype(np.uint32)
-                        wide = mix(words.astype(np.uint64) + np.uint64(1))
-                        high, low = np.array((wide.sum(), mix(wide).sum()), dtype=np.uint64).astype(np.int64).tolist()
-                        rows.append((high, low, ids[text], line, ranked.tobytes()))
-                yield pd.DataFrame(rows, columns=["high", "low", "doc_id", "line", "words"])
-
-    sets = docs.select("doc_id", "text").mapInPandas(
+            ids = batch.column("doc_id").to_numpy()
+            for block in word_blocks(batch.column("text").to_pylist(), lower=True):
+                sets = line_sets(block, ranking.codes(_tokens(block)))
+                if not len(sets.size):
+                    continue
+                begins = np.cumsum(sets.size) - sets.size
+                wide = mix(sets.words.astype(np.uint64) + np.uint64(1))
+                high, low = np.add.reduceat(wide, begins), np.add.reduceat(mix(wide), begins)
+                columns = [high.view(np.int64), low.view(np.int64), ids[sets.text], sets.line.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), _packed(sets.words, sets.size)],
+                    ["high", "low", "doc_id", "line", "words"],
+                )
+
+    sets = docs.select("doc_id", "text").mapInArrow(
         run, "high long, low long, doc_id long, line int, words binary"
     )
     return sets.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line", "words")).alias("s")).select("s.*")
 
 
-def _postings(counts: np.ndarray, similarity: float):
-    frequent = counts > max(FREQUENT, 4 * int(counts.sum()) // BUCKETS)
+_POSTING = "key long, doc_id long, line int, n int, place int, before long, bits long"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out, size = [], 0
-            for doc_id, line, packed in zip(batch["doc_id"], batch["line"], batch["words"]):
-                words = np.frombuffer(packed, dtype=np.uint32)
-                n = len(words)
-                spare = n - int(np.ceil(similarity * n - 1e-9))
-                start = words[: spare + 3]
-                often = frequent[_bucket(start)]
-                rare = np.flatnonzero(~often[: spare + 1])
-                keys, places = [mix(start[rare].astype(np.uint64))], [rare]
-                common = np.flatnonzero(often)
-                if len(common) >= 3:
-                    threes = np.array(list(itertools.combinations(common, 3)))
-                    a, b, c = start[threes].astype(np.uint64).T
-                    keys.append(mix(mix(mix(a) + b) + c))
-                    places.append(threes[:, 0])
-                bits = np.bitwise_or.reduce(np.uint64(1) << (mix(words.astype(np.uint64)) >> np.uint64(58)))
-                keys, places = np.concatenate(keys).astype(np.int64), np.concatenate(places)
-                m = len(keys)
-                out.append((keys, np.full(m, doc_id), np.full(m, line), np.full(m, n), places, np.full(m, bits.astype(np.int64))))
-                size += m
-                if size >= 100_000:
-                    yield _frame(out)
-                    out, size = [], 0
-            if out:
-                yield _frame(out)
-
-    return run
 
+def _postings(sets: DataFrame, ranking: Ranking, similarity: float) -> DataFrame:
+    """The keys under which lines meet.
 
-_POSTING = "key long, doc_id long, line int, n int, place int, bits long"
+    ``place`` is the position of the key's first word and ``before`` the key
+    of the word in front of it (0: none).  ``bits`` tells for 64 groups of
+    words whether the line has an odd number of them: two lines differ in at
+    least as many words as in bits.
+    """
 
+    def threes(words: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.array(list(itertools.combinations(np.flatnonzero(often), 3)))
+        a, b, c = words[chosen].astype(np.uint64).T
+        return mix(mix(mix(a) + b) + c), chosen[:, 0]
 
-def _frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    names = [x.split()[0] for x in _POSTING.split(", ")]
-    return pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*parts))})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, size = _unpacked(batch.column("words"))
+            if not len(size):
+                continue
+            begins = np.cumsum(size) - size
+            hashed = mix(words.astype(np.uint64) + np.uint64(1))
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashed >> np.uint64(58)), begins)
+            spare = size - np.ceil(similarity * size - 1e-9).astype(np.int64)
+            row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
+            often = ranking.often(words)
+            at = np.flatnonzero((place <= spare[row]) & ~often)
+            before = np.where(place[at] > 0, hashed[at - 1], np.uint64(0))
+            parts = [(row[at], hashed[at], place[at], before)]
+            wide = often & (place < spare[row] + 3)
+            for i in np.flatnonzero(np.bincount(row[wide], minlength=len(size)) >= 3):
+                line = slice(begins[i], begins[i] + size[i])
+                keys, first = threes(words[line], wide[line])
+                parts.append((np.full(len(keys), i), keys, first, np.zeros(len(keys), dtype=np.uint64)))
+            row, keys, place, before = (np.concatenate(x) for x in zip(*parts))
+            ids, lines = batch.column("doc_id").to_numpy()[row], batch.column("line").to_numpy()[row]
+            small = [x.astype(np.int32) for x in (size[row], place)]
+            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int64), bits[row].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in _POSTING.split(", ")])
+
+    return sets.select("doc_id", "line", "words").mapInArrow(run, _POSTING)
 
 
 def _meet(similarity: float, every: bool):
     """Pairs of a later and an earlier line under the same key that pass all filters.
 
+    Lines that also share the word in front of the key have met there already.
     A line lists its first few partners; ``more`` tells that it has others.
     With ``every``, all partners of the lines marked as ``open`` are listed.
     """
@@ -179,7 +220,7 @@ def _meet(similarity: float, every: bool):
             yield from pairs(rows.iloc[:end])
 
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
+        keys, n, before = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64), rows["before"].to_numpy()
         rest, bits = n - rows["place"].to_numpy(), rows["bits"].to_numpy().astype(np.uint64)
         first = np.searchsorted(keys, keys)
         wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
@@ -192,6 +233,7 @@ def _meet(similarity: float, every: bool):
             fits = np.minimum(rest[later], rest[earlier]) >= needed
             fits &= np.minimum(n[later], n[earlier]) >= needed
             fits &= np.bitwise_count(bits[later] ^ bits[earlier]) <= both - 2 * needed
+            fits &= (before[later] == 0) | (before[later] != before[earlier])
             a, b = earlier[fits], later[fits]
             listed[b] += 1
             if not every:
@@ -217,39 +259,42 @@ def _meet(similarity: float, every: bool):
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Later lines (doc_id, line) of the pairs whose word sets are similar enough."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch["words"], batch["of_words"]):
-                a, b = np.frombuffer(one, dtype=np.uint32), np.frombuffer(two, dtype=np.uint32)
-                common = len(set(a.tolist()).intersection(b.tolist()))
-                keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-            yield batch.loc[keep, ["doc_id", "line"]]
+            (a, size), (b, of_size) = _unpacked(batch.column("words")), _unpacked(batch.column("of_words"))
+            pair = np.concatenate((np.repeat(np.arange(len(size)), size), np.repeat(np.arange(len(size)), of_size)))
+            both = np.sort(pair.astype(np.uint64) << np.uint64(32) | np.concatenate((a, b)))
+            shared = both[1:][both[1:] == both[:-1]] >> np.uint64(32)
+            common = np.bincount(shared.astype(np.int64), minlength=len(size))
+            keep = common >= similarity * (size + of_size - common) - 1e-9
+            yield batch.select(["doc_id", "line"]).filter(pa.array(keep))
 
     other = sets.select(F.col("doc_id").alias("of_doc"), F.col("line").alias("of_line"), F.col("words").alias("of_words"))
     joined = pairs.join(other, ["of_doc", "of_line"]).join(sets, ["doc_id", "line"])
-    return joined.select("doc_id", "line", "words", "of_words").mapInPandas(run, "doc_id long, line int").distinct()
+    return joined.select("doc_id", "line", "words", "of_words").mapInArrow(run, "doc_id long, line int").distinct()
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines (doc_id, line) that no earlier line resembles, among those with enough different words."""
-    counts = _word_counts(docs)
-    sets = stored(_first_lines(docs, counts), "lines")
-    postings = sets.mapInPandas(_postings(counts, similarity), _POSTING)
+    ranking = Ranking.of(_word_counts(docs))
+    sets = stored(_first_lines(docs, ranking), "lines")
+    postings = _postings(sets, ranking, similarity)
     schema = "doc_id long, line int, of_doc long, of_line int, more boolean"
+    place = ["doc_id", "line"]
 
     def met(rows: DataFrame, every: bool) -> DataFrame:
         ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "line")
         return ordered.mapInPandas(_meet(similarity, every), schema)
 
     pairs = stored(met(postings, False), "line-pairs")
-    listed = pairs.drop("more").distinct()
-    repeats = stored(_verified(listed, sets, similarity), "repeats")
+    repeats = stored(_verified(pairs.drop("more").distinct(), sets, similarity), "repeats")
     # Lines with more partners than they listed, none of them similar: look at all the others.
-    place = ["doc_id", "line"]
-    undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
+    undecided = pairs.where("more").select(place).distinct().join(repeats, place, "left_anti")
+    undecided = stored(undecided.join(sets, place), "undecided")
     if not undecided.isEmpty():
-        marked = postings.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
+        keys = stored(_postings(undecided, ranking, similarity).select("key").distinct(), "undecided-keys")
+        marked = postings.join(keys, "key", "left_semi")
+        marked = marked.join(undecided.select(*place, F.lit(True).alias("open")), place, "left").fillna(False, ["open"])
         repeats = repeats.union(_verified(met(marked, True).drop("more").distinct(), sets, similarity))
     return sets.select(place).join(repeats, place, "left_anti")
 
@@ -273,9 +318,10 @@ def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             texts, lists = batch.column("text").to_pylist(), batch.column("_kept_lines").to_pylist()
             counts, gone = [], []
             for block in word_blocks(texts, lower=True):
-                for i, sets in line_sets(block):
-                    keep = set(lists[i] or ())
-                    removed = {line for line, _ in sets if line not in keep}
+                sets = line_sets(block, _tokens(block))
+                found = np.split(sets.line, np.searchsorted(sets.text, np.arange(1, len(block.text_ends)) + block.start))
+                for i, numbers in enumerate(found, block.start):
+                    removed = set(numbers.tolist()).difference(lists[i] or ())
                     lines = (texts[i] or "").split("\n")
                     if removed:
                         texts[i] = "\n".join([x for n, x in enumerate(lines) if n not in removed])
