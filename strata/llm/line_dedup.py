@@ -269,9 +269,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             keep = common >= similarity * (size + of_size - common) - 1e-9
             yield batch.select(["doc_id", "line"]).filter(pa.array(keep))
 
-    other = sets.select(F.col("doc_id").alias("of_doc"), F.col("line").alias("of_line"), F.col("words").alias("of_words"))
-    joined = pairs.join(other, ["of_doc", "of_line"]).join(sets, ["doc_id", "line"])
-    return joined.select("doc_id", "line", "words", "of_words").mapInArrow(run, "doc_id long, line int").distinct()
+    place, of_place = ["doc_id", "line"], ["of_doc", "of_line"]
+    needed = pairs.select(place).union(pairs.select(of_place))
+    sets = stored(sets.join(needed, place, "left_semi"), "compared-lines")
+    joined = pairs.distinct().join(sets.toDF(*of_place, "of_words"), of_place).join(sets, place)
+    similar = joined.select(*place, "words", "of_words").mapInArrow(run, "doc_id long, line int").distinct()
+    return stored(similar, "repeats")
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -287,15 +290,15 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         return ordered.mapInPandas(_meet(similarity, every), schema)
 
     pairs = stored(met(postings, False), "line-pairs")
-    repeats = stored(_verified(pairs.drop("more").distinct(), sets, similarity), "repeats")
+    repeats = _verified(pairs.drop("more"), sets, similarity)
     # Lines with more partners than they listed, none of them similar: look at all the others.
-    undecided = pairs.where("more").select(place).distinct().join(repeats, place, "left_anti")
-    undecided = stored(undecided.join(sets, place), "undecided")
+    undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
     if not undecided.isEmpty():
-        keys = stored(_postings(undecided, ranking, similarity).select("key").distinct(), "undecided-keys")
-        marked = postings.join(keys, "key", "left_semi")
-        marked = marked.join(undecided.select(*place, F.lit(True).alias("open")), place, "left").fillna(False, ["open"])
-        repeats = repeats.union(_verified(met(marked, True).drop("more").distinct(), sets, similarity))
+        keys = _postings(sets.join(undecided, place, "left_semi"), ranking, similarity).select("key").distinct()
+        marked = postings.join(stored(keys, "undecided-keys"), "key", "left_semi")
+        marked = marked.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
+        pairs = stored(met(marked, True).drop("more"), "line-pairs")
+        repeats = repeats.union(_verified(pairs, sets, similarity))
     return sets.select(place).join(repeats, place, "left_anti")
 
 
