@@ -33,6 +33,8 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 FREQUENT = 4000
 LISTED = 2
+KEY_BITS = 22
+ROWS_AT_ONCE = 200_000
 _CHUNKS = 16
 
 
@@ -155,17 +157,31 @@ def _first_lines(docs: DataFrame, ranking: Ranking) -> DataFrame:
     return sets.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line", "words")).alias("s")).select("s.*")
 
 
-_POSTING = "key long, doc_id long, line int, n int, place int, before long, bits long"
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (half a megabyte) that has the bits of all keys set."""
+    at = F.pmod("key", F.lit(1 << KEY_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
+    )
+    found = np.zeros((1 << KEY_BITS - 15, 4096), dtype=np.uint8)
+    for row in parts.collect():
+        found[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return found.ravel()
 
 
-def _postings(sets: DataFrame, ranking: Ranking, similarity: float) -> DataFrame:
+def _postings(
+    sets: DataFrame, ranking: Ranking, similarity: float, sketches: int = 1, only: np.ndarray | None = None
+) -> DataFrame:
     """The keys under which lines meet.
 
     ``place`` is the position of the key's first word and ``before`` the key
-    of the word in front of it (0: none).  ``bits`` tells for 64 groups of
-    words whether the line has an odd number of them: two lines differ in at
-    least as many words as in bits.
+    of the word in front of it (0: none).  Each of the ``sketches`` (1 or 4)
+    columns bits0, bits1... tells for 64 groups of words whether the line has
+    an odd number of them: two lines differ in at least as many words as in
+    bits.  ``only`` is a bitmap of the keys that matter.
     """
+    schema = "key long, doc_id long, line int, n int, place int, before long"
+    schema += "".join(f", bits{i} long" for i in range(sketches))
 
     def threes(words: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen = np.array(list(itertools.combinations(np.flatnonzero(often), 3)))
@@ -179,7 +195,8 @@ def _postings(sets: DataFrame, ranking: Ranking, similarity: float) -> DataFrame
                 continue
             begins = np.cumsum(size) - size
             hashed = mix(words.astype(np.uint64) + np.uint64(1))
-            bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashed >> np.uint64(58)), begins)
+            bit, sketch = np.uint64(1) << (hashed >> np.uint64(58)), (hashed >> np.uint64(56)) % np.uint64(sketches)
+            bits = [np.bitwise_xor.reduceat(np.where(sketch == i, bit, np.uint64(0)), begins) for i in range(sketches)]
             spare = size - np.ceil(similarity * size - 1e-9).astype(np.int64)
             row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
             often = ranking.often(words)
@@ -192,12 +209,17 @@ def _postings(sets: DataFrame, ranking: Ranking, similarity: float) -> DataFrame
                 keys, first = threes(words[line], wide[line])
                 parts.append((np.full(len(keys), i), keys, first, np.zeros(len(keys), dtype=np.uint64)))
             row, keys, place, before = (np.concatenate(x) for x in zip(*parts))
+            if only is not None:
+                at = keys % np.uint64(1 << KEY_BITS)
+                hit = np.flatnonzero(only[at >> np.uint64(3)] >> (at % np.uint64(8)).astype(np.uint8) & 1)
+                row, keys, place, before = row[hit], keys[hit], place[hit], before[hit]
             ids, lines = batch.column("doc_id").to_numpy()[row], batch.column("line").to_numpy()[row]
             small = [x.astype(np.int32) for x in (size[row], place)]
-            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int64), bits[row].view(np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in _POSTING.split(", ")])
+            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int64)]
+            columns += [x[row].view(np.int64) for x in bits]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in schema.split(", ")])
 
-    return sets.select("doc_id", "line", "words").mapInArrow(run, _POSTING)
+    return sets.select("doc_id", "line", "words").mapInArrow(run, schema)
 
 
 def _meet(similarity: float, every: bool):
@@ -209,19 +231,26 @@ def _meet(similarity: float, every: bool):
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, size, wanted = [], 0, ROWS_AT_ONCE
         for batch in itertools.chain(batches, [None]):
-            rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if rows is None or not len(rows):
+            if batch is not None:
+                held.append(batch)
+                size += len(batch)
+                if size < wanted:
+                    continue
+            if not size:
                 continue
+            rows = pd.concat(held, ignore_index=True)
             keys = rows["key"].to_numpy()
             end = len(rows) if batch is None else int(np.searchsorted(keys, keys[-1]))
-            held = rows.iloc[end:]
+            held, size = [rows.iloc[end:]], len(rows) - end
+            wanted = max(ROWS_AT_ONCE, 2 * size)
             yield from pairs(rows.iloc[:end])
 
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         keys, n, before = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64), rows["before"].to_numpy()
-        rest, bits = n - rows["place"].to_numpy(), rows["bits"].to_numpy().astype(np.uint64)
+        rest = n - rows["place"].to_numpy()
+        sketches = [rows[name].to_numpy() for name in rows.columns if name.startswith("bits")]
         first = np.searchsorted(keys, keys)
         wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
         listed, later = np.zeros(len(rows), dtype=np.int64), np.flatnonzero(wanted & (np.arange(len(rows)) > first))
@@ -232,7 +261,8 @@ def _meet(similarity: float, every: bool):
             needed = np.ceil(similarity / (1 + similarity) * both - 1e-9)
             fits = np.minimum(rest[later], rest[earlier]) >= needed
             fits &= np.minimum(n[later], n[earlier]) >= needed
-            fits &= np.bitwise_count(bits[later] ^ bits[earlier]) <= both - 2 * needed
+            differ = sum(np.bitwise_count((x[later] ^ x[earlier]).view(np.uint64)).astype(np.int64) for x in sketches)
+            fits &= differ <= both - 2 * needed
             fits &= (before[later] == 0) | (before[later] != before[earlier])
             a, b = earlier[fits], later[fits]
             listed[b] += 1
@@ -294,8 +324,8 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # Lines with more partners than they listed, none of them similar: look at all the others.
     undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
     if not undecided.isEmpty():
-        keys = _postings(sets.join(undecided, place, "left_semi"), ranking, similarity).select("key").distinct()
-        marked = postings.join(stored(keys, "undecided-keys"), "key", "left_semi")
+        keys = _key_filter(_postings(sets.join(undecided, place, "left_semi"), ranking, similarity))
+        marked = _postings(sets, ranking, similarity, sketches=4, only=keys)
         marked = marked.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
         pairs = stored(met(marked, True).drop("more"), "line-pairs")
         repeats = repeats.union(_verified(pairs, sets, similarity))
