@@ -20,8 +20,10 @@ def components(links: DataFrame) -> DataFrame:
         "links",
     )
     while True:
-        # Done when no id that others point to points on itself.
-        if edges.join(edges.select(F.col("to").alias("id")), "id", "left_semi").isEmpty():
+        # Done when every id points to one other only, and none of those points on itself.
+        forked = edges.groupBy("id").count().where("count > 1").select("id")
+        unsettled = edges.select(F.col("to").alias("id")).distinct().union(forked)
+        if edges.join(unsettled, "id", "left_semi").isEmpty():
             return edges.withColumnRenamed("to", "component")
         both = edges.union(edges.select("to", "id"))
         least = both.groupBy("id").agg(F.min("to").alias("low")).withColumn("low", F.least("low", "id"))

@@ -87,6 +87,19 @@ def test_components_of_long_chains(spark):
     assert {r.id: r.component for r in got} == {**dict.fromkeys(range(1, 61), 0), 101: 100, 102: 100}
 
 
+@pytest.mark.parametrize(
+    "links, expected",
+    [
+        ([(1, 5), (2, 5)], {2: 1, 5: 1}),
+        ([(1, 10), (3, 10), (3, 11), (2, 11)], {2: 1, 3: 1, 10: 1, 11: 1}),
+        ([(1, 10), (3, 10), (3, 11), (2, 11), (20, 21), (21, 22)], {2: 1, 3: 1, 10: 1, 11: 1, 21: 20, 22: 20}),
+    ],
+)
+def test_components_of_ids_with_two_smaller_neighbours(spark, links, expected):
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.id, r.component) for r in got) == sorted(expected.items())
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     split = [(t or "").encode().split() for t in texts]
     times = collections.Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
