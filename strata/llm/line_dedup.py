@@ -28,7 +28,6 @@ from strata.llm.tables import stored
 from strata.llm.words import WordBlock, mix, word_blocks
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 FREQUENT = 4000
@@ -104,7 +103,7 @@ class LineSets(NamedTuple):
 
 
 def line_sets(block: WordBlock, words: np.ndarray) -> LineSets:
-    """Lines of a block with enough different words; ``words`` numbers the block's words."""
+    """Lines of a block that have words; ``words`` numbers the block's words."""
     feeds = np.flatnonzero(np.frombuffer(block.data, dtype=np.uint8) == 10)
     line = np.searchsorted(feeds, block.begins).astype(np.uint64)
     both = np.sort(line << np.uint64(32) | words)
@@ -112,8 +111,6 @@ def line_sets(block: WordBlock, words: np.ndarray) -> LineSets:
     line = both >> np.uint64(32)
     size = np.diff(np.flatnonzero(np.diff(line, prepend=~line[:1], append=~line[-1:])))
     line = line[np.cumsum(size) - 1].astype(np.int64)
-    enough = size >= LEAST_WORDS
-    both, line, size = both[np.repeat(enough, size)], line[enough], size[enough]
     # Texts are joined by line feeds, so a text's lines count on from the feeds before it.
     last = np.searchsorted(feeds, block.text_ends)
     text = np.searchsorted(last, line)
@@ -178,7 +175,9 @@ def _postings(
     of the word in front of it (0: none).  Each of the ``sketches`` (1 or 4)
     columns bits0, bits1... tells for 64 groups of words whether the line has
     an odd number of them: two lines differ in at least as many words as in
-    bits.  ``only`` is a bitmap of the keys that matter.
+    bits.  ``only`` is a bitmap of the keys that matter.  Lines so short that
+    one word more or less makes them dissimilar have no keys, as the sets
+    given are distinct.
     """
     schema = "key long, doc_id long, line int, n int, place int, before long"
     schema += "".join(f", bits{i} long" for i in range(sketches))
@@ -191,16 +190,20 @@ def _postings(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, size = _unpacked(batch.column("words"))
-            if not len(size):
+            meets = np.floor(size / similarity + 1e-9) > size
+            if not meets.any():
                 continue
+            batch, words, size = batch.filter(pa.array(meets)), words[np.repeat(meets, size)], size[meets]
             begins = np.cumsum(size) - size
             hashed = mix(words.astype(np.uint64) + np.uint64(1))
             bit, sketch = np.uint64(1) << (hashed >> np.uint64(58)), (hashed >> np.uint64(56)) % np.uint64(sketches)
             bits = [np.bitwise_xor.reduceat(np.where(sketch == i, bit, np.uint64(0)), begins) for i in range(sketches)]
-            spare = size - np.ceil(similarity * size - 1e-9).astype(np.int64)
+            common = np.ceil(similarity * size - 1e-9).astype(np.int64)  # with any similar line, at least
+            spare = size - common
             row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
             often = ranking.often(words)
-            at = np.flatnonzero((place <= spare[row]) & ~often)
+            # Where fewer than three common words can do, frequent words serve alone, too.
+            at = np.flatnonzero((place <= spare[row]) & (~often | (common[row] < 3)))
             before = np.where(place[at] > 0, hashed[at - 1], np.uint64(0))
             parts = [(row[at], hashed[at], place[at], before)]
             wide = often & (place < spare[row] + 3)
@@ -308,7 +311,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Lines (doc_id, line) that no earlier line resembles, among those with enough different words."""
+    """Lines (doc_id, line) that no earlier line resembles, among those that have words."""
     ranking = Ranking.of(_word_counts(docs))
     sets = stored(_first_lines(docs, ranking), "lines")
     postings = _postings(sets, ranking, similarity)
@@ -335,12 +338,12 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove every line that resembles an earlier one, by document id and then line number.
 
-    Lines with fewer than ``LEAST_WORDS`` different words always stay.  A line
-    counts as a repeat even if the earlier one is a repeat itself.  Returns all
-    columns, ``text`` with the kept lines only (null stays null), and adds
-    n_lines and removed_lines (their numbers from 0), which replace columns of
-    the same names.  Rows without an id are left out; ids are expected to be
-    distinct.  Words are compared by 32-bit hashes.
+    Lines without words always stay.  A line counts as a repeat even if the
+    earlier one is a repeat itself.  Returns all columns, ``text`` with the
+    kept lines only (null stays null), and adds n_lines and removed_lines
+    (their numbers from 0), which replace columns of the same names.  Rows
+    without an id are left out; ids are expected to be distinct.  Words are
+    compared by 32-bit hashes.
     """
     docs = docs.where("doc_id IS NOT NULL").drop("n_lines", "removed_lines")
     kept = kept_lines(docs.select("doc_id", "text"), similarity)

@@ -117,7 +117,7 @@ def test_removed_lines_equal_brute_force(docs, texts):
         expected[i] = []
         for n, line in enumerate((text or "").split("\n")):
             words = set(lower(line))
-            if len(words) >= line_dedup.LEAST_WORDS:
+            if words:
                 if any(5 * len(words & e) >= 4 * len(words | e) for e in earlier):
                     expected[i].append(n)
                 earlier.append(words)
@@ -127,6 +127,19 @@ def test_removed_lines_equal_brute_force(docs, texts):
         assert row.text == (None if texts[row.doc_id] is None else "\n".join(kept))
 
 
+@pytest.mark.parametrize("frequent", [0, 4000])
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_repeats_of_short_lines(spark, monkeypatch, frequent, similarity):
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
+    rng = random.Random(4)
+    lines = ["All rights reserved.", "a b c d", "a b c d e", "a b c", "", "all rights reserved.", " ", "", "}", "}"]
+    lines += [" ".join(rng.sample([f"c{i}" for i in range(12)], rng.randrange(1, 7))) for _ in range(60)]
+    docs = spark.createDataFrame([(7, "\n".join(lines))], "doc_id long, text string")
+    sets = [set(lower(x)) for x in lines]
+    expected = [i for i, s in enumerate(sets) if any(len(s & e) >= similarity * len(s | e) > 0 for e in sets[:i])]
+    assert line_dedup.deduplicate_lines(docs, similarity).first().removed_lines == expected
+
+
 def test_lines_of_frequent_words_only(spark, monkeypatch):
     # With every word counted as frequent, lines meet under three words at a time.
     monkeypatch.setattr(line_dedup, "FREQUENT", 0)
