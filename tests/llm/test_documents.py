@@ -81,6 +81,21 @@ def test_near_duplicates_equal_brute_force(docs, texts, size):
     ]
 
 
+def test_large_family_that_resembles_only_its_original(spark):
+    # Each made-up copy has 82 % in common with the original and 68 % with any other copy.
+    rng, copies = random.Random(6), 2500
+    original = [f"o{i}" for i in range(300)]
+    rows = []
+    for i in range(copies):
+        words = list(original)
+        for at in rng.sample(range(300), 30):
+            words[at] = f"c{i}-{at}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*rows, (copies, " ".join(original))], "doc_id long, text string").repartition(8)
+    got = near_dedup.near_duplicates(docs, words=1).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in got] == [(0, copies + 1)]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 102), (101, 102), (7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
