@@ -367,7 +367,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
 
     # Within a family all is settled now: the other trees look for pairs across.
     settled = settled.drop("home").withColumnRenamed("family", "home")
-    apart, crowded = candidates(settled, similarity, TREES, every=False)
+    apart, crowded = candidates(settled, similarity, TREES, every=True)
     links = links.union(confirmed(stored(apart, "pairs"), docs, words, similarity))
     if not crowded.isEmpty():
         links = links.union(family_links(_grouped(settled, crowded, "home", "family"), docs, words, similarity))

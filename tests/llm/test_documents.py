@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import fingerprints, line_dedup, near_dedup, substring_dedup
 from strata.llm.components import components
-from strata.llm.words import word_blocks
+from strata.llm.words import shingles, word_blocks
 
 WORDS = [f"w{i}" for i in range(400)] + ["the", "of"] * 40
 # The extra column bears a name that the operators use themselves.
@@ -96,6 +96,25 @@ def test_large_family_that_resembles_only_its_original(spark):
     assert [tuple(r) for r in got] == [(0, copies + 1)]
 
 
+def test_pair_whose_sketches_both_agree_with_a_dissimilar_text(spark):
+    def sketch(words):
+        (block,) = word_blocks([" ".join(words)])
+        return np.frombuffer(near_dedup._sketch(shingles(block.hashes, 1)), dtype=np.uint8)
+
+    rng, base = random.Random(8), [f"o{i}" for i in range(300)]
+    for i in range(20_000):
+        # Made-up words: 264 of 336 in common with the first text are 78.6 %.
+        near = rng.sample(base, 264) + [f"n{i}-{k}" for k in range(36)]
+        pair = [near, near[:-1] + ["other"]]
+        if all((sketch(words) == sketch(base)).sum() >= 58 for words in pair):
+            break
+    else:
+        pytest.fail("no such pair")
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, [base, *pair]))), "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, words=1).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == [0, 1, 1]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 102), (101, 102), (7, 7)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
