@@ -17,8 +17,12 @@ from strata.llm import (
     secrets,
     substring_dedup,
     toxicity,
+    url_filter,
 )
 
+# House rules of the page filter: top-level domains and language sections to leave out or to keep.
+PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -65,3 +69,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur more than once."""
     return substring_dedup.remove_repeats(_table(spark, folder, "documents")).drop("text")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their address: the house rules, else models of wanted and unwanted addresses."""
+    pages = _table(spark, folder, "pages")
+    found = url_filter.judged(pages, url_filter.labelled_by_words(pages), PAGE_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")
