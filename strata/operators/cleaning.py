@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rounding import half_up_div
-from strata.functions.trips import LOAD_PERIOD, TRIP_COLUMNS, TRIP_KEY
+from strata.functions.trips import LOAD_PERIOD, SILVER_TYPES, TRIP_COLUMNS, TRIP_KEY
 
 REASON = "reason"
 
@@ -45,6 +45,16 @@ def rules(as_of: str | dt.datetime | None = None) -> list[tuple[str, Column]]:
     ]
 
 
+def may_be_valid() -> Column:
+    """Whether a raw row passes the rules at some date; its pickup month may then hold it one day."""
+    fare, distance, passengers = (
+        F.col(c).try_cast(SILVER_TYPES[c]) for c in ("fare_amount", "trip_distance", "passenger_count")
+    )
+    pickup, dropoff = (F.col(c).try_cast("timestamp") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    passes = (fare > 0) & (distance >= 0) & (dropoff > pickup) & passengers.between(MIN_PASSENGERS, MAX_PASSENGERS)
+    return F.coalesce(passes, F.lit(False))
+
+
 def rejection_reason(as_of: str | dt.datetime | None = None) -> Column:
     """Name of the first rule a row fails, NULL for a valid row.
 

@@ -61,9 +61,9 @@ class Check:
             raise ValueError(f"a check cannot compare by {self.comparison!r}; choose from {sorted(COMPARISONS)}")
 
 
-def evaluate(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Evaluate ``checks`` over ``df`` in one aggregate; one result row per check."""
-    metrics = df.agg(*[c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)])
+def evaluate(df: DataFrame, checks: list[Check], by: tuple[str, ...] = ()) -> DataFrame:
+    """Evaluate ``checks`` over ``df`` in one aggregate; one result row per check (and group, with ``by``)."""
+    metrics = df.groupBy(*by).agg(*[c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)])
     rows = F.array(
         *[
             F.struct(
@@ -83,7 +83,7 @@ def evaluate(df: DataFrame, checks: list[Check]) -> DataFrame:
             for i, c in enumerate(checks)
         ]
     )
-    return metrics.select(F.inline(rows))
+    return metrics.select(*by, F.inline(rows))
 
 
 def empty_results(spark: SparkSession) -> DataFrame:
@@ -99,41 +99,72 @@ def column_present(df: DataFrame | None, column: str) -> Column:
     return F.lit(1.0 if df is not None and column in df.columns else 0.0)
 
 
-def bronze_checks(bronze: DataFrame, min_rows: int = MIN_BRONZE_ROWS, max_null_rate: float = MAX_NULL_RATE) -> list[Check]:
-    rows = F.count(F.lit(1))
+def bronze_counts() -> dict[str, Column]:
+    """What the Bronze checks count; the counts of parts add up to those of the whole."""
+    return {
+        "rows": F.count(F.lit(1)),
+        "fare_nulls": F.count_if(F.col("fare_amount").isNull()),
+        "pickup_nulls": F.count_if(F.col("tpep_pickup_datetime").isNull()),
+    }
+
+
+def silver_counts(silver: DataFrame) -> dict[str, Column]:
+    """What the Silver checks count.
+
+    The counts of pickup periods add up to those of the whole, distinct trip
+    keys too: a key holds the pickup time, so it lies in one period only.
+    """
+    duration = F.col("trip_duration_minutes") if "trip_duration_minutes" in silver.columns else F.lit(None)
+    return {
+        "rows": F.count(F.lit(1)),
+        "bad_fares": F.count_if(F.col("fare_amount") <= 0),
+        "pickup_nulls": F.count_if(F.col("tpep_pickup_datetime").isNull()),
+        "bad_durations": F.count_if(F.coalesce(duration <= 0, F.lit(True))),
+        "keys": F.count_distinct(F.struct("vendor_id", "tpep_pickup_datetime")),
+        "bad_passengers": F.count_if(~F.col("passenger_count").between(1, 8)),
+    }
+
+
+def added_up(counts: dict[str, Column]) -> dict[str, Column]:
+    """The same counts from stored ones of parts, under their names."""
+    return {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
+
+
+def bronze_checks(
+    bronze: DataFrame,
+    min_rows: int = MIN_BRONZE_ROWS,
+    max_null_rate: float = MAX_NULL_RATE,
+    counts: dict[str, Column] | None = None,
+) -> list[Check]:
+    """The checks of Bronze, over its rows or over the ``counts`` of its parts."""
+    n = counts or bronze_counts()
     both_audit = F.lit(1.0 if {"ingested_at", "source_file"} <= set(bronze.columns) else 0.0)
     return [
-        Check("minimum_row_count", "bronze", rows, min_rows, "gte", "Bronze holds enough rows"),
+        Check("minimum_row_count", "bronze", n["rows"], min_rows, "gte", "Bronze holds enough rows"),
         Check(
-            "fare_amount_null_rate", "bronze",
-            rate(F.count_if(F.col("fare_amount").isNull()), rows, 4, 1.0),
+            "fare_amount_null_rate", "bronze", rate(n["fare_nulls"], n["rows"], 4, 1.0),
             max_null_rate, "lt", "Share of NULL fare_amount",
         ),
         Check(
-            "pickup_datetime_null_rate", "bronze",
-            rate(F.count_if(F.col("tpep_pickup_datetime").isNull()), rows, 4, 1.0),
+            "pickup_datetime_null_rate", "bronze", rate(n["pickup_nulls"], n["rows"], 4, 1.0),
             max_null_rate, "lt", "Share of NULL tpep_pickup_datetime",
         ),
         Check("audit_columns_present", "bronze", both_audit, 1, "eq", "ingested_at and source_file exist"),
     ]
 
 
-def silver_checks(silver: DataFrame, max_duration_rate: float = MAX_NONPOSITIVE_DURATION_RATE) -> list[Check]:
-    rows = F.count(F.lit(1))
-    duration = F.col("trip_duration_minutes") if "trip_duration_minutes" in silver.columns else F.lit(None)
-    distinct_keys = F.count_distinct(F.struct("vendor_id", "tpep_pickup_datetime"))
+def silver_checks(
+    silver: DataFrame,
+    max_duration_rate: float = MAX_NONPOSITIVE_DURATION_RATE,
+    counts: dict[str, Column] | None = None,
+) -> list[Check]:
+    """The checks of Silver, over its rows or over the ``counts`` of its parts."""
+    n = counts or silver_counts(silver)
     return [
+        Check("no_negative_fares", "silver", n["bad_fares"], MAX_BAD_FARES, "eq", "Rows with fare_amount <= 0"),
+        Check("no_null_pickup_datetimes", "silver", n["pickup_nulls"], 0, "eq", "Rows without a pickup time"),
         Check(
-            "no_negative_fares", "silver", F.count_if(F.col("fare_amount") <= 0),
-            MAX_BAD_FARES, "eq", "Rows with fare_amount <= 0",
-        ),
-        Check(
-            "no_null_pickup_datetimes", "silver", F.count_if(F.col("tpep_pickup_datetime").isNull()),
-            0, "eq", "Rows without a pickup time",
-        ),
-        Check(
-            "trip_duration_positive_rate", "silver",
-            rate(F.count_if(F.coalesce(duration <= 0, F.lit(True))), rows, 4, 1.0),
+            "trip_duration_positive_rate", "silver", rate(n["bad_durations"], n["rows"], 4, 1.0),
             max_duration_rate, "lt", "Share of trips with a NULL or non-positive duration",
         ),
         Check(
@@ -141,13 +172,11 @@ def silver_checks(silver: DataFrame, max_duration_rate: float = MAX_NONPOSITIVE_
             1, "eq", "fare_per_mile exists",
         ),
         Check(
-            "duplicate_rate", "silver", rate(rows - distinct_keys, rows, 6, 0.0),
+            "duplicate_rate", "silver", rate(n["rows"] - n["keys"], n["rows"], 6, 0.0),
             0, "eq", "Share of rows repeating a (vendor_id, tpep_pickup_datetime) key",
         ),
         Check(
-            "passenger_count_in_range", "silver",
-            F.count_if(~F.col("passenger_count").between(1, 8)),
-            0, "eq", "Rows with passenger_count outside 1 to 8",
+            "passenger_count_in_range", "silver", n["bad_passengers"], 0, "eq", "Rows with passenger_count outside 1 to 8",
         ),
     ]
 

@@ -247,6 +247,15 @@ def trip_measures(trips: DataFrame) -> DataFrame:
     return with_band.groupingSets(sets, *period, *keys).agg(*aggs)
 
 
+# The columns of ``trip_measures``, so that its stored rows can be read when there are none.
+MEASURES_SCHEMA = (
+    "pickup_year int, pickup_month int, pickup_date date, pickup_hour int, pickup_dow int, payment_type_label string, "
+    "pickup_location_id int, dropoff_location_id int, distance_band string, trips bigint, "
+    + "".join(f"{_sums(m)} decimal(38,0), {_counts(m)} bigint, " for m in MEASURES)
+    + "gold_table string"
+)
+
+
 def tables_from_measures(measures: DataFrame) -> dict[str, DataFrame]:
     """The five reporting tables from stored partial sums of any set of pickup periods."""
     return {

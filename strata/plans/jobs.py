@@ -8,10 +8,12 @@ so running a job again after a stop leaves the same tables as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from strata.functions.rounding import exact_sum
 from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, TRIP_COLUMNS, with_derived_columns
 from strata.operators import quality
 from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classify, cleaning_audit, drop_duplicate_trips
@@ -46,12 +48,11 @@ def ingest_file(
     df = read_source(lake.spark, path) if df is None else df
     name = source_name(path)
     validate_required_columns(df, name)
-    rows, ingested_at, stored_schema = lake.write_bronze(df, period, name, append=append)
-    operation = "APPEND" if append else "REPLACE PARTITION"
-    lake.record_write(operation, period, rows, name, path, ingested_at, stored_schema)
+    written = lake.write_bronze(df, period, name, append=append)
+    lake.record_write("APPEND" if append else "REPLACE PARTITION", period, {**written, "source_path": path})
     return {
         "year": period[0], "month": period[1], "source_file": name,
-        "rows_ingested": rows, "ingested_at": ingested_at, "status": "success",
+        "rows_ingested": written["rows_written"], "ingested_at": written["written_at"], "status": "success",
     }
 
 
@@ -91,6 +92,21 @@ def bronze_period_scan(lake: Lakehouse, year: int | None = None, month: int | No
     return lake.bronze(as_period(year, month))
 
 
+def roll_back(lake: Lakehouse, version: int, as_of: str | dt.datetime | None = None) -> DataFrame:
+    """Return Bronze, Silver and Gold to the state after an earlier load; trips and revenue per pickup period.
+
+    The return is a version of its own, so it can be undone like any other.
+    Only pickup periods that the undone deliveries reach are rebuilt.  An
+    unknown version is an error and changes nothing.
+    """
+    if lake.deliveries(version) != lake.deliveries():
+        lake.restore_bronze(version)
+    refresh_silver(lake, as_of)
+    refresh_gold(lake)
+    trips = lake.silver().groupBy(*PICKUP_PERIOD)
+    return trips.agg(F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("total_revenue"))
+
+
 # Silver ------------------------------------------------------------------------
 
 
@@ -106,6 +122,8 @@ def clean_trips(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> Data
     key and written by pickup period.  The audit counts come from
     observations of those same writes, not from extra jobs.
     """
+    version = lake.version()
+    lake.mark("silver", None)
     classified = classify(lake.bronze_for_cleaning(), as_of)
     rejected_seen = Observation()
     rejected = classified.where(F.col(REASON).isNotNull()).observe(
@@ -119,6 +137,7 @@ def clean_trips(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> Data
     )
     silver = with_derived_columns(drop_duplicate_trips(valid), F.lit(_now()))
     silver_rows = lake.write_silver(silver)
+    lake.mark("silver", version)
 
     counts = dict(rejected_seen.get)
     valid_rows = int(valid_seen.get["valid_rows"])
@@ -140,19 +159,19 @@ def rejected_rows(lake: Lakehouse, period: Period | None = None, as_of: str | dt
     return classified.where(F.col(REASON).isNotNull()).select(*TRIP_COLUMNS, *LOAD_PERIOD, REASON)
 
 
+def by_then(periods: set[Period], as_of: str | dt.datetime | None) -> set[Period]:
+    """Pickup periods that have begun by ``as_of``; no valid trip lies in the others."""
+    moment = _now() if as_of is None else dt.datetime.fromisoformat(str(as_of))
+    last = moment + dt.timedelta(days=1)  # wherever the session's time zone is
+    return {p for p in periods if p <= (last.year, last.month)}
+
+
 def touched_pickup_periods(
     lake: Lakehouse, load_period: Period, as_of: str | dt.datetime | None = None
 ) -> set[Period]:
-    """Pickup periods reached by the valid rows of one Bronze load period.
-
-    The distinct (year, month) pairs are bounded by the calendar, not by the
-    number of trips, so they are brought to the driver.
-    """
-    if load_period not in lake.bronze_periods():
-        return set()
-    valid = classify(lake.bronze_for_cleaning(load_period), as_of).where(F.col(REASON).isNull())
-    periods = valid.select(F.year("tpep_pickup_datetime").alias("y"), F.month("tpep_pickup_datetime").alias("m"))
-    return {(r.y, r.m) for r in periods.distinct().collect()}
+    """Pickup periods reached by the valid rows of one Bronze load period, as recorded when it was loaded."""
+    held = lake.deliveries().get(tuple(load_period), ())
+    return by_then({tuple(p) for delivery in held for p in delivery.pickups}, as_of)
 
 
 def refresh_pickup_periods(
@@ -187,47 +206,29 @@ def reload_month(
     from all of Bronze; all others are untouched.  Gold is refreshed from the
     partial sums of those periods.  Returns Silver trips per pickup period.
     """
-    touched = load_and_refresh(lake, path, period, as_of)
-    refresh_gold(lake, touched)
-    lake.note_published()
+    ingest_file(lake, path, period)
+    refresh_silver(lake, as_of)
+    refresh_gold(lake)
     return silver_period_counts(lake)
 
 
-def load_and_refresh(
-    lake: Lakehouse, path: str, period: Period, as_of: str | dt.datetime | None = None
-) -> set[Period]:
-    """Load a file into its Bronze period and rebuild the Silver it affects.
-
-    Returns the pickup periods rebuilt: those the period's previous rows and
-    its new rows reach, and those that earlier runs left waiting.
-    """
-    load_tracked(lake, path, period, as_of)
-    return refresh_waiting(lake, as_of)
+def refresh_silver(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> None:
+    """Bring Silver and the rejected rows in line with every load since they were last built.
 
-
-def load_tracked(
-    lake: Lakehouse, path: str, period: Period, as_of: str | dt.datetime | None = None
-) -> int:
-    """Load a file into its Bronze period and record which pickup periods that changes.
-
-    What the old rows reach is stored before they are replaced, so a rerun
-    after a stop still knows it.  Returns the rows loaded.
+    It does not matter which job loaded the data, or whether a gate or a stop
+    kept an earlier run from going on.
     """
-    source = read_source(lake.spark, path)
-    validate_required_columns(source, source_name(path))
-    lake.note_touched(period, touched_pickup_periods(lake, period, as_of))
-    rows = ingest_file(lake, path, period, df=source)["rows_ingested"]
-    lake.note_touched(period, touched_pickup_periods(lake, period, as_of))
-    return rows
-
-
-def refresh_waiting(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> set[Period]:
-    """Rebuild the Silver and rejected rows that tracked loads have changed; returns the pickup periods."""
+    if lake.reflected() is None:
+        clean_trips(lake, as_of)
+        return
+    version = lake.version()
     loads, touched = lake.waiting()
+    touched = by_then(touched, as_of)
     refresh_pickup_periods(lake, touched, as_of)
     for load in sorted(loads):
         refresh_rejected(lake, load, as_of)
-    return touched
+    if loads:
+        lake.mark("silver", version, touched)
 
 
 def silver_period_counts(lake: Lakehouse) -> DataFrame:
@@ -260,30 +261,36 @@ def build_gold(lake: Lakehouse, period: Period | None = None) -> DataFrame:
     so they never replace the all-period tables.  Returns rows per table.
     """
     trips = lake.gold_input(period).select(*GOLD_COLUMNS_USED)
-    lake.write_measures(trip_measures(trips), None if period is None else [period])
-    return _publish(lake, lake.measures(period), gold_scope(period))
-
-
-def refresh_gold(lake: Lakehouse, periods: set[Period] | list[Period]) -> DataFrame:
-    """Bring the all-period reporting tables in line after some pickup periods changed.
-
-    Only the Silver partitions of ``periods`` are read again; the stored
-    partial sums of every other period are reused, so the cost follows the
-    size of the change, not of Silver.
+    if period is not None:
+        lake.write_measures(trip_measures(trips), [period])
+        return _publish(lake, lake.measures(period), gold_scope(period))
+    lake.mark("gold", None)
+    lake.write_measures(trip_measures(trips))
+    built = _publish(lake, lake.measures(), gold_scope(None))
+    lake.mark("gold", lake.version())
+    return built
+
+
+def refresh_gold(lake: Lakehouse) -> DataFrame:
+    """Bring the all-period reporting tables in line with what has changed in Silver since.
+
+    Only the changed Silver partitions are read again; the stored partial sums
+    of every other period are reused, so the cost follows the size of the
+    change, not of Silver.
     """
-    stored = lake.measures()
-    if stored is None:
+    periods = lake.silver_changes("gold")
+    if periods is None:
         return build_gold(lake)
-    # Periods present in Silver but not in the stored sums (or the reverse), for
-    # instance after builds of single periods only, are recomputed as well.
-    # Both sets are bounded by the calendar; Silver's needs no data columns.
-    in_silver = {(r[0], r[1]) for r in lake.silver().select(*PICKUP_PERIOD).distinct().collect()}
-    measured = {(r[0], r[1]) for r in stored.select(*PICKUP_PERIOD).distinct().collect()}
-    periods = sorted(set(periods) | (in_silver ^ measured))
-    keys = [y * 12 + m for y, m in periods]
-    changed = lake.gold_input().where((F.col("pickup_year") * 12 + F.col("pickup_month")).isin(keys))
-    lake.write_measures(trip_measures(changed.select(*GOLD_COLUMNS_USED)), periods)
-    return _publish(lake, lake.measures(), "all")
+    if periods:
+        lake.write_measures(trip_measures(_of_periods(lake.gold_input(), periods).select(*GOLD_COLUMNS_USED)), sorted(periods))
+    built = _publish(lake, lake.measures(), "all")
+    lake.mark("gold", lake.version())
+    return built
+
+
+def _of_periods(silver: DataFrame, periods: set[Period]) -> DataFrame:
+    year, month = (F.col(c) for c in PICKUP_PERIOD)
+    return silver.where((year * 12 + month).isin([y * 12 + m for y, m in periods]))
 
 
 def _publish(lake: Lakehouse, measures: DataFrame, scope: str) -> DataFrame:
@@ -317,6 +324,61 @@ def gold_results(lake: Lakehouse, scope: str = "all") -> DataFrame:
     )
 
 
+def refresh_check_counts(lake: Lakehouse) -> None:
+    """Count again what the Silver checks need, in the pickup periods that have changed since."""
+    silver, changed = lake.silver(), lake.silver_changes("checks")
+    counts = [c.cast("bigint").alias(name) for name, c in quality.silver_counts(silver).items()]
+    if changed is None:
+        lake.mark("checks", None)
+        lake.write_check_counts(silver.groupBy(*PICKUP_PERIOD).agg(*counts))
+    elif changed:
+        lake.write_check_counts(_of_periods(silver, changed).groupBy(*PICKUP_PERIOD).agg(*counts), sorted(changed))
+    if changed is None or changed:
+        lake.mark("checks", lake.version())
+
+
+def bronze_results_kept(lake: Lakehouse, min_rows: int = quality.MIN_BRONZE_ROWS, by: tuple[str, ...] = ()) -> DataFrame:
+    """The Bronze checks from the counts taken when each delivery was loaded, per load period with ``by``."""
+    names = tuple(quality.bronze_counts())
+    held = [
+        (*period, d.rows_written, d.fare_nulls, d.pickup_nulls)
+        for period, deliveries in lake.deliveries().items() for d in deliveries if d.rows_written
+    ]
+    counted = lake.spark.createDataFrame(
+        held, ", ".join([f"{c} int" for c in LOAD_PERIOD] + [f"{name} bigint" for name in names])
+    )
+    counts = quality.added_up(quality.bronze_counts())
+    return quality.evaluate(counted, quality.bronze_checks(lake.bronze(), min_rows, counts=counts), by)
+
+
+def silver_results_kept(lake: Lakehouse, by: tuple[str, ...] = ()) -> DataFrame:
+    """The Silver checks from stored counts, of which only those of changed pickup periods are taken again."""
+    refresh_check_counts(lake)
+    silver = lake.silver()
+    counts = quality.silver_counts(silver)
+    schema = ", ".join([f"{name} bigint" for name in counts] + [f"{c} int" for c in PICKUP_PERIOD])
+    return quality.evaluate(
+        lake.check_counts(schema), quality.silver_checks(silver, counts=quality.added_up(counts)), by
+    )
+
+
+def quality_by_period(lake: Lakehouse, min_rows: int = quality.MIN_BRONZE_ROWS) -> DataFrame:
+    """Every Bronze and Silver check per load or pickup period, and for the whole layer (period NULL)."""
+    parts = []
+    for run, period in (
+        (lambda by: bronze_results_kept(lake, min_rows, by), LOAD_PERIOD),
+        (lambda by: silver_results_kept(lake, by), PICKUP_PERIOD),
+    ):
+        for year, month, by in ((*map(F.col, period), period), (F.lit(None), F.lit(None), ())):
+            parts.append(
+                run(by).select(
+                    "layer", "check_name", year.cast("int").alias("period_year"), month.cast("int").alias("period_month"),
+                    "metric", "threshold", "status",
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_report(lake: Lakehouse, layer: str = "all", min_rows: int = quality.MIN_BRONZE_ROWS) -> DataFrame:
     """Results of the chosen layer's checks, or of all layers, as one table."""
     suites = {
@@ -379,24 +441,23 @@ def refresh_month(
 ) -> DataFrame:
     """Add or replace one month in all layers, with the gates of ``full_refresh``.
 
-    Only the pickup periods that this load, or an earlier one held back by a
-    gate, has changed are rebuilt.  One row per stage: its status, the rows
+    Only the pickup periods that this load, or any other that the later layers
+    do not reflect yet, has changed are rebuilt and checked.  One row per stage: its status, the rows
     its layer holds afterwards and the number of failed checks.
     """
     path = find_month(lake.spark, source_dir, *period)
 
-    def publish() -> None:
-        refresh_gold(lake, lake.waiting()[1])
-        lake.note_published()
-
     def gold_rows() -> int:
         tables = [lake.gold(name) for name in GOLD_TABLES]
         return sum(t.count() for t in tables if t is not None)
 
+    def bronze_rows() -> int:
+        return sum(d.rows_written for deliveries in lake.deliveries().values() for d in deliveries)
+
     stages = [
-        ("bronze", lambda: load_tracked(lake, path, period, as_of), lambda: lake.bronze().count(), lambda: bronze_results(lake, min_rows)),
-        ("silver", lambda: refresh_waiting(lake, as_of), lambda: _held(lake.silver), lambda: silver_results(lake)),
-        ("gold", publish, gold_rows, lambda: gold_results(lake)),
+        ("bronze", lambda: ingest_file(lake, path, period), bronze_rows, lambda: bronze_results_kept(lake, min_rows)),
+        ("silver", lambda: refresh_silver(lake, as_of), lambda: _held(lake.silver), lambda: silver_results_kept(lake)),
+        ("gold", lambda: refresh_gold(lake), gold_rows, lambda: gold_results(lake)),
     ]
     report, blocked = [], False
     for stage, run, held, check in stages:

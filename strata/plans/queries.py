@@ -130,15 +130,34 @@ def bronze_period_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.bronze_period_scan(warehouse(spark, source_dir, "bronze"))
 
 
-def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit trail of four loads: January to March, then February sent again."""
-    lake = fresh_lake(spark, "history")
+def _four_loads(spark: SparkSession, source_dir: str, label: str) -> Lakehouse:
+    """A new warehouse with January to March loaded, then February as it was sent again (versions 0 to 3)."""
+    lake = fresh_lake(spark, label)
     for period in LOADED:
         jobs.ingest_file(lake, monthly_path(source_dir, *period), period)
     jobs.ingest_file(lake, _source(source_dir, RESENT_FILE[: -len(".parquet")]), (YEAR, 2))
+    return lake
+
+
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit trail of four loads: January to March, then February sent again."""
+    lake = _four_loads(spark, source_dir, "history")
     return lake.history().select("version", "written_at", "operation", *LOAD_PERIOD, "rows_written")
 
 
+def bronze_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze as it stood after the third load, before February was replaced."""
+    return _four_loads(spark, source_dir, "versions").bronze(version=2)
+
+
+def rollback_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undo the second delivery of February in all layers; trips and revenue per pickup period."""
+    lake = _four_loads(spark, source_dir, "rollback")
+    jobs.clean_trips(lake, AS_OF)
+    jobs.build_gold(lake)
+    return jobs.roll_back(lake, 2, AS_OF)
+
+
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per load period, Bronze rows against the rows of the file loaded last."""
     lake = fresh_lake(spark, "reconcile")
@@ -149,7 +168,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile(lake: Lakehouse) -> DataFrame:
     """source_rows of each period's latest file, bronze_rows held, and whether they match."""
-    latest = lake.latest_loads().select(*LOAD_PERIOD, "source_path").collect()
+    latest = [deliveries[-1] for deliveries in lake.deliveries().values()]
     counts = None
     for row in latest:
         one = read_source(lake.spark, row.source_path).agg(F.count(F.lit(1)).alias("source_rows")).select(
@@ -491,3 +510,14 @@ def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals, failing checks and the verdict of all layers' checks."""
     return quality.summarize(dq_report(spark, source_dir))
+
+
+def dq_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze and Silver checks per period and as a whole, after March joined January and February."""
+    lake = fresh_lake(spark, "dq-periods")
+    jobs.ingest_months(lake, source_dir, LOADED[:2])
+    jobs.clean_trips(lake, AS_OF)
+    jobs.refresh_check_counts(lake)
+    jobs.ingest_months(lake, source_dir, LOADED[2:])
+    jobs.refresh_silver(lake, AS_OF)
+    return jobs.quality_by_period(lake)

@@ -2,26 +2,31 @@
 
 All tables are partitioned Parquet under one root folder:
 
-* ``bronze/pipeline_year=Y/pipeline_month=M`` - each load period keeps the
-  column names and types of the file it came from.
+* ``bronze/pipeline_year=Y/pipeline_month=M/<delivery>`` - every delivery of a load
+  period in a folder of its own, with the column names and types of its file.
+  Deliveries are never changed or removed, so Bronze can be read as of any version.
 * ``silver/pickup_year=Y/pickup_month=M`` - cleaned trips by pickup period.
 * ``rejected/pipeline_year=Y/pipeline_month=M`` - rows failing a rule, with the reason.
 * ``gold/<scope>/<table>`` - reporting tables; scope ``all`` or one pickup period.
-* ``load_history`` - one row per completed Bronze write; it also lists the
-  Bronze periods, so Bronze is never discovered by listing files.
-* ``refresh_log`` - what loads have touched and whether Gold has followed, so
-  that a rerun after a stop finishes the work of the run before it.
+* ``load_history`` - one row per completed Bronze write.  It tells which
+  deliveries Bronze consists of after each version, so Bronze is never
+  discovered by listing files, and a load that was stopped leaves no trace.
+* ``layer_log`` - the Bronze version that Silver reflects, and what has changed
+  in Silver since each later layer followed, so that every run finishes what
+  the runs before it left undone.
 * ``silver_schema`` - the columns of Silver, extra source columns included.
 
-Writes replace whole partitions through Spark's overwrite modes.  Plain
-Parquet has no atomic commit: a reader running during a write can see a
-partial partition, and only one writer may work on a root at a time.
+Writes to the later layers replace whole partitions through Spark's overwrite
+modes.  Plain Parquet has no atomic commit: a reader running during such a
+write can see a partial partition, and only one writer may work on a root at a
+time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -38,15 +43,20 @@ from strata.functions.trips import (
     SILVER_TYPES,
     TRIP_COLUMNS,
 )
+from strata.operators.cleaning import REASON, may_be_valid
+from strata.operators.reporting import MEASURES_SCHEMA
 from strata.operators.standardize import standardize, to_bronze_types
 
 HISTORY_SCHEMA = (
     "version bigint, written_at timestamp, operation string, pipeline_year int, pipeline_month int, "
-    "rows_written bigint, source_file string, source_path string, stored_schema string"
+    "rows_written bigint, source_file string, source_path string, stored_schema string, folder string, "
+    "restores bigint, fare_nulls bigint, pickup_nulls bigint, pickups array<struct<year:int,month:int>>"
 )
-REFRESH_LOG_SCHEMA = "step bigint, event string, year int, month int"
+LAYER_LOG_SCHEMA = "step bigint, layer string, version bigint, pickups array<struct<year:int,month:int>>"
 SILVER_LOG_SCHEMA = "step bigint, stored_schema string"
-REJECTED_COLUMNS = TRIP_COLUMNS + LOAD_PERIOD + ("reason",)
+LINEAGE_SCHEMA = "ingested_at timestamp, source_file string, pipeline_year int, pipeline_month int"
+REJECTED_COLUMNS = TRIP_COLUMNS + LOAD_PERIOD + (REASON,)
+REJECTED_SCHEMA = ", ".join(f"{c} {SILVER_TYPES.get(c, 'string' if c == REASON else 'int')}" for c in REJECTED_COLUMNS)
 
 Period = tuple[int, int]
 
@@ -72,7 +82,11 @@ class Lakehouse:
         # One writer per root is assumed, so nothing else can change them meanwhile.
         self._history: list | None = None
         self._silver_read: DataFrame | None = None
-        self._refresh_log: list | None = None
+        self._layer_log: list | None = None
+
+    def reopen(self) -> None:
+        """Forget what was read of the tables; another job may have written them since."""
+        self._history = self._silver_read = self._layer_log = None
 
     # Paths -----------------------------------------------------------------
 
@@ -98,7 +112,7 @@ class Lakehouse:
     def gold_path(self, name: str, scope: str = "all") -> str:
         return self.path("gold", scope, name)
 
-    def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+    def _read(self, path: str, schema: StructType | str | None = None) -> DataFrame | None:
         try:
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         except AnalysisException as exc:
@@ -120,157 +134,193 @@ class Lakehouse:
             self._history = self.history().collect()
         return self._history
 
-    def record_write(
-        self,
-        operation: str,
-        period: Period,
-        rows: int,
-        source_file: str,
-        source_path: str,
-        written_at: dt.datetime,
-        stored_schema: str,
-    ) -> None:
-        """Append one history row; versions count up from 0 in write order.
-
-        ``stored_schema`` is the JSON schema of the period's data files, so
-        later reads need not open a footer to learn it.
+    def record_write(self, operation: str, period: Period | None, written: dict) -> int:
+        """Append one history row and return its version; versions count up from 0 in write order.
+
+        ``written`` describes the delivery (see ``write_bronze``) or names the
+        version that is restored.
         """
         version = len(self._history_rows())
-        row = (version, written_at, operation, period[0], period[1], rows, source_file, source_path, stored_schema)
-        entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
+        year, month = period or (None, None)
+        row = {"version": version, "operation": operation, "pipeline_year": year, "pipeline_month": month, **written}
+        names = [part.split()[0] for part in HISTORY_SCHEMA.split(", ")]
+        entry = self.spark.createDataFrame([tuple(row.get(name) for name in names)], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         self._history = self._history + entry.collect()
+        return version
+
+    def _states(self) -> list[dict[Period, tuple]]:
+        """After each version, the deliveries (history rows) that every load period consists of."""
+        states: list[dict[Period, tuple]] = []
+        for row in self._history_rows():
+            held = states[-1] if states else {}
+            period = (row.pipeline_year, row.pipeline_month)
+            if row.restores is not None:
+                held = states[row.restores]
+            elif row.operation == "APPEND":
+                held = {**held, period: held.get(period, ()) + (row,)}
+            else:
+                held = {**held, period: (row,)}
+            states.append(held)
+        return states
+
+    def deliveries(self, version: int | None = None) -> dict[Period, tuple]:
+        """The deliveries of each load period, now or as of an earlier version of the load history."""
+        states = self._states()
+        if version is None:
+            return states[-1] if states else {}
+        if not 0 <= version < len(states):
+            raise ValueError(f"the load history has no version {version}; it has {len(states)} versions from 0 up")
+        return states[version]
+
+    def bronze_periods(self) -> list[Period]:
+        """Load periods that Bronze holds, oldest first."""
+        return sorted(self.deliveries())
 
-    # Unfinished refreshes ------------------------------------------------------
+    def restore_bronze(self, version: int) -> int:
+        """Make Bronze what it was after ``version``, as a new version; no delivery is lost."""
+        self.deliveries(version)
+        written = {"written_at": dt.datetime.now(dt.timezone.utc), "rows_written": 0, "restores": version}
+        return self.record_write("RESTORE", None, written)
 
-    def _refresh_rows(self) -> list:
-        # A few rows per load: bounded by loads and calendar months, not by the data.
-        if self._refresh_log is None:
-            log = self._read(self.path("refresh_log"))
-            self._refresh_log = log.orderBy("step").collect() if log else []
-        return self._refresh_log
+    # What later layers reflect ---------------------------------------------------
 
-    def _log_refresh(self, events: list[tuple[str, int | None, int | None]]) -> None:
-        step = len(self._refresh_rows())
-        rows = [(step + i, *event) for i, event in enumerate(events)]
-        entry = self.spark.createDataFrame(rows, REFRESH_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.path("refresh_log"))
-        self._refresh_log = self._refresh_rows() + entry.collect()
+    def _layer_rows(self) -> list:
+        # A row per load and layer: bounded by the number of jobs, not by the data.
+        if self._layer_log is None:
+            log = self._read(self.path("layer_log"))
+            self._layer_log = log.orderBy("step").collect() if log else []
+        return self._layer_log
 
-    def note_touched(self, load: Period, pickups: set[Period]) -> None:
-        """Record, before the data change, which pickup periods a load reaches."""
-        self._log_refresh([("load", *load), *(("pickup", *p) for p in sorted(pickups))])
+    def mark(self, layer: str, version: int | None, pickups: set[Period] | None = None) -> None:
+        """Record that a layer follows ``version`` of Bronze; None before a rebuild that may be stopped.
 
-    def waiting(self) -> tuple[set[Period], set[Period]]:
-        """Load periods and pickup periods that later layers do not reflect yet."""
-        rows = self._refresh_rows()
-        last = max((i for i, r in enumerate(rows) if r.event == "published"), default=-1)
-        pick = lambda event: {(r.year, r.month) for r in rows[last + 1 :] if r.event == event}
-        return pick("load"), pick("pickup")
+        ``pickups`` are the pickup periods that changed, if not all of them.
+        """
+        row = (len(self._layer_rows()), layer, version, None if pickups is None else sorted(pickups))
+        entry = self.spark.createDataFrame([row], LAYER_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path("layer_log"))
+        self._layer_log = self._layer_rows() + entry.collect()
 
-    def note_published(self) -> None:
-        """Record that all layers are in line with Bronze."""
-        if any(self.waiting()):
-            self._log_refresh([("published", None, None)])
+    def version(self) -> int:
+        """The latest version of Bronze, -1 before the first load."""
+        return len(self._history_rows()) - 1
 
-    def bronze_periods(self) -> list[Period]:
-        """Load periods that Bronze holds, oldest first."""
-        return sorted({(r.pipeline_year, r.pipeline_month) for r in self._history_rows()})
-
-    def latest_loads(self) -> DataFrame:
-        """The most recent history row of each load period."""
-        return (
-            self.history()
-            .groupBy(*LOAD_PERIOD)
-            .agg(F.max_by(F.struct("version", "source_file", "source_path", "rows_written"), "version").alias("w"))
-            .select(*LOAD_PERIOD, "w.*")
-        )
+    def reflected(self, layer: str = "silver") -> int | None:
+        """The version of Bronze that a layer follows; None if it must be built anew."""
+        return next((r.version for r in reversed(self._layer_rows()) if r.layer == layer), None)
 
-    # Bronze ------------------------------------------------------------------
+    def waiting(self) -> tuple[set[Period], set[Period]]:
+        """Load periods, and the pickup periods they reach, that have changed since Silver followed.
 
-    def period_path(self, period: Period) -> str:
-        return self.path("bronze", f"pipeline_year={period[0]}", f"pipeline_month={period[1]}")
+        Every version since then counts, so work that was stopped and then
+        overtaken by another load is not forgotten.
+        """
+        done = self.reflected()
+        states = [{}] + self._states()
+        loads, pickups = set(), set()
+        for before, after in zip(states[(-1 if done is None else done) + 1 :], states[(-1 if done is None else done) + 2 :]):
+            for period in before.keys() | after.keys():
+                old, new = before.get(period, ()), after.get(period, ())
+                if old != new:
+                    loads.add(period)
+                    differing = [d for d in (*old, *new) if (d in old) != (d in new)]
+                    pickups |= {tuple(p) for d in differing for p in d.pickups}
+        return loads, pickups
+
+    def silver_changes(self, layer: str) -> set[Period] | None:
+        """Pickup periods that changed in Silver since ``layer`` followed it; None if it must be built anew."""
+        if self.reflected(layer) is None:
+            return None
+        log = self._layer_rows()
+        last = max(i for i, r in enumerate(log) if r.layer == layer)
+        later = [r.pickups for r in log[last + 1 :] if r.layer == "silver"]
+        return None if None in later else {tuple(p) for pickups in later for p in pickups}
+
+    # Bronze ------------------------------------------------------------------
 
-    def write_bronze(
-        self, df: DataFrame, period: Period, source_file: str, append: bool = False
-    ) -> tuple[int, dt.datetime, str]:
-        """Write a file's rows under a load period with the four lineage columns.
+    def write_bronze(self, df: DataFrame, period: Period, source_file: str, append: bool = False) -> dict:
+        """Write a file's rows, with the four lineage columns, as a new delivery of a load period.
 
-        Replaces the period (dynamic partition overwrite) unless ``append``.
-        Returns the rows written, the ``ingested_at`` stamp and the JSON
-        schema of the stored data files.
+        Nothing reads the delivery before ``record_write`` lists it.  Returns
+        what the load history keeps of it: rows, schema, folder, the NULLs that
+        quality checks ask for, and the pickup periods its usable rows reach.
         """
         ingested_at = dt.datetime.now(dt.timezone.utc)
-        if append and period in self.bronze_periods():
-            stored = self.read_bronze_period(period).drop(*LINEAGE_COLUMNS)
-            incoming = df.drop(*[c for c in LINEAGE_COLUMNS if c in df.columns])
-            if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in incoming.schema]:
+        stamped = stamp_lineage(df, period, source_file, ingested_at).drop(*LOAD_PERIOD)
+        held = self.deliveries().get(tuple(period))
+        if append and held:
+            layout = lambda schema: [(f.name, f.dataType) for f in schema]
+            stored = StructType.fromJson(json.loads(held[-1].stored_schema))
+            if layout(stored) != layout(stamped.schema):
                 raise ValueError(
                     f"cannot append {source_file} to Bronze period {period}: its columns or types differ "
-                    f"from the stored ones ({stored.schema.simpleString()} vs {incoming.schema.simpleString()})"
+                    f"from the stored ones ({stored.simpleString()} vs {stamped.schema.simpleString()})"
                 )
-        stamped = stamp_lineage(df, period, source_file, ingested_at)
+        folder = "/".join(
+            ["bronze", f"pipeline_year={period[0]}", f"pipeline_month={period[1]}", f"delivery-{uuid.uuid4().hex[:12]}"]
+        )
+        pickup = F.col("tpep_pickup_datetime")
+        month = F.struct(F.year(pickup).alias("year"), F.month(pickup).alias("month"))
+        missing = lambda name: F.count_if(F.col(name).try_cast(BRONZE_TYPES[name]).isNull())
         observed = Observation()
-        writer = stamped.observe(observed, F.count(F.lit(1)).alias("rows")).write.partitionBy(*LOAD_PERIOD)
-        if append:
-            writer.mode("append").parquet(self.bronze_path)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.bronze_path)
-        rows = int(observed.get["rows"])
-        stored = stamped.drop(*LOAD_PERIOD)
-        if rows == 0 and not append:
-            # Dynamic overwrite leaves a partition alone when it gets no rows.
-            stored.limit(0).write.mode("overwrite").parquet(self.period_path(period))
-        return rows, ingested_at, stored.schema.json()
+        stamped.observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            missing("fare_amount").alias("fare_nulls"),
+            missing("tpep_pickup_datetime").alias("pickup_nulls"),
+            F.collect_set(F.when(may_be_valid(), month)).alias("pickups"),
+        ).write.parquet(self.path(folder))
+        seen = observed.get
+        return {
+            "written_at": ingested_at,
+            "rows_written": int(seen["rows"]),
+            "source_file": source_file,
+            "stored_schema": stamped.schema.json(),
+            "folder": folder,
+            "fare_nulls": int(seen["fare_nulls"]),
+            "pickup_nulls": int(seen["pickup_nulls"]),
+            "pickups": sorted((r[0], r[1]) for r in seen["pickups"]),
+        }
 
     def read_bronze_period(self, period: Period) -> DataFrame:
         """One load period as stored: the file's own columns and types plus lineage."""
         return self.bronze_scans([tuple(period)])[0]
 
-    def bronze_scans(self, periods: list[Period]) -> list[DataFrame]:
-        """Scans of Bronze periods, one per distinct stored schema.
+    def bronze_scans(
+        self, periods: list[Period], version: int | None = None, reaching: list[Period] | None = None
+    ) -> list[DataFrame]:
+        """Scans of Bronze periods, one per distinct stored schema, now or as of an earlier version.
 
-        Periods loaded from files of the same layout are read together in one
-        scan, with the schema recorded in the load history, so no footer is
-        opened to infer it and the plan does not grow with the number of months.
+        Deliveries of the same layout are read together in one scan, with the
+        schema recorded in the load history, so no footer is opened to infer it
+        and the plan does not grow with the number of months.  With
+        ``reaching``, deliveries without a usable trip in these pickup periods
+        are not opened.
         """
-        latest: dict[Period, str | None] = {}
-        for r in sorted(self._history_rows(), key=lambda r: r.version):
-            latest[(r.pipeline_year, r.pipeline_month)] = r.stored_schema
-        # A load that was stopped may have left files its history row does not describe yet.
-        for p in self.waiting()[0]:
-            latest[p] = None
-        groups: dict[str | None, list[Period]] = {}
-        for p in periods:
-            groups.setdefault(latest.get(p), []).append(p)
-        reads = []
-        for schema, members in groups.items():
-            reader = self.spark.read.option("basePath", self.bronze_path)
-            if schema is not None:
-                reader = reader.schema(StructType.fromJson(json.loads(schema)))
-            reads.append(reader.parquet(*[self.period_path(p) for p in members]))
-        return reads
-
-    def _periods(self, period: Period | None) -> list[Period]:
-        stored = self.bronze_periods()
-        if period is None:
-            return stored
-        return [p for p in stored if p == tuple(period)]
-
-    def bronze(self, period: Period | None = None) -> DataFrame:
+        held = self.deliveries(version)
+        groups: dict[str, list[str]] = {}
+        for delivery in (d for p in periods for d in held[tuple(p)]):
+            if reaching is None or {tuple(p) for p in delivery.pickups} & set(reaching):
+                groups.setdefault(delivery.stored_schema, []).append(self.path(delivery.folder))
+        reader = self.spark.read.option("basePath", self.bronze_path)
+        return [reader.schema(StructType.fromJson(json.loads(s))).parquet(*paths) for s, paths in groups.items()]
+
+    def _periods(self, period: Period | None, version: int | None = None) -> list[Period]:
+        return sorted(p for p in self.deliveries(version) if period is None or p == tuple(period))
+
+    def bronze(self, period: Period | None = None, version: int | None = None) -> DataFrame:
         """Bronze as one table: the 18 required columns in one type each, plus lineage.
 
-        Periods are read with the file schema recorded when they were loaded
-        (periods of one layout in one scan) and converted, so files of
-        different column types can be stacked.
+        ``version`` reads it as it stood after that write.  Deliveries are
+        converted after reading, so files of different column types can be
+        stacked.
         """
-        periods = self._periods(period)
-        parts = [to_bronze_types(df, LINEAGE_COLUMNS) for df in (self.bronze_scans(periods) if periods else [])]
+        scans = self.bronze_scans(self._periods(period, version), version)
+        parts = [to_bronze_types(df, LINEAGE_COLUMNS) for df in scans]
         if not parts:
             schema = ", ".join(f"{c} {t}" for c, t in BRONZE_TYPES.items())
-            return self.spark.createDataFrame(
-                [], schema + ", ingested_at timestamp, source_file string, pipeline_year int, pipeline_month int"
-            )
+            return self.spark.createDataFrame([], f"{schema}, {LINEAGE_SCHEMA}")
         return reduce(lambda a, b: a.unionByName(b), parts)
 
     def bronze_for_cleaning(
@@ -278,13 +328,13 @@ class Lakehouse:
     ) -> DataFrame:
         """Standardised Bronze rows with lineage and extra source columns.
 
-        With ``pickup_periods``, only rows picked up in those months are read;
-        the bounds on the raw pickup column reach the Parquet scan, so row
-        groups of other months are skipped.
+        With ``pickup_periods``, only rows picked up in those months are read,
+        from the deliveries with a usable trip in them; the bounds on the raw
+        pickup column reach the Parquet scan, so row groups of other months are
+        skipped.
         """
         parts = []
-        periods = self._periods(period)
-        for raw in self.bronze_scans(periods) if periods else []:
+        for raw in self.bronze_scans(self._periods(period), reaching=pickup_periods):
             if pickup_periods:
                 pickup = F.col("tpep_pickup_datetime")
                 bounds = [_month_bounds(y, m) for y, m in pickup_periods]
@@ -296,9 +346,7 @@ class Lakehouse:
             parts.append(standardize(raw))
         if not parts:
             schema = ", ".join(f"{c} {t}" for c, t in SILVER_TYPES.items())
-            return self.spark.createDataFrame(
-                [], schema + ", ingested_at timestamp, source_file string, pipeline_year int, pipeline_month int"
-            )
+            return self.spark.createDataFrame([], f"{schema}, {LINEAGE_SCHEMA}")
         df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         if pickup_periods:
             df = df.where(
@@ -380,11 +428,25 @@ class Lakehouse:
         self._replace(df.select(*REJECTED_COLUMNS), self.rejected_path, LOAD_PERIOD, load_periods)
 
     def rejected(self) -> DataFrame:
-        df = self._read(self.rejected_path)
+        df = self._read(self.rejected_path, REJECTED_SCHEMA)
         if df is None:
             raise FileNotFoundError(f"no rejected-rows table at {self.rejected_path}")
         return df.select(*REJECTED_COLUMNS)
 
+    # Checks ------------------------------------------------------------------
+
+    @property
+    def check_counts_path(self) -> str:
+        return self.path("checks", "silver")
+
+    def write_check_counts(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> None:
+        """Store what the quality checks count in Silver, by pickup period."""
+        self._replace(df, self.check_counts_path, PICKUP_PERIOD, pickup_periods)
+
+    def check_counts(self, schema: StructType) -> DataFrame:
+        """The stored counts of all pickup periods."""
+        return self._read(self.check_counts_path, schema)
+
     # Gold --------------------------------------------------------------------
 
     def write_gold(self, name: str, df: DataFrame, scope: str = "all", order: list | None = None) -> int:
@@ -410,7 +472,7 @@ class Lakehouse:
 
     def measures(self, period: Period | None = None) -> DataFrame | None:
         """Stored partial sums of all pickup periods or one; None before the first build."""
-        df = self._read(self.measures_path)
+        df = self._read(self.measures_path, MEASURES_SCHEMA)
         if df is not None and period is not None:
             df = df.where((F.col("pickup_year") == period[0]) & (F.col("pickup_month") == period[1]))
         return df

@@ -60,9 +60,13 @@ def run_daily_revenue_stream(
     """Process every file that arrived since the last run, then stop."""
 
     def load(lake: Lakehouse, path: str, period: Period) -> None:
-        touched = jobs.load_and_refresh(lake, path, period, as_of)
-        refresh_daily_revenue(lake, touched)
-        lake.note_published()
+        jobs.ingest_file(lake, path, period)
+        jobs.refresh_silver(lake, as_of)
+        changed = lake.silver_changes(TABLE)
+        if changed is None:
+            changed = set().union(*[jobs.touched_pickup_periods(lake, p, as_of) for p in lake.bronze_periods()])
+        refresh_daily_revenue(lake, changed)
+        lake.mark(TABLE, lake.version())
 
     run_ingest_stream(lake, landing_dir, checkpoint_dir, load, names)
 

@@ -1,9 +1,9 @@
 """Maintain Silver continuously from Bronze loads read as a stream.
 
 The stream source is the load history: every completed Bronze write appends
-one row, so each micro-batch names the load periods that arrived.  A batch
-rebuilds the pickup periods that its loads reach, or reached before they were
-replaced, from all of Bronze.  Silver therefore always equals a clean rebuild,
+one row, so a micro-batch tells that something has arrived.  It rebuilds the
+pickup periods that the loads reach, or reached before they were replaced, from
+all of Bronze.  Silver therefore always equals a clean rebuild,
 row for row: a later batch may replace the survivor of a repeated key, and what
 a resent file withdraws disappears.
 
@@ -16,22 +16,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, SILVER_COLUMNS
+from strata.functions.trips import SILVER_COLUMNS
 from strata.plans import jobs
-from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse, Period
-
-
-def held_pickup_periods(lake: Lakehouse, loads: set[Period]) -> set[Period]:
-    """Pickup periods of Silver that hold rows of the given load periods."""
-    try:
-        silver = lake.silver()
-    except FileNotFoundError:
-        return set()
-    year, month = (F.col(c) for c in LOAD_PERIOD)
-    rows = silver.where((year * 12 + month).isin([y * 12 + m for y, m in loads]))
-    return {(r[0], r[1]) for r in rows.select(*PICKUP_PERIOD).distinct().collect()}
+from strata.sources.lakehouse import HISTORY_SCHEMA, Lakehouse
 
 
 def run_silver_stream(
@@ -41,13 +29,9 @@ def run_silver_stream(
     lake.history()  # the history table must exist before the stream lists it
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One history row per load: a batch is bounded by the number of loads.
-        loads = {(r.pipeline_year, r.pipeline_month) for r in batch.collect()}
-        if loads:
-            touched = held_pickup_periods(lake, loads)
-            for load in loads:
-                touched |= jobs.touched_pickup_periods(lake, load, as_of)
-            jobs.refresh_pickup_periods(lake, touched, as_of)
+        if not batch.isEmpty():
+            lake.reopen()  # the loads come from other jobs
+            jobs.refresh_silver(lake, as_of)
 
     query = (
         lake.spark.readStream.schema(HISTORY_SCHEMA)
