@@ -15,17 +15,18 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.trips import LOAD_PERIOD, SILVER_COLUMNS, TRIP_COLUMNS, with_derived_columns
-from strata.operators import profiling, quality, reporting
+from strata.operators import anomalies, deliveries, demand, profiling, quality, reporting, rule_review
 from strata.operators.cleaning import REASON, classify, drop_duplicate_trips
 from strata.operators.standardize import schema_report, standardize
 from strata.plans import jobs
 from strata.sources.lakehouse import Lakehouse, stamp_lineage
-from strata.sources.monthly import monthly_path, read_source, source_name
+from strata.sources.monthly import monthly_path, read_months, read_source, source_name
 from strata.sources.workspace import new_workspace
 from strata.streaming import silver as silver_stream
 
@@ -166,17 +167,24 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile(lake)
 
 
+def content_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which Bronze holds other rows than the files now offered, after February was sent again."""
+    lake = warehouse(spark, source_dir, "bronze")
+    offered = {p: monthly_path(source_dir, *p) for p in LOADED} | {(YEAR, 2): _source(source_dir, ALL_FILES[2])}
+    return deliveries.content_by_day(read_months(spark, offered), lake.bronze_scans(lake.bronze_periods()))
+
+
+def monthly_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the values of each raw column moved from one load period to the next."""
+    lake = warehouse(spark, source_dir, "bronze")
+    return deliveries.drift(lake.bronze_for_cleaning(), lake.bronze_periods())
+
+
 def reconcile(lake: Lakehouse) -> DataFrame:
     """source_rows of each period's latest file, bronze_rows held, and whether they match."""
-    latest = [deliveries[-1] for deliveries in lake.deliveries().values()]
-    counts = None
-    for row in latest:
-        one = read_source(lake.spark, row.source_path).agg(F.count(F.lit(1)).alias("source_rows")).select(
-            F.lit(row.pipeline_year).alias("pipeline_year"),
-            F.lit(row.pipeline_month).alias("pipeline_month"),
-            "source_rows",
-        )
-        counts = one if counts is None else counts.unionByName(one)
+    latest = {period: held[-1].source_path for period, held in lake.deliveries().items()}
+    offered = [df.select(*LOAD_PERIOD) for df in read_months(lake.spark, latest)]
+    counts = profiling.row_counts(reduce(DataFrame.unionByName, offered), LOAD_PERIOD, "source_rows")
     held = profiling.row_counts(lake.bronze().select(*LOAD_PERIOD), LOAD_PERIOD, "bronze_rows")
     return (
         counts.join(held, list(LOAD_PERIOD), "full")
@@ -198,12 +206,13 @@ def partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, standard deviation, minimum and maximum of key raw measures."""
-    return profiling.profile(warehouse(spark, source_dir, "bronze").bronze(), profiling.RAW_PROFILE_COLUMNS)
+    columns = profiling.RAW_PROFILE_COLUMNS
+    return profiling.profile(warehouse(spark, source_dir, "bronze").bronze_measures(columns), columns)
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs in critical raw columns per load period."""
-    return profiling.null_counts(warehouse(spark, source_dir, "bronze").bronze())
+    return profiling.null_counts(warehouse(spark, source_dir, "bronze").bronze_measures(profiling.RAW_PROFILE_COLUMNS))
 
 
 def payment_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,6 +259,16 @@ def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.cleaning_summary(warehouse(spark, source_dir, "bronze"), None, AS_OF)
 
 
+def removed_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid rows dropped as duplicates, and whether their trip is lost with them."""
+    return rule_review.removed_duplicates(warehouse(spark, source_dir, "bronze").bronze_for_cleaning(), AS_OF)
+
+
+def rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue that each validity rule alone keeps out of the reports."""
+    return rule_review.rule_impact(warehouse(spark, source_dir, "bronze").bronze_for_cleaning(), AS_OF)
+
+
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows that fail a rule, as written by the cleaning job."""
     return warehouse(spark, source_dir, "silver").rejected()
@@ -309,9 +328,34 @@ def tips_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.tips_by_payment(_silver(spark, source_dir))
 
 
+def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of minutes with the same number of trips under way."""
+    return demand.trips_under_way(_silver(spark, source_dir))
+
+
+def route_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips whose fare is far out of line for their own route."""
+    return anomalies.route_outliers(_silver(spark, source_dir))
+
+
 # Gold --------------------------------------------------------------------------
 
 
+def daily_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from which a daily figure runs at a lastingly different level."""
+    return anomalies.level_shifts(daily_revenue(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected trips per pickup zone and hour of March 2024, from January and February, against what came."""
+    known = _silver_from_files(session(spark), {p: monthly_path(source_dir, *p) for p in LOADED[:2]})
+    expected = demand.forecast(
+        known.where(F.col("is_outlier") == F.lit(False)),
+        dt.date(YEAR, 1, 1), dt.date(YEAR, 2, 29), dt.date(YEAR, 3, 1), dt.date(YEAR, 4, 1),
+    )
+    return demand.against_actual(expected, _gold_input(spark, source_dir))
+
+
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, trips, tips and averages per pickup date."""
     return reporting.daily_revenue(_gold_input(spark, source_dir))
@@ -383,7 +427,8 @@ def daily_revenue_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return _daily_from_files(session(spark), {p: monthly_path(source_dir, *p) for p in LOADED})
 
 
-def _daily_from_files(spark: SparkSession, files: dict[tuple[int, int], str]) -> DataFrame:
+def _silver_from_files(spark: SparkSession, files: dict[tuple[int, int], str]) -> DataFrame:
+    """Silver of some monthly files alone, without any stored layer."""
     parts = []
     for period, path in files.items():
         raw = read_source(spark, path).withColumns(
@@ -398,7 +443,11 @@ def _daily_from_files(spark: SparkSession, files: dict[tuple[int, int], str]) ->
     for p in parts[1:]:
         trips = trips.unionByName(p, allowMissingColumns=True)
     valid = classify(trips, AS_OF).where(F.col(REASON).isNull()).drop(REASON)
-    silver = with_derived_columns(drop_duplicate_trips(valid))
+    return with_derived_columns(drop_duplicate_trips(valid))
+
+
+def _daily_from_files(spark: SparkSession, files: dict[tuple[int, int], str]) -> DataFrame:
+    silver = _silver_from_files(spark, files)
     return reporting.daily_revenue(silver.where(F.col("is_outlier") == F.lit(False)))
 
 
@@ -469,6 +518,12 @@ def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.restated_days(before, _daily_from_files(spark, resent))
 
 
+def delivery_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips withdrawn from February 2024 next to the added ones that correct them."""
+    old, new = (read_source(session(spark), _source(source_dir, name)) for name in ALL_FILES[1:3])
+    return deliveries.corrections(old, new)
+
+
 def delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records of February 2024 that were added, withdrawn or altered in the second delivery."""
     old, new = (read_source(session(spark), _source(source_dir, name)) for name in ALL_FILES[1:3])

@@ -389,3 +389,125 @@ PICKUP_ZONE_SHARE = f"""{SILVER_LAYERS}, zones AS (
 )
 SELECT *, {_half_up("100 * trip_count", "sum(trip_count) OVER ()", 2)} AS share_pct FROM zones
 ORDER BY trip_count DESC, pickup_location_id"""
+
+_DRIFT_COLUMNS = [c.strip() for c in _TRIP_COLUMNS.split(",") if not c.strip().endswith("_datetime")]
+
+
+def _drift(column: str) -> str:
+    """Shares at or below every value of either month, for each pair of successive months."""
+    share = lambda p: (
+        f"(SELECT count(*) FROM std s WHERE s.pipeline_month = {p} AND s.{column} <= v.{column})"
+        f" / nullif((SELECT count({column}) FROM std s WHERE s.pipeline_month = {p}), 0)"
+    )
+    missing = lambda p: (
+        f"(SELECT count(*) FILTER ({column} IS NULL) / count(*) FROM std s WHERE s.pipeline_month = {p})"
+    )
+    return f"""SELECT 2024, p.m, '{column}', {missing('p.m - 1')}, {missing('p.m')},
+  (SELECT max(abs({share('p.m')} - {share('p.m - 1')}))
+   FROM (SELECT DISTINCT {column} FROM std WHERE {column} IS NOT NULL) v)
+FROM (VALUES (2), (3)) p(m)"""
+
+
+MONTHLY_DRIFT = _layers(LOADED_FILES) + "\nUNION ALL\n".join(_drift(c) for c in _DRIFT_COLUMNS)
+
+REMOVED_DUPLICATES = _layers(LOADED_FILES) + f"""SELECT {_TRIP_COLUMNS}, pipeline_year, pipeline_month,
+  CASE WHEN row_number() OVER (
+    PARTITION BY vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, pickup_location_id,
+      dropoff_location_id ORDER BY rn) = 1 THEN 'lost trip' ELSE 'repeat' END AS kind
+FROM ranked QUALIFY rn > 1"""
+
+TRIPS_UNDER_WAY = _layers(LOADED_FILES) + """, steps AS (
+  SELECT date_trunc('minute', tpep_pickup_datetime + INTERVAL 59999999 MICROSECONDS) AS m, 1 AS step FROM silver
+  UNION ALL
+  SELECT date_trunc('minute', tpep_dropoff_datetime + INTERVAL 59999999 MICROSECONDS), -1 FROM silver
+), changes AS (
+  SELECT m, sum(step) AS step FROM steps GROUP BY m HAVING sum(step) <> 0
+), counted AS (
+  SELECT m, lead(m) OVER (ORDER BY m) AS following, sum(step) OVER (ORDER BY m) AS n FROM changes
+)
+SELECT m, following - INTERVAL 1 MINUTE, CAST(n AS BIGINT) FROM counted WHERE n > 0"""
+
+ROUTE_OUTLIERS = _layers(LOADED_FILES) + f"""SELECT vendor_id, tpep_pickup_datetime, s.pickup_location_id, s.dropoff_location_id,
+  fare_amount, (4 * q1 - 3 * q3) / 1e6, (4 * q3 - 3 * q1) / 1e6, is_outlier
+FROM silver s JOIN (
+  SELECT pickup_location_id, dropoff_location_id,
+    quantile_disc({_micros('fare_amount')}, 0.25) AS q1, quantile_disc({_micros('fare_amount')}, 0.75) AS q3
+  FROM silver GROUP BY ALL HAVING count(*) >= 10
+) r ON s.pickup_location_id IS NOT DISTINCT FROM r.pickup_location_id
+  AND s.dropoff_location_id IS NOT DISTINCT FROM r.dropoff_location_id
+WHERE {_micros('fare_amount')} < 4 * q1 - 3 * q3 OR {_micros('fare_amount')} > 4 * q3 - 3 * q1"""
+
+_RULES = {
+    "negative_fares": "fare_amount > 0",
+    "negative_distance": "trip_distance >= 0",
+    "invalid_pickup_time": f"tpep_pickup_datetime <= {AS_OF}",
+    "dropoff_before_pickup": "tpep_dropoff_datetime > tpep_pickup_datetime",
+    "invalid_passengers": "passenger_count BETWEEN 1 AND 8",
+}
+
+
+def _reported(left_out: str | None) -> str:
+    """Trips and exact revenue of the reports when one rule is left out."""
+    valid = " AND ".join(f"coalesce({test}, false)" for name, test in _RULES.items() if name != left_out)
+    return f"""(SELECT count(*) AS n, coalesce(sum({_micros('total_amount')}), 0) AS revenue FROM (
+    SELECT * FROM std WHERE {valid}
+    QUALIFY row_number() OVER (PARTITION BY vendor_id, tpep_pickup_datetime ORDER BY {_SURVIVOR_ORDER}) = 1
+  ) WHERE fare_amount <= 500)"""
+
+
+RULE_IMPACT = _layers(LOADED_FILES) + "\nUNION ALL\n".join(
+    f"SELECT '{name}', w.n - b.n, CAST(w.revenue - b.revenue AS DOUBLE) / 1e6 FROM {_reported(name)} w, {_reported(None)} b"
+    for name in _RULES
+)
+
+
+def _by_day(table: str, month: int, sign: int) -> str:
+    columns = [c for c in (
+        "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID",
+        "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax",
+        "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    )]
+    return f"SELECT {month} AS m, {sign} AS side, {', '.join(columns)} FROM {table}"
+
+
+CONTENT_RECONCILIATION = "WITH both_sides AS (" + " UNION ALL ".join(
+    _by_day(offered if sign == 1 else held, month, sign)
+    for month, held, offered in (
+        (1, "tripdata_2024_01", "tripdata_2024_01"),
+        (2, "tripdata_2024_02", "tripdata_2024_02_resent"),
+        (3, "tripdata_2024_03", "tripdata_2024_03"),
+    )
+    for sign in (1, -1)
+) + """), counted AS (
+  SELECT * EXCLUDE (side), count(*) FILTER (side = 1) AS s, count(*) FILTER (side = -1) AS b FROM both_sides GROUP BY ALL
+)
+SELECT 2024, m, CAST(tpep_pickup_datetime AS DATE) AS d, CAST(sum(s) AS BIGINT), CAST(sum(b) AS BIGINT), bool_and(s = b)
+FROM counted GROUP BY m, d"""
+
+ROLLBACK_LOAD = _layers(LOADED_FILES) + f"""SELECT pickup_year, pickup_month, count(*), {_sum2('total_amount')}
+FROM silver GROUP BY pickup_year, pickup_month"""
+
+DAILY_LEVEL_SHIFTS = f"""{SILVER_LAYERS}, {_DAILY}, figures AS (
+  UNPIVOT (SELECT pickup_date, * EXCLUDE (pickup_date) REPLACE (CAST(total_trips AS DOUBLE) AS total_trips) FROM daily)
+  ON COLUMNS(* EXCLUDE (pickup_date)) INTO NAME measure VALUE x
+), steps AS (
+  SELECT a.measure, a.pickup_date, {_micros('a.x')} AS x, {_micros('a.x')} - {_micros('b.x')} AS step
+  FROM figures a LEFT JOIN figures b ON a.measure = b.measure AND b.pickup_date = a.pickup_date - 14
+), judged AS (
+  SELECT t.measure, t.pickup_date,
+    sum(s.x) FILTER (s.pickup_date < t.pickup_date) / 14e6 AS before,
+    sum(s.x) FILTER (s.pickup_date >= t.pickup_date) / 14e6 AS after,
+    sum(s.step) FILTER (s.pickup_date >= t.pickup_date) AS total,
+    avg(s.step) FILTER (s.pickup_date >= t.pickup_date) AS mean,
+    stddev_samp(s.step) FILTER (s.pickup_date >= t.pickup_date) AS deviation
+  FROM steps t JOIN steps s ON s.measure = t.measure AND s.pickup_date BETWEEN t.pickup_date - 14 AND t.pickup_date + 13
+  GROUP BY ALL HAVING count(*) = 28
+), scored AS (
+  SELECT *, CASE WHEN total = 0 THEN 0 ELSE mean / (deviation / sqrt(14)) END AS score FROM judged
+)
+SELECT measure, pickup_date, before, after, score,
+  abs(score) >= 6
+  AND NOT EXISTS (SELECT 1 FROM scored o WHERE o.measure = s.measure AND (
+    o.pickup_date BETWEEN s.pickup_date - 13 AND s.pickup_date - 1 AND abs(o.score) >= abs(s.score)
+    OR o.pickup_date BETWEEN s.pickup_date + 1 AND s.pickup_date + 13 AND abs(o.score) > abs(s.score)))
+FROM scored s"""

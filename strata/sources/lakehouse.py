@@ -323,6 +323,16 @@ class Lakehouse:
             return self.spark.createDataFrame([], f"{schema}, {LINEAGE_SCHEMA}")
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def bronze_measures(self, columns: tuple[str, ...]) -> DataFrame:
+        """Numeric Bronze columns as doubles, fractions and NaN included, with pickup time and load period."""
+        parts = [
+            df.select(*[F.col(c).try_cast("double").alias(c) for c in columns], "tpep_pickup_datetime", *LOAD_PERIOD)
+            for df in self.bronze_scans(self.bronze_periods())
+        ]
+        if not parts:
+            return self.bronze().select(*columns, "tpep_pickup_datetime", *LOAD_PERIOD)
+        return reduce(DataFrame.unionByName, parts)
+
     def bronze_for_cleaning(
         self, period: Period | None = None, pickup_periods: list[Period] | None = None
     ) -> DataFrame:

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # How a monthly file is named inside its folder.
 DEFAULT_PATTERN = "tripdata_{year:04d}_{month:02d}.parquet"
@@ -55,3 +56,22 @@ def period(year: int | None = None, month: int | None = None) -> tuple[int, int]
     if not 1 <= int(month) <= 12:
         raise ValueError(f"month {month} is not between 1 and 12")
     return int(year), int(month)
+
+
+def read_months(spark: SparkSession, files: dict[tuple[int, int], str]) -> list[DataFrame]:
+    """Scans of monthly files with their load period, one per distinct layout however many months there are."""
+    layouts: dict[str, tuple] = {}
+    for path in files.values():
+        schema = read_source(spark, path).schema
+        layouts.setdefault(schema.json(), (schema, []))[1].append(path)
+    periods = spark.createDataFrame(
+        [(source_name(path), *period) for period, path in files.items()],
+        "file_label string, pipeline_year int, pipeline_month int",
+    )
+    # A table is a single file or a folder of part files under the same name.
+    label = F.regexp_extract("_metadata.file_path", r"([^/]+)\.parquet(?:/[^/]*)?$", 1)
+    return [
+        spark.read.schema(schema).parquet(*paths).withColumn("file_label", label)
+        .join(F.broadcast(periods), "file_label").drop("file_label")
+        for schema, paths in layouts.values()
+    ]
