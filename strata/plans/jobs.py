@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.rounding import exact_sum
-from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, TRIP_COLUMNS, with_derived_columns
+from strata.functions.trips import LOAD_PERIOD, PICKUP_PERIOD, TRIP_COLUMNS, TRIP_KEY, with_derived_columns
 from strata.operators import quality
 from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classify, cleaning_audit, drop_duplicate_trips
 from strata.operators.reporting import GOLD_TABLES, order_columns, tables_from_measures, trip_measures
@@ -26,6 +26,8 @@ from strata.sources.monthly import period as as_period
 INGEST_SCHEMA = (
     "year int, month int, source_file string, rows_ingested bigint, ingested_at timestamp, status string"
 )
+# Data files below this many bytes cost more to open than to read.
+SMALL_FILE = 64 * 1024 * 1024
 GOLD_COLUMNS_USED = (
     "pickup_year", "pickup_month", "pickup_date", "pickup_hour", "pickup_dow", "payment_type_label", "pickup_location_id",
     "dropoff_location_id", "fare_amount", "total_amount", "tip_amount", "trip_distance",
@@ -231,6 +233,40 @@ def refresh_silver(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> N
         lake.mark("silver", version, touched)
 
 
+def silver_files(lake: Lakehouse, small: int) -> DataFrame:
+    """Per pickup period of Silver: rows, data files, how many of them are small, and bytes."""
+    scan = lake.silver_scan()
+    if scan.isEmpty():
+        return scan.select(*PICKUP_PERIOD, *[F.lit(0).alias(c) for c in ("trip_count", "files", "small", "size")])
+    # Row counts come from the files' footers; no data column is read.
+    files = scan.groupBy(*PICKUP_PERIOD, "_metadata.file_path", "_metadata.file_size").agg(F.count("*").alias("n"))
+    return files.groupBy(*PICKUP_PERIOD).agg(
+        F.sum("n").alias("trip_count"), F.count("*").alias("files"),
+        F.count_if(F.col("file_size") < small).alias("small"), F.sum("file_size").alias("size"),
+    )
+
+
+def compact_silver(lake: Lakehouse, small: int = SMALL_FILE) -> DataFrame:
+    """Rewrite pickup periods of Silver that hold more than one file below ``small`` bytes.
+
+    No row changes.  A period's new files are written in full before they
+    replace the old ones.  Returns rows and files before and after.
+    """
+    before = silver_files(lake, small).collect()  # one row per calendar month
+    # Files of about twice the limit, so that none but a single one falls below it.
+    parts = {(r.pickup_year, r.pickup_month): max(1, r.size // (2 * small)) for r in before if r.small > 1}
+    if parts:
+        dealt = lake.spark.createDataFrame([(*p, n) for p, n in parts.items()], "pickup_year int, pickup_month int, parts bigint")
+        rows = _of_periods(lake.silver(), set(parts)).join(F.broadcast(dealt), list(PICKUP_PERIOD))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(*TRIP_KEY), F.col("parts")))
+        rows = rows.repartition(sum(parts.values()), *PICKUP_PERIOD, "part").drop("part", "parts")
+        lake.switch_silver(rows, sorted(parts))
+    after = silver_files(lake, small).select(*PICKUP_PERIOD, F.col("files").alias("files_after"))
+    counts = [(r.pickup_year, r.pickup_month, r.trip_count, r.files) for r in before]
+    known = lake.spark.createDataFrame(counts, "pickup_year int, pickup_month int, trip_count bigint, files_before bigint")
+    return known.join(after, list(PICKUP_PERIOD))
+
+
 def silver_period_counts(lake: Lakehouse) -> DataFrame:
     return (
         lake.silver()

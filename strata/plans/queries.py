@@ -473,12 +473,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.full_refresh(fresh_lake(spark, "refresh"), source_dir, LOADED, as_of=AS_OF)
 
 
-def streaming_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver kept by a stream over Bronze loads: March arrives first, then January and February.
-
-    The stream runs once after the first load and is restarted from its
-    checkpoint after the other two, as a long-running job would be.
-    """
+def _streamed(spark: SparkSession, source_dir: str) -> Lakehouse:
     lake = fresh_lake(spark, "silver-stream")
     checkpoint = lake.path("_checkpoints", "silver")
     jobs.ingest_file(lake, monthly_path(source_dir, YEAR, 3), (YEAR, 3))
@@ -486,7 +481,21 @@ def streaming_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     for period in [(YEAR, 1), (YEAR, 2)]:
         jobs.ingest_file(lake, monthly_path(source_dir, *period), period)
     silver_stream.run_silver_stream(lake, checkpoint, AS_OF)
-    return silver_stream.streamed_silver(lake)
+    return lake
+
+
+def streaming_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept by a stream over Bronze loads: March arrives first, then January and February.
+
+    The stream runs once after the first load and is restarted from its
+    checkpoint after the other two, as a long-running job would be.
+    """
+    return silver_stream.streamed_silver(_streamed(spark, source_dir))
+
+
+def compact_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the small files of a streamed Silver; rows and files per pickup period."""
+    return jobs.compact_silver(_streamed(spark, source_dir))
 
 
 def silver_stream_survivor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ All tables are partitioned Parquet under one root folder:
 * ``bronze/pipeline_year=Y/pipeline_month=M/<delivery>`` - every delivery of a load
   period in a folder of its own, with the column names and types of its file.
   Deliveries are never changed or removed, so Bronze can be read as of any version.
-* ``silver/pickup_year=Y/pickup_month=M`` - cleaned trips by pickup period.
+* ``silver/pickup_year=Y/pickup_month=M/written=W`` - cleaned trips by pickup period.
+  Every write goes to new folders, and ``silver_writes`` tells which ones count, so a
+  period changes at once and readers keep the files they began with.
 * ``rejected/pipeline_year=Y/pipeline_month=M`` - rows failing a rule, with the reason.
 * ``gold/<scope>/<table>`` - reporting tables; scope ``all`` or one pickup period.
 * ``load_history`` - one row per completed Bronze write.  It tells which
@@ -16,8 +18,8 @@ All tables are partitioned Parquet under one root folder:
   the runs before it left undone.
 * ``silver_schema`` - the columns of Silver, extra source columns included.
 
-Writes to the later layers replace whole partitions through Spark's overwrite
-modes.  Plain Parquet has no atomic commit: a reader running during such a
+Writes to the rejected rows and to Gold replace whole partitions through Spark's
+overwrite modes.  Plain Parquet has no atomic commit: a reader running during such a
 write can see a partial partition, and only one writer may work on a root at a
 time.
 """
@@ -53,6 +55,9 @@ HISTORY_SCHEMA = (
     "restores bigint, fare_nulls bigint, pickup_nulls bigint, pickups array<struct<year:int,month:int>>"
 )
 LAYER_LOG_SCHEMA = "step bigint, layer string, version bigint, pickups array<struct<year:int,month:int>>"
+SILVER_WRITES_SCHEMA = (
+    "step bigint, written string, replaced array<struct<year:int,month:int>>, held array<struct<year:int,month:int>>"
+)
 SILVER_LOG_SCHEMA = "step bigint, stored_schema string"
 LINEAGE_SCHEMA = "ingested_at timestamp, source_file string, pipeline_year int, pipeline_month int"
 REJECTED_COLUMNS = TRIP_COLUMNS + LOAD_PERIOD + (REASON,)
@@ -395,9 +400,48 @@ class Lakehouse:
         self._record_silver_schema(ordered.schema, keep_extras=pickup_periods is not None)
         # A month's rows meet in few tasks, and so in few files; large months are split by size.
         gathered = ordered.hint("rebalance", *[F.col(c) for c in PICKUP_PERIOD])
-        rows = self._replace(gathered, self.silver_path, PICKUP_PERIOD, pickup_periods)
+        return self.switch_silver(gathered, pickup_periods)
+
+    def switch_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
+        """Write rows to new folders as they are dealt to tasks, then let them replace the periods' old ones.
+
+        A stop before the last step changes nothing for readers.  A replaced
+        period without new rows disappears.
+        """
+        written = f"w{uuid.uuid4().hex[:12]}"
+        observed = Observation()
+        df.observe(
+            observed, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*PICKUP_PERIOD)).alias("periods")
+        ).withColumn("written", F.lit(written)).write.mode("append").partitionBy(*PICKUP_PERIOD, "written").parquet(
+            self.silver_path
+        )
+        log = self._read(self.path("silver_writes"))
+        held = sorted((r[0], r[1]) for r in observed.get["periods"])
+        row = (log.count() if log else 0, written, pickup_periods, held)
+        entry = self.spark.createDataFrame([row], SILVER_WRITES_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path("silver_writes"))
         self._silver_read = None
-        return rows
+        return int(observed.get["rows"])
+
+    def _silver_folders(self) -> tuple[list[str], list[str]]:
+        """Folders that Silver consists of, and those that later writes have replaced."""
+        log = self._read(self.path("silver_writes"))
+        if log is None:
+            raise FileNotFoundError(f"no Silver table at {self.silver_path}")
+        current: dict[Period, str] = {}
+        every = []
+        # One row per write: bounded by the number of jobs, not by the data.
+        for row in log.orderBy("step").collect():
+            gone = current.keys() if row.replaced is None else {tuple(p) for p in row.replaced}
+            current = {p: folder for p, folder in current.items() if p not in gone}
+            for year, month in row.held:
+                current[(year, month)] = f"{self.silver_path}/pickup_year={year}/pickup_month={month}/written={row.written}"
+                every.append(current[(year, month)])
+        return list(current.values()), sorted(set(every) - set(current.values()))
+
+    def replaced_silver_folders(self) -> list[str]:
+        """Folders no new read opens; a retention job may delete them once older reads have ended."""
+        return self._silver_folders()[1]
 
     def _silver_schema(self) -> StructType | None:
         log = self._read(self.path("silver_schema"))
@@ -416,16 +460,23 @@ class Lakehouse:
             entry = self.spark.createDataFrame([(log.count() if log else 0, schema.json())], SILVER_LOG_SCHEMA)
             entry.coalesce(1).write.mode("append").parquet(self.path("silver_schema"))
 
+    def silver_scan(self) -> DataFrame:
+        """Silver as stored, with the folder of each write in ``written``."""
+        if self._silver_read is None:
+            folders, schema = self._silver_folders()[0], self._silver_schema()
+            if folders:
+                reader = self.spark.read.option("basePath", self.silver_path).schema(schema)
+                self._silver_read = reader.parquet(*folders)
+            else:
+                self._silver_read = self.spark.createDataFrame([], schema).withColumn("written", F.lit(""))
+        return self._silver_read
+
     def silver(self, period: Period | None = None) -> DataFrame:
         """Silver rows, all pickup periods or one (read by partition pruning)."""
-        if self._silver_read is None:
-            self._silver_read = self._read(self.silver_path, self._silver_schema())
-        df = self._silver_read
-        if df is None:
-            raise FileNotFoundError(f"no Silver table at {self.silver_path}")
+        df = self.silver_scan()
         if period is not None:
             df = df.where((F.col("pickup_year") == period[0]) & (F.col("pickup_month") == period[1]))
-        return order_silver(df)
+        return order_silver(df.drop("written"))
 
     def gold_input(self, period: Period | None = None) -> DataFrame:
         """Silver rows of one pickup period or all, fare outliers (and NULL flags) excluded."""

@@ -8,6 +8,7 @@ from strata.plans.queries import AS_OF, LOADED, fresh_lake
 from strata.sources.monthly import monthly_path
 
 CLOCKS = ("ingested_at", "silver_processed_at")
+VALID = "fare_amount > 5 AND trip_distance > 1 AND passenger_count = 1 AND tpep_dropoff_datetime > tpep_pickup_datetime"
 
 
 def rows(df):
@@ -92,7 +93,7 @@ def test_checks_by_period_agree_with_whole_checks(spark, sf0001):
 def test_tables_without_rows(spark, sf0001, tmp_path):
     """A month of valid rows only has nothing to reject; one without any leaves empty reports."""
     raw = spark.read.parquet(monthly_path(sf0001, 2024, 1))
-    for month, rule in ((1, "fare_amount = 12.8 AND passenger_count = 1 AND trip_distance > 0"), (2, "fare_amount < 0")):
+    for month, rule in ((1, VALID), (2, "fare_amount < 0")):
         raw.where(rule).write.parquet(monthly_path(str(tmp_path), 2024, month))
     for month in (1, 2):
         lake = fresh_lake(spark, "test-empty")
@@ -101,5 +102,24 @@ def test_tables_without_rows(spark, sf0001, tmp_path):
         built = {r.table_name: r.row_count for r in jobs.build_gold(lake).collect()}
         assert lake.rejected().count() == audit.total_removed
         assert lake.silver().count() == audit.silver_rows
-        assert (audit.silver_rows == 0) == (month == 2) == (set(built.values()) == {0})
+        empty = (audit.total_removed == 0, audit.silver_rows == 0, set(built.values()) == {0})
+        assert empty == ((True, False, False) if month == 1 else (False, True, True))
         assert lake.gold("payment_analysis").count() == built["payment_analysis"]
+
+
+def test_small_silver_files_are_merged_without_a_change(spark, sf0001):
+    lake = fresh_lake(spark, "test-compact")
+    jobs.ingest_months(lake, sf0001, LOADED)
+    jobs.clean_trips(lake, AS_OF)
+    lake.switch_silver(lake.silver().repartition(5))
+    reading, stored = lake.silver(), sorted(lake.silver().collect(), key=repr)
+    found = {(r.pickup_year, r.pickup_month): r for r in jobs.compact_silver(lake).collect()}
+    assert found[(2024, 2)].files_before == 5 and {r.files_after for r in found.values()} == {1}
+    assert sorted(lake.silver().collect(), key=repr) == stored
+    assert sorted(reading.collect(), key=repr) == stored
+    folders = lake.replaced_silver_folders()
+    assert all(r.files_before == 1 for r in jobs.compact_silver(lake).collect())
+    assert lake.replaced_silver_folders() == folders
+    limit = 20_000  # made-up: small enough to split a month of this size
+    split = {(r.pickup_year, r.pickup_month): r.files_after for r in jobs.compact_silver(lake, limit).collect()}
+    assert split == {p: 1 for p in split}
