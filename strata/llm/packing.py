@@ -10,8 +10,10 @@ of that length goes to; pieces find their place by their rank.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,40 +28,96 @@ from strata.llm.tables import stored
 
 CAPACITY = 2048
 END_ID = 0
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 GROUP_CHARS = 1 << 20
+SIDE_BY_SIDE = 2000
+LONG_WORD = 64
+# Punctuation that ends words.
+CLOSING = ".,;:!?"
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer whose tokens never reach over white space.
+    """Ids of whole texts; every distinct word is tokenised once and kept as little-endian bytes.
 
-    Every distinct word is tokenised once and kept as little-endian bytes.
+    That needs a tokenizer whose tokens stay within a word, marks the last one
+    of each, and takes closing punctuation apart.  Any other tokenizer is given
+    the texts as they are.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.words: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.by_word = bool(suffix) and all(
+            b"".join(self._ids(parts)) == self._ids([text])[0]
+            for text, parts in (
+                ("Some, words\nand\tmore?!", ["some", ",", "words", "and\tmore", "?!"]),
+                (" two  gaps. ", ["two", "gaps", "."]),
+            )
+        )
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters only, tokenised side by side and cut after each word's last token."""
+        found = []
+        for at in range(0, len(words), SIDE_BY_SIDE):
+            group = words[at : at + SIDE_BY_SIDE]
+            ids = self._ids([" ".join(group)])[0]
+            ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            if len(ends) == len(group):
+                found += [ids[i:j] for i, j in zip([0, *ends], ends)]
+            else:  # a letter that lower case turns into several characters
+                found += self._ids(group)
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words; those of letters and closing punctuation are put together from both."""
+        plain, other, letters, ends = [], [], set(), {""}
+        for word in words:
+            core = word.rstrip(CLOSING)
+            if core.isalpha():
+                end = word[len(core) :]
+                core = core.lower() if core.isascii() else core
+                plain.append((word, core, end))
+                letters.add(core)
+                ends.add(end)
+            else:
+                other.append(word)
+        cores, marks = list(letters), list(ends)
+        of_core = dict(zip(cores, self._letters(cores)))
+        of_end = dict(zip(marks, self._ids(marks)))
+        learned = {word: of_core[core] + of_end[end] for word, core, end in plain}
+        learned.update(zip(other, self._ids(other)))
+        return learned
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as unsigned 32-bit little-endian integers."""
+        if not self.by_word:
+            for text in texts:
+                yield self._ids([text])[0]
+            return
         held: list[list[str]] = []
         size = 0
         for i, text in enumerate(texts):
             held.append(text.replace("\n", " ").split(" "))
             size += len(text)
             if size >= GROUP_CHARS or i == len(texts) - 1:
-                needed = set().union(*held)
-                known = {x: self.words[x] for x in needed if x in self.words}
-                new = list(needed - known.keys())
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                learned = {w: np.asarray(e.ids, dtype="<u4").tobytes() for w, e in zip(new, found)}
-                known.update(learned)
+                new = list(set().union(*held).difference(self.words))
                 if len(self.words) + len(new) > KEPT_WORDS:
                     self.words.clear()
-                self.words.update((w, ids) for w, ids in learned.items() if len(w) <= 64)
+                    new = list(set().union(*held))
+                self.words.update(self._learn(new))
                 for words in held:
-                    yield b"".join([known[w] for w in words])
+                    yield b"".join(map(self.words.__getitem__, words))
                 held, size = [], 0
+                if len(self.words) > KEPT_WORDS or any(len(word) > LONG_WORD for word in new):
+                    self.words = {w: ids for w, ids in self.words.items() if len(w) <= LONG_WORD}
 
 
 @lru_cache(maxsize=2)
