@@ -9,6 +9,7 @@ from strata.sources.monthly import monthly_path
 
 CLOCKS = ("ingested_at", "silver_processed_at")
 VALID = "fare_amount > 5 AND trip_distance > 1 AND passenger_count = 1 AND tpep_dropoff_datetime > tpep_pickup_datetime"
+VALID += " AND tpep_pickup_datetime < '2025-01-01'"
 
 
 def rows(df):
