@@ -12,7 +12,8 @@ READ_QUERIES = [
     "late_arrivals_by_period", "silver_partition_counts", "outlier_rate", "profile_duration",
     "profile_fare_per_mile", "profile_raw", "null_counts", "payment_code_counts", "pickup_range",
     "partition_counts", "table_shape", "build_gold", "monthly_scan", "dedup_trips", "rejected_by_rule",
-    "pickup_zone_share", "standardize_trips",
+    "pickup_zone_share", "standardize_trips", "monthly_drift", "removed_duplicates", "trips_under_way",
+    "route_outliers", "daily_level_shifts", "rule_impact", "content_reconciliation",
 ]
 SAME_AS = {"daily_revenue_from_raw": "DAILY_REVENUE"}
 
@@ -29,7 +30,7 @@ def test_query_matches_sql(spark, sf001, con, name):
     assert_same_rows(df.collect(), want)
 
 
-@pytest.mark.parametrize("name", ["ingest_months", "bronze_append", "load_reconciliation", "reload_month"])
+@pytest.mark.parametrize("name", ["ingest_months", "bronze_append", "load_reconciliation", "reload_month", "rollback_load"])
 def test_job_matches_sql(spark, sf0001, name):
     df = getattr(queries, name)(spark, sf0001)
     want = duckdb_over(sf0001).execute(getattr(queries_sql, name.upper())).fetchall()
@@ -44,6 +45,7 @@ def test_columns_match_sql(spark, sf001, con):
 
 
 ODD_QUERIES = ["cleaning_summary", "dedup_trips", "rejected_by_rule", "kpi_summary", "daily_revenue", "top_routes"]
+ODD_QUERIES += ["monthly_drift", "removed_duplicates", "route_outliers", "rule_impact", "content_reconciliation"]
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
