@@ -32,6 +32,7 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 FREQUENT = 4000
 LISTED = 2
+LONG = 48
 KEY_BITS = 22
 ROWS_AT_ONCE = 200_000
 _CHUNKS = 16
@@ -167,25 +168,34 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _postings(
-    sets: DataFrame, ranking: Ranking, similarity: float, sketches: int = 1, only: np.ndarray | None = None
+    sets: DataFrame, ranking: Ranking, similarity: float, only: np.ndarray | None = None
 ) -> DataFrame:
     """The keys under which lines meet.
 
     ``place`` is the position of the key's first word and ``before`` the key
-    of the word in front of it (0: none).  Each of the ``sketches`` (1 or 4)
-    columns bits0, bits1... tells for 64 groups of words whether the line has
-    an odd number of them: two lines differ in at least as many words as in
-    bits.  ``only`` is a bitmap of the keys that matter.  Lines so short that
-    one word more or less makes them dissimilar have no keys, as the sets
-    given are distinct.
+    of the word in front of it (0: none).  ``bits0`` tells for 64 groups of
+    words whether the line has an odd number of them: two lines differ in at
+    least as many words as in bits.  Lines of LONG words or more have 256
+    groups, whose other three quarters are in bits1 to bits3; bits0 is the sum
+    of all four, so that it can be compared with that of any line.  ``only``
+    is a bitmap of the keys that matter.  Lines so short that one word more or
+    less makes them dissimilar have no keys, as the sets given are distinct.
     """
     schema = "key long, doc_id long, line int, n int, place int, before long"
-    schema += "".join(f", bits{i} long" for i in range(sketches))
-
-    def threes(words: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chosen = np.array(list(itertools.combinations(np.flatnonzero(often), 3)))
-        a, b, c = words[chosen].astype(np.uint64).T
-        return mix(mix(mix(a) + b) + c), chosen[:, 0]
+    schema += ", bits0 long, bits1 long, bits2 long, bits3 long"
+
+    def threes(row: np.ndarray, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Keys of all threes of the words of a line; lines with equally many words at a time."""
+        count = np.bincount(row)
+        begins = np.cumsum(count) - count
+        hashed = mix(words.astype(np.uint64))
+        for many in np.unique(count[count >= 3]).tolist():
+            chosen = np.array(list(itertools.combinations(range(many), 3)))
+            lines = np.flatnonzero(count == many)
+            for some in np.array_split(lines, 1 + len(lines) * len(chosen) // ROWS_AT_ONCE):
+                a, b, c = (begins[some][:, None] + x for x in chosen.T)
+                keys = mix(mix(hashed[a] + words[b]) + words[c]).ravel()
+                yield np.repeat(some, len(chosen)), keys, place[a].ravel(), np.zeros(len(keys), dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +206,10 @@ def _postings(
             batch, words, size = batch.filter(pa.array(meets)), words[np.repeat(meets, size)], size[meets]
             begins = np.cumsum(size) - size
             hashed = mix(words.astype(np.uint64) + np.uint64(1))
-            bit, sketch = np.uint64(1) << (hashed >> np.uint64(58)), (hashed >> np.uint64(56)) % np.uint64(sketches)
-            bits = [np.bitwise_xor.reduceat(np.where(sketch == i, bit, np.uint64(0)), begins) for i in range(sketches)]
+            bit, quarter = np.uint64(1) << (hashed >> np.uint64(58)), hashed >> np.uint64(56) & np.uint64(3)
+            quarter[np.repeat(size < LONG, size)] = 0
+            bits = [np.bitwise_xor.reduceat(bit, begins)]
+            bits += [np.bitwise_xor.reduceat(np.where(quarter == i, bit, np.uint64(0)), begins) for i in (1, 2, 3)]
             common = np.ceil(similarity * size - 1e-9).astype(np.int64)  # with any similar line, at least
             spare = size - common
             row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
@@ -206,11 +218,8 @@ def _postings(
             at = np.flatnonzero((place <= spare[row]) & (~often | (common[row] < 3)))
             before = np.where(place[at] > 0, hashed[at - 1], np.uint64(0))
             parts = [(row[at], hashed[at], place[at], before)]
-            wide = often & (place < spare[row] + 3)
-            for i in np.flatnonzero(np.bincount(row[wide], minlength=len(size)) >= 3):
-                line = slice(begins[i], begins[i] + size[i])
-                keys, first = threes(words[line], wide[line])
-                parts.append((np.full(len(keys), i), keys, first, np.zeros(len(keys), dtype=np.uint64)))
+            wide = np.flatnonzero(often & (place < spare[row] + 3))
+            parts.extend(threes(row[wide], words[wide], place[wide]))
             row, keys, place, before = (np.concatenate(x) for x in zip(*parts))
             if only is not None:
                 at = keys % np.uint64(1 << KEY_BITS)
@@ -225,6 +234,13 @@ def _postings(
     return sets.select("doc_id", "line", "words").mapInArrow(run, schema)
 
 
+def _differing(bits: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many of 256 groups of words the long lines a and b differ."""
+    total, *parts = (x[a] ^ x[b] for x in bits)
+    first = total ^ parts[0] ^ parts[1] ^ parts[2]
+    return sum(np.bitwise_count(x).astype(np.int64) for x in (first, *parts))
+
+
 def _meet(similarity: float, every: bool):
     """Pairs of a later and an earlier line under the same key that pass all filters.
 
@@ -253,7 +269,7 @@ def _meet(similarity: float, every: bool):
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         keys, n, before = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64), rows["before"].to_numpy()
         rest = n - rows["place"].to_numpy()
-        sketches = [rows[name].to_numpy() for name in rows.columns if name.startswith("bits")]
+        bits = [rows[f"bits{i}"].to_numpy().view(np.uint64) for i in range(4)]
         first = np.searchsorted(keys, keys)
         wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
         listed, later = np.zeros(len(rows), dtype=np.int64), np.flatnonzero(wanted & (np.arange(len(rows)) > first))
@@ -264,10 +280,12 @@ def _meet(similarity: float, every: bool):
             needed = np.ceil(similarity / (1 + similarity) * both - 1e-9)
             fits = np.minimum(rest[later], rest[earlier]) >= needed
             fits &= np.minimum(n[later], n[earlier]) >= needed
-            differ = sum(np.bitwise_count((x[later] ^ x[earlier]).view(np.uint64)).astype(np.int64) for x in sketches)
-            fits &= differ <= both - 2 * needed
             fits &= (before[later] == 0) | (before[later] != before[earlier])
-            a, b = earlier[fits], later[fits]
+            a, b, most = earlier[fits], later[fits], (both - 2 * needed)[fits]
+            near = np.bitwise_count(bits[0][a] ^ bits[0][b]) <= most
+            a, b, most = a[near], b[near], most[near]
+            near = (n[a] < LONG) | (n[b] < LONG) | (_differing(bits, a, b) <= most)
+            a, b = a[near], b[near]
             listed[b] += 1
             if not every:
                 a, b = a[listed[b] <= LISTED], b[listed[b] <= LISTED]
@@ -328,7 +346,7 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
     if not undecided.isEmpty():
         keys = _key_filter(_postings(sets.join(undecided, place, "left_semi"), ranking, similarity))
-        marked = _postings(sets, ranking, similarity, sketches=4, only=keys)
+        marked = _postings(sets, ranking, similarity, only=keys)
         marked = marked.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
         pairs = stored(met(marked, True).drop("more"), "line-pairs")
         repeats = repeats.union(_verified(pairs, sets, similarity))
