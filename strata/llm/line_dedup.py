@@ -172,16 +172,17 @@ def _postings(
 ) -> DataFrame:
     """The keys under which lines meet.
 
-    ``place`` is the position of the key's first word and ``before`` the key
-    of the word in front of it (0: none).  ``bits0`` tells for 64 groups of
-    words whether the line has an odd number of them: two lines differ in at
-    least as many words as in bits.  Lines of LONG words or more have 256
-    groups, whose other three quarters are in bits1 to bits3; bits0 is the sum
-    of all four, so that it can be compared with that of any line.  ``only``
-    is a bitmap of the keys that matter.  Lines so short that one word more or
-    less makes them dissimilar have no keys, as the sets given are distinct.
+    A rare word is its own key.  ``place`` is the position of the key's first
+    word and ``before`` the word in front of it (0: none).  ``bits0`` tells
+    for 64 groups of words whether the line has an odd number of them: two
+    lines differ in at least as many words as in bits.  Lines of LONG words or
+    more have 256 groups, whose other three quarters are in bits1 to bits3;
+    bits0 is the sum of all four, so that it can be compared with that of any
+    line.  ``only`` is a bitmap of the keys that matter.  Lines so short that
+    one word more or less makes them dissimilar have no keys, as the sets
+    given are distinct.
     """
-    schema = "key long, doc_id long, line int, n int, place int, before long"
+    schema = "key long, doc_id long, line int, n int, place int, before int"
     schema += ", bits0 long, bits1 long, bits2 long, bits3 long"
 
     def threes(row: np.ndarray, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -195,7 +196,7 @@ def _postings(
             for some in np.array_split(lines, 1 + len(lines) * len(chosen) // ROWS_AT_ONCE):
                 a, b, c = (begins[some][:, None] + x for x in chosen.T)
                 keys = mix(mix(hashed[a] + words[b]) + words[c]).ravel()
-                yield np.repeat(some, len(chosen)), keys, place[a].ravel(), np.zeros(len(keys), dtype=np.uint64)
+                yield np.repeat(some, len(chosen)), keys, place[a].ravel(), np.zeros(len(keys), dtype=np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,8 +217,8 @@ def _postings(
             often = ranking.often(words)
             # Where fewer than three common words can do, frequent words serve alone, too.
             at = np.flatnonzero((place <= spare[row]) & (~often | (common[row] < 3)))
-            before = np.where(place[at] > 0, hashed[at - 1], np.uint64(0))
-            parts = [(row[at], hashed[at], place[at], before)]
+            before = np.where(place[at] > 0, words[at - 1], np.uint32(0))
+            parts = [(row[at], words[at].astype(np.uint64), place[at], before)]
             wide = np.flatnonzero(often & (place < spare[row] + 3))
             parts.extend(threes(row[wide], words[wide], place[wide]))
             row, keys, place, before = (np.concatenate(x) for x in zip(*parts))
@@ -227,7 +228,7 @@ def _postings(
                 row, keys, place, before = row[hit], keys[hit], place[hit], before[hit]
             ids, lines = batch.column("doc_id").to_numpy()[row], batch.column("line").to_numpy()[row]
             small = [x.astype(np.int32) for x in (size[row], place)]
-            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int64)]
+            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int32)]
             columns += [x[row].view(np.int64) for x in bits]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in schema.split(", ")])
 
