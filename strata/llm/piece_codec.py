@@ -4,33 +4,49 @@ The normaliser walks the text with the model's compiled character map, always
 taking the longest prefix that has a replacement, and records for each
 normalised character which source bytes it stands for.  White space becomes
 the visible space mark, so pieces never reach over the start of the next word:
-each distinct chunk (marks and the characters after them) is segmented once
-and kept, and a text's pieces are the pieces of its chunks.
+each distinct chunk (spaces and the characters after them) is normalised and
+segmented once and kept with its alignment, and a text's pieces are the pieces
+of its chunks.  Where normalisation depends on what is around a chunk, the
+whole text is one chunk.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+CHUNK = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
 KEPT_CHUNKS = 300_000
 KEPT_CHARS = 64
 GROUP_CHARS = 1 << 20
 
-# Number of a chunk's pieces, their ids as comma-joined text, and the chunk's decoded text.
-Segment = tuple[int, str, str]
+
+class Segment(NamedTuple):
+    """A chunk's pieces: their number, comma-joined ids and decoded text.
+
+    ``begin`` is the byte of the chunk at which the first piece starts, and
+    ``widths`` holds how many source bytes each piece covers (64-bit numbers).
+    """
+
+    count: int
+    ids: str
+    text: str
+    begin: int
+    widths: bytes
 
 
 class CharacterMap:
@@ -87,22 +103,33 @@ class PieceCodec:
         rules = proto.normalizer_spec
         self.map = CharacterMap(rules.precompiled_charsmap)
         self.prefix, self.trim = rules.add_dummy_prefix, rules.remove_extra_whitespaces
+        self.by_chunk = not (self.map.units or self.trim)
         if not rules.escape_whitespaces or proto.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("the model must mark white space before words")
         if any(MARK in p.piece.lstrip(MARK) for p in proto.pieces):
             raise ValueError("the model has pieces that reach over several words")
+        self.sizes = [1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces]
         # The text is already normalised when it is segmented.
         rules.precompiled_charsmap = b""
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
         self.segmenter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.unknown = self.segmenter.unk_id()
         self.lead_text = "a"
         self.lead = self.decoder.piece_to_id(self.lead_text)
         self.chunks: dict[str, Segment] = {}
 
-    def normalize(self, text: str) -> tuple[str, list[int]]:
-        """Normalised text and, for each of its bytes plus its end, the source byte it starts at."""
+    def normalize(self, text: str, prefix: bool) -> tuple[str, list[int]]:
+        """Normalised text and, for each of its bytes plus its end, the source byte it starts at.
+
+        With ``prefix``, a space that stands for no source byte comes first.
+        """
         data = text.encode()
+        word = text.lstrip(" ")
+        if self.by_chunk and not prefix and word.isascii() and " " not in word:
+            # Every letter stands for itself; each space in front becomes a mark of three bytes.
+            spaces = len(text) - len(word)
+            return MARK * spaces + word, [*[i // 3 for i in range(3 * spaces)], *range(spaces, len(text) + 1)]
         at, out, source = 0, bytearray(), []
         while at < len(data):
             hit = self.map.longest(data, at)
@@ -122,7 +149,7 @@ class PieceCodec:
             while out.endswith(b" "):
                 out.pop()
                 end = source.pop()
-        if self.prefix and out:
+        if prefix and out:
             out[:0] = b" "
             source[:0] = source[:1]
         marked, starts, mark = bytearray(), [], MARK.encode()
@@ -131,22 +158,30 @@ class PieceCodec:
             starts += [start] * (len(mark) if byte == 32 else 1)
         return marked.decode(), [*starts, end]
 
-    def _normal_form(self, text: str) -> str:
-        """The normalised text alone; plain replacement is enough for models without a character map."""
-        if self.map.units or self.trim:
-            return self.normalize(text)[0]
-        return (MARK * self.prefix + text.replace(" ", MARK)) if text else ""
+    def _chunks(self, text: str) -> list[str]:
+        """Parts of a text, after the added first space, that can be normalised on their own."""
+        if not text:
+            return []
+        return CHUNK.findall(" " * self.prefix + text) if self.by_chunk else [text]
+
+    def _sizes(self, form: str, ids: list[int]) -> list[int]:
+        """Bytes of the normalised text that each piece stands for."""
+        if self.unknown in ids:
+            return [len(p.surface.encode()) for p in self.segmenter.encode(form, return_type="proto").pieces]
+        return [self.sizes[i] for i in ids]
 
     def _learn(self, chunks: set[str]) -> dict[str, Segment]:
         """Segments of the given chunks; short ones are kept for later texts."""
-        new = [x for x in chunks if x not in self.chunks]
-        ids = self.segmenter.encode(new, num_threads=1)
+        new = list(chunks)
+        normal = [self.normalize(x, self.prefix and not self.by_chunk) for x in new]
+        found = self.segmenter.encode([x for x, _ in normal], num_threads=1)
         # A leading piece keeps the decoder from trimming the space of the chunk itself.
-        decoded = self.decoder.decode([[self.lead, *x] for x in ids])
-        segments = {
-            chunk: (len(x), ",".join(map(str, x)), text[len(self.lead_text) :])
-            for chunk, x, text in zip(new, ids, decoded)
-        }
+        decoded = self.decoder.decode([[self.lead, *x] for x in found])
+        segments = {}
+        for chunk, (form, source), ids, text in zip(new, normal, found, decoded):
+            bounds = [source[at] for at in itertools.accumulate(self._sizes(form, ids), initial=0)]
+            widths = struct.pack(f"<{len(ids)}q", *[b - a for a, b in itertools.pairwise(bounds)])
+            segments[chunk] = Segment(len(ids), ",".join(map(str, ids)), text[len(self.lead_text) :], bounds[0], widths)
         if len(self.chunks) + len(new) > KEPT_CHUNKS:
             self.chunks.clear()
         self.chunks.update((x, segments[x]) for x in segments if len(x) <= KEPT_CHARS)
@@ -157,7 +192,7 @@ class PieceCodec:
         held: list[list[str]] = []
         size = 0
         for i, text in enumerate(texts):
-            held.append(CHUNK.findall(self._normal_form(text)))
+            held.append(self._chunks(text))
             size += len(text)
             if size >= GROUP_CHARS or i == len(texts) - 1:
                 needed = set().union(*held)
@@ -169,23 +204,29 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text."""
-        return [int(i) for segment in next(self.encode_all([text])) for i in segment[1].split(",")]
+        return [piece.id for piece in self.encode_spans(text)]
 
     def decoded(self, segments: list[Segment]) -> str:
         """What decoding all ids of a text gives: its segments' texts without the added first space."""
-        text = "".join([x[2] for x in segments])
+        text = "".join([x.text for x in segments])
         return text.removeprefix(" ") if self.prefix else text
 
+    def bounds(self, segments: list[Segment]) -> np.ndarray:
+        """Source bytes at which a text's first piece starts and each piece ends."""
+        if not segments:
+            return np.zeros(0, dtype="<i8")
+        widths = np.frombuffer(b"".join([x.widths for x in segments]), dtype="<i8")
+        ends = np.cumsum(np.concatenate(([segments[0].begin], widths)), dtype="<i8")
+        return np.maximum(ends - (self.prefix and self.by_chunk), 0)
+
+    def pieces(self, segments: list[Segment]) -> list[Piece]:
+        """A text's pieces with the source bytes each one covers."""
+        ids = [int(i) for x in segments if x.count for i in x.ids.split(",")]
+        return [Piece(i, *span) for i, span in zip(ids, itertools.pairwise(self.bounds(segments).tolist()))]
+
     def encode_spans(self, text: str) -> list[Piece]:
         """Pieces of a text with the source bytes each one covers."""
-        normal, source = self.normalize(text)
-        at, pieces = 0, []
-        for chunk in CHUNK.findall(normal):
-            for piece in self.segmenter.encode(chunk, return_type="proto").pieces:
-                size = len(piece.surface.encode())
-                pieces.append(Piece(piece.id, source[at], source[at + size]))
-                at += size
-        return pieces
+        return self.pieces(next(self.encode_all([text])))
 
 
 @lru_cache(maxsize=2)
@@ -203,32 +244,34 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 def encode_texts(docs: DataFrame, model: bytes, with_pieces: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
 
-    Returns doc_id, n_tokens, ids_sha256 (digest of the comma-joined ids) and
-    decoded_sha256, plus ``pieces`` (id, start, end in source bytes) on
-    request.  A null text counts as empty: no tokens and an empty decoded text.
+    Returns doc_id, n_tokens, ids_sha256 (digest of the comma-joined ids),
+    decoded_sha256 and bounds_sha256 (digest of the source bytes at which the
+    first piece starts and each piece ends, as little-endian 64-bit numbers),
+    plus ``pieces`` (id, start, end in source bytes) on request.  A null text counts as empty: no tokens and an empty decoded text.
     Repeated rows give repeated rows; other columns are ignored.
     """
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, bounds_sha256 string"
     if with_pieces:
         schema += ", pieces array<struct<id: int, start: long, end: long>>"
 
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["pieces"] * with_pieces
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "bounds_sha256"] + ["pieces"] * with_pieces
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(model)
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
             rows = []
-            for doc_id, text, segments in zip(batch["doc_id"], texts, own.encode_all(texts)):
-                ids = ",".join([x[1] for x in segments])
+            for doc_id, segments in zip(batch["doc_id"], own.encode_all(texts)):
+                ids = ",".join([x.ids for x in segments if x.count])
                 row = [
                     doc_id,
-                    sum([x[0] for x in segments]),
+                    sum([x.count for x in segments]),
                     hashlib.sha256(ids.encode()).hexdigest(),
                     hashlib.sha256(own.decoded(segments).encode()).hexdigest(),
+                    hashlib.sha256(own.bounds(segments).tobytes()).hexdigest(),
                 ]
                 if with_pieces:
-                    row.append([(p.id, p.start, p.end) for p in own.encode_spans(text)])
+                    row.append([(p.id, p.start, p.end) for p in own.pieces(segments)])
                 rows.append(row)
             yield pd.DataFrame(rows, columns=names)
 
