@@ -1,11 +1,13 @@
 """Structured Streaming over a landing folder: load monthly files as they arrive.
 
-The stream source is the folder listing (``binaryFile`` with only the path
-selected, so file contents are never read by the listing).  Each micro-batch
-holds one new file; ``foreachBatch`` validates it and replaces its Bronze
-period, which is idempotent, so a batch replayed after a failure gives the
-same Bronze.  The checkpoint records which files were seen: a restarted
-stream does not load a file twice, and no arrived file is skipped.
+The stream source is the folder listing (``binaryFile`` without the content, so
+file contents are never read by the listing).  A monthly file is a single Parquet
+file or a folder of part files under the same name.  A micro-batch holds all that
+is new, so a month's parts stay together; ``foreachBatch`` takes the months in the
+order of their arrival, validates each and replaces its Bronze period.  That is
+idempotent, so a batch replayed after a failure gives the same Bronze.  The
+checkpoint records which files were seen: a restarted stream does not load a file
+twice, and no arrived file is skipped.  Parts that arrive later load their month again.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ REJECTED_FILES_SCHEMA = (
     "source_file string, source_path string, missing_columns array<string>, batch_id bigint, recorded_at timestamp"
 )
 
-# The schema of Spark's binaryFile source; only ``path`` is selected.
+# The schema of Spark's binaryFile source; ``content`` is never selected.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What Spark reports for a damaged or foreign file; other errors stop the stream, to be tried again.
@@ -49,19 +51,19 @@ def period_of(path: str) -> Period | None:
 
 
 def arrivals(lake: Lakehouse, landing_dir: str, names: str = "*.parquet") -> DataFrame:
-    """Streaming DataFrame of new file paths in ``landing_dir`` whose names match, one file per batch.
+    """Streaming DataFrame of new files in ``landing_dir`` whose names match: path and time of change.
 
+    For a folder of part files, its own name must match and ``path`` is the folder.
     A restarted stream may take a wider pattern; files it has seen stay seen.
     """
     return (
         lake.spark.readStream.format("binaryFile")
         .schema(LISTING_SCHEMA)
-        .option("pathGlobFilter", names)
         # A file counts however old it is next to the newest one seen.
         .option("maxFileAge", "36500d")
-        .option("maxFilesPerTrigger", 1)
-        .load(landing_dir)
-        .select("path")
+        # In braces a plain name is a pattern too, which nothing needs to match yet.
+        .load(f"{landing_dir.rstrip('/')}/{{{names}}}")
+        .select(F.regexp_replace("path", r"(\.parquet)/[^/]*$", "$1").alias("path"), "modificationTime")
     )
 
 
@@ -83,10 +85,10 @@ def load_batch(lake: Lakehouse, load: Loader = jobs.ingest_file) -> Callable[[Da
     """The foreachBatch handler: validate each new file of a micro-batch and ``load`` it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A batch lists at most maxFilesPerTrigger paths, so it is collected.
-        paths = sorted(r.path for r in batch.collect())
+        # One row per monthly file, so they are collected.
+        months = batch.groupBy("path").agg(F.max("modificationTime").alias("changed")).orderBy("changed", "path")
         refused = []
-        for path in paths:
+        for path, _ in months.collect():
             period = period_of(path)
             try:
                 df = read_source(lake.spark, path)

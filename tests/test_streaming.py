@@ -108,3 +108,21 @@ def test_resent_file_replaces_its_period(spark, sf0001):
     arrivals.run_ingest_stream(lake, landing, checkpoint)
     assert [tuple(r) for r in arrivals.loaded_periods(lake).collect()] == [(2024, 2, 1013)]
     assert [r.source_file for r in lake.history().collect()] == ["tripdata_2024_02", "tripdata_2024_02_resent"]
+
+
+def test_a_month_in_part_files_is_loaded_once_and_whole(spark, sf0001):
+    lake = fresh_lake(spark, "test-stream")
+    landing, checkpoint = arrivals.landing_folder(lake), lake.path("_checkpoints", "revenue")
+    for month in (1, 2):
+        trips = spark.read.parquet(monthly_path(sf0001, 2024, month))
+        trips.repartition(3).write.parquet(monthly_path(landing, 2024, month))
+    for names in ("tripdata_2024_02.parquet", "tripdata_2024_0[1-3].parquet"):
+        revenue.run_daily_revenue_stream(lake, landing, checkpoint, AS_OF, names)
+    assert [(r.source_file, r.rows_written) for r in lake.history().collect()] == [
+        ("tripdata_2024_02", 1004), ("tripdata_2024_01", 1004)
+    ]
+    batch = fresh_lake(spark, "test-batch")
+    jobs.ingest_months(batch, sf0001, [(2024, 1), (2024, 2)])
+    jobs.clean_trips(batch, AS_OF)
+    expected = reporting.daily_revenue(batch.gold_input()).collect()
+    assert_same_rows(revenue.daily_revenue_table(lake).collect(), expected, rel=0)
