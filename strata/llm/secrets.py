@@ -1,10 +1,11 @@
 """Secrets in texts: fixed patterns, and formats learned from labelled credentials.
 
-Credentials are read as strings of character classes.  Their prefix tree is
-folded by state merging: two states become one when the frequencies of ending
-and of every next class do not differ by more than a Hoeffding bound allows,
-there and in all states below.  The result is a probabilistic automaton for
-each kind of credential.  Every long mixed token of a text is then scored by
+Credentials are read as strings of character classes.  Spark counts how often
+all of them step from one class to the next at each place; places and last
+classes are the first states.  These are folded by state merging: two states
+become one when the frequencies of ending and of every next class do not differ
+by more than a Hoeffding bound allows, there and in all states after them.  The
+result is a probabilistic automaton for each kind of credential.  Every long mixed token of a text is then scored by
 how much likelier an automaton makes it than the classes of ordinary tokens.
 """
 
@@ -14,10 +15,11 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+WORD = re.compile(r"[A-Za-z0-9+/_=-]+")
 KINDS = ("assign", "access", "hex", "format")
 
-LABELLED_ROWS = 2000
+# Steps from this place of a token on are counted together.
+LAST_PLACE = 40
 MERGE_CONFIDENCE = 0.05
 # A token is a secret if an automaton makes it likelier than ordinary text by this many nats a character.
 MARGIN = 0.35
@@ -65,6 +69,11 @@ def classes(token: str) -> str:
     return token.translate(_CLASSES)
 
 
+def steps(shape: str) -> Iterator[tuple[int, str, str]]:
+    """Place, last class and next class of every step through a token's classes; its end is an empty class."""
+    return zip((min(i, LAST_PLACE) for i in range(len(shape) + 1)), ["", *shape], [*shape, ""])
+
+
 @dataclass
 class State:
     """A state: how often tokens pass and end here, and where each class leads."""
@@ -76,82 +85,96 @@ class State:
 
 
 class Automaton:
-    """A probabilistic automaton inferred from example tokens by state merging."""
+    """A probabilistic automaton inferred by state merging from how often tokens take each step."""
 
-    def __init__(self, tokens: Iterable[str], confidence: float = MERGE_CONFIDENCE):
+    def __init__(self, taken: dict[tuple[int, str, str], int], confidence: float = MERGE_CONFIDENCE):
         self.states = [State()]
         self.slack = math.sqrt(math.log(2 / confidence) / 2)
-        for token in tokens:
-            self._add(classes(token))
+        known = {(0, ""): 0}
+        for (place, last, symbol), n in sorted(taken.items()):
+            ends = [(place, last)] + [(min(place + 1, LAST_PLACE), symbol)] * bool(symbol)
+            for end in ends:
+                if end not in known:
+                    known[end] = len(self.states)
+                    self.states.append(State())
+            state = self.states[known[ends[0]]]
+            state.passed += n
+            if symbol:
+                state.counts[symbol] += n
+                state.next[symbol] = known[ends[1]]
+            else:
+                state.ended += n
         self._merge_states()
 
-    def _add(self, symbols: str) -> None:
-        at = 0
-        for symbol in symbols:
-            state = self.states[at]
-            state.passed += 1
-            state.counts[symbol] += 1
-            if symbol not in state.next:
-                state.next[symbol] = len(self.states)
-                self.states.append(State())
-            at = state.next[symbol]
-        self.states[at].passed += 1
-        self.states[at].ended += 1
-
-    def _differ(self, hits_a: int, a: int, hits_b: int, b: int) -> bool:
-        return abs(hits_a / a - hits_b / b) > self.slack * (a**-0.5 + b**-0.5)
-
-    def _compatible(self, a: int, b: int) -> bool:
-        pairs = [(a, b)]
-        while pairs:
-            a, b = pairs.pop()
-            one, two = self.states[a], self.states[b]
-            if self._differ(one.ended, one.passed, two.ended, two.passed):
-                return False
-            for symbol in one.next.keys() | two.next.keys():
-                if self._differ(one.counts[symbol], one.passed, two.counts[symbol], two.passed):
-                    return False
-                if symbol in one.next and symbol in two.next:
-                    pairs.append((one.next[symbol], two.next[symbol]))
-        return True
-
-    def _fold(self, into: int, tree: int) -> None:
-        """Add the counts of a subtree to the states it is merged with."""
-        pairs = [(into, tree)]
-        while pairs:
-            a, b = pairs.pop()
+    def _differ(self, a: State, b: State) -> bool:
+        most = self.slack * (a.passed**-0.5 + b.passed**-0.5)
+        return abs(a.ended / a.passed - b.ended / b.passed) > most or any(
+            abs(a.counts[x] / a.passed - b.counts[x] / b.passed) > most for x in a.next.keys() | b.next.keys()
+        )
+
+    def _differing(self) -> set[tuple[int, int]]:
+        """Pairs of states that differ themselves or lead to such a pair by the same classes."""
+        pairs = [(a, b) for b in range(len(self.states)) for a in range(b)]
+        leads: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        waiting = []
+        for a, b in pairs:
             one, two = self.states[a], self.states[b]
-            one.passed += two.passed
-            one.ended += two.ended
-            one.counts.update(two.counts)
-            for symbol, child in two.next.items():
-                if symbol in one.next:
-                    pairs.append((one.next[symbol], child))
-                else:
-                    one.next[symbol] = child
+            if self._differ(one, two):
+                waiting.append((a, b))
+            for symbol in one.next.keys() & two.next.keys():
+                to = tuple(sorted((one.next[symbol], two.next[symbol])))
+                leads.setdefault(to, []).append((a, b))
+        found = set(waiting)
+        while waiting:
+            for pair in leads.get(waiting.pop(), ()):
+                if pair not in found:
+                    found.add(pair)
+                    waiting.append(pair)
+        return found
 
     def _merge_states(self) -> None:
-        settled, waiting = [0], [(0, s) for s in sorted(self.states[0].next)]
-        while waiting:
-            parent, symbol = waiting.pop(0)
-            child = self.states[parent].next[symbol]
-            if child in settled:
-                continue
-            for target in settled:
-                if self._compatible(target, child):
-                    self.states[parent].next[symbol] = target
-                    self._fold(target, child)
-                    known = set(settled)
-                    waiting += [
-                        (s, x)
-                        for s in settled
-                        for x, to in sorted(self.states[s].next.items())
-                        if to not in known and (s, x) not in waiting
-                    ]
+        differing, groups = self._differing(), {s: [s] for s in range(len(self.states))}
+        of = list(range(len(self.states)))
+
+        def joined(a: int, b: int) -> dict[int, int] | None:
+            """Groups that become one with a and b, as the same class must lead to one state; None if any differ."""
+            into = {}
+
+            def root(s: int) -> int:
+                s = of[s]
+                while s in into:
+                    s = into[s]
+                return s
+
+            members, pairs = {}, [(a, b)]
+            while pairs:
+                a, b = sorted(map(root, pairs.pop()))
+                if a == b:
+                    continue
+                one, two = (members.get(g, groups[g]) for g in (a, b))
+                if any((min(x, y), max(x, y)) in differing for x in one for y in two):
+                    return None
+                into[b], members[a] = a, one + two
+                first = {x: to for s in one for x, to in self.states[s].next.items()}
+                pairs += [(first[x], to) for s in two for x, to in self.states[s].next.items() if x in first]
+            return into
+
+        for state in range(1, len(self.states)):
+            for target in range(state):
+                if of[state] != state:
                     break
-            else:
-                settled.append(child)
-                waiting += [(child, s) for s in sorted(self.states[child].next)]
+                if of[target] == target and (target, state) not in differing and (into := joined(target, state)):
+                    for b in sorted(into, reverse=True):
+                        groups[into[b]] = groups[into[b]] + groups.pop(b)
+                    of = [g for _, g in sorted((s, g) for g, held in groups.items() for s in held)]
+        merged = {g: State() for g in groups}
+        for s, state in enumerate(self.states):
+            one = merged[of[s]]
+            one.passed += state.passed
+            one.ended += state.ended
+            one.counts.update(state.counts)
+            one.next |= {x: of[to] for x, to in state.next.items()}
+        self.states = [merged.get(s, State()) for s in range(len(self.states))]
 
     def log_likelihood(self, token: str) -> float:
         """Log probability of a token's classes; unseen steps get a small share."""
@@ -187,19 +210,16 @@ def _mixed(token: str) -> bool:
     return bool(re.search(r"\d.*[A-Za-z].*\d|[A-Za-z].*\d.*[A-Za-z]", token))
 
 
-def train(credentials: list[tuple[str, str]], ordinary: Iterable[str]) -> SecretModel:
-    """Infer an automaton per kind from (kind, token) pairs; ordinary tokens give the contrast."""
-    kinds = sorted({kind for kind, _ in credentials})
-    automata = [Automaton([token for k, token in credentials if k == kind]) for kind in kinds]
+def train(taken: dict[str, dict[tuple[int, str, str], int]]) -> SecretModel:
+    """Infer an automaton per kind from the steps its credentials take; those of ordinary words (kind "") give the contrast."""
     counts: Counter = Counter()
-    for token in ordinary:
-        symbols = " " + classes(token) + " "
-        counts.update(symbols[i : i + 2] for i in range(len(symbols) - 1))
+    for (_, last, symbol), n in taken.get("", {}).items():
+        counts[(last or " ") + (symbol or " ")] += n
     starts = Counter()
     for pair, n in counts.items():
         starts[pair[0]] += n
     pairs = {pair: math.log((n + 0.1) / (starts[pair[0]] + 3)) for pair, n in counts.items()}
-    return SecretModel(automata, pairs, math.log(1e-4))
+    return SecretModel([Automaton(taken[kind]) for kind in sorted(taken) if kind], pairs, math.log(1e-4))
 
 
 def find(text: str, model: SecretModel) -> list[Span]:
@@ -222,31 +242,38 @@ def spans_text(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def labelled_credentials(docs: DataFrame, rows: int = LABELLED_ROWS) -> SecretModel:
-    """Train on the credentials that the patterns label in a bounded sample of texts.
+def labelled_credentials(docs: DataFrame) -> SecretModel:
+    """Train on all credentials that the patterns label, against all words of the texts.
 
-    ``rows`` bounds the texts with a credential that are read, chosen by a hash
-    of the text; only the tokens found and a few ordinary ones leave the tasks.
+    Every different credential and word counts once.  Only the numbers of their
+    steps are collected, which are bounded by places and character classes.
     """
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in batch.column("text").to_pylist():
+                found.update(("assign", m[2]) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6)
+                found.update(("access", m[0]) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20)
+                found.update(("hex", m[0]) for m in HEX_RUN.finditer(text))
+                found.update(("", word) for word in set(WORD.findall(text)))
+            kinds, words = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(words, pa.string())], ["kind", "token"])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken: Counter = Counter()
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                found = patterns(text)
-                out += [("assign", m[2]) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
-                out += [(kind, text[a:b]) for a, b, kind in found if kind != "assign"]
-                words = (w for w in re.findall(r"[A-Za-z0-9+/_=-]+", text[:20000]))
-                out += [("", w) for w in list(words)[:200]]
-            yield pd.DataFrame(out, columns=["kind", "token"], dtype=str)
-
-    likely = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|(?-i:[0-9a-f]{24})"
-    sample = docs.where(F.col("text").rlike(likely)).select("text").distinct()
-    sample = sample.orderBy(F.xxhash64("text")).limit(rows)
-    found = sample.mapInPandas(tokens, "kind string, token string").distinct().toPandas()
-    labelled = found[found["kind"] != ""].sort_values(["kind", "token"])
-    ordinary = found.loc[found["kind"] == "", "token"].sort_values()
-    return train(list(labelled.itertuples(index=False, name=None)), ordinary)
+            for (kind, shape), n in Counter(zip(batch["kind"], map(classes, batch["token"]))).items():
+                for place, last, symbol in steps(shape):
+                    taken[(kind, place if kind else 0, last, symbol)] += n
+        yield pd.DataFrame([(*step, n) for step, n in taken.items()], columns=["kind", "place", "last", "symbol", "n"])
+
+    found = docs.where("text IS NOT NULL").select("text").mapInArrow(tokens, "kind string, token string").distinct()
+    counted = found.mapInPandas(count, "kind string, place int, last string, symbol string, n long")
+    taken: dict[str, dict[tuple[int, str, str], int]] = {}
+    for kind, place, last, symbol, n in counted.groupBy("kind", "place", "last", "symbol").agg(F.sum("n")).collect():
+        taken.setdefault(kind, {})[(place, last, symbol)] = n
+    return train(taken)
 
 
 def secret_spans(docs: DataFrame, model: SecretModel) -> DataFrame:
