@@ -29,6 +29,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -65,6 +67,10 @@ REJECTED_SCHEMA = ", ".join(f"{c} {SILVER_TYPES.get(c, 'string' if c == REASON e
 
 Period = tuple[int, int]
 
+# Files that a task may fill side by side; beyond that, Spark sorts the rest of its rows.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+MONTHS_AT_ONCE = 4
+
 
 def _month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime(year, month, 1)
@@ -410,11 +416,11 @@ class Lakehouse:
         """
         written = f"w{uuid.uuid4().hex[:12]}"
         observed = Observation()
-        df.observe(
+        rows = df.observe(
             observed, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*PICKUP_PERIOD)).alias("periods")
-        ).withColumn("written", F.lit(written)).write.mode("append").partitionBy(*PICKUP_PERIOD, "written").parquet(
-            self.silver_path
-        )
+        ).withColumn("written", F.lit(written))
+        with open_months(self.spark):
+            rows.write.mode("append").partitionBy(*PICKUP_PERIOD, "written").parquet(self.silver_path)
         log = self._read(self.path("silver_writes"))
         held = sorted((r[0], r[1]) for r in observed.get["periods"])
         row = (log.count() if log else 0, written, pickup_periods, held)
@@ -555,6 +561,20 @@ def stamp_lineage(df: DataFrame, period: Period, source_file: str, ingested_at:
     )
 
 
+@contextmanager
+def open_months(spark: SparkSession) -> Iterator[None]:
+    """Let a task write a few months side by side, instead of sorting all its rows by month first.
+
+    Sorted, a task holds its rows in memory or on disk before it writes the first one.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, MONTHS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def order_silver(df: DataFrame) -> DataFrame:
     """Silver columns in published order, extra source columns last."""
     extras = [c for c in df.columns if c not in SILVER_COLUMNS]
