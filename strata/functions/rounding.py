@@ -24,9 +24,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def short_micros(c: Column | str) -> tuple[Column, Column]:
+    """Whether a value is the double nearest to some millionths below 10**15, and these as a whole double.
+
+    Such a double stands for that one decimal, so its millionths need no decimal
+    arithmetic, which takes many times as long.
+    """
+    value = _col(c).try_cast("double")
+    whole = F.rint(value * F.lit(float(MICROS_PER_UNIT)))
+    return (F.abs(whole) < F.lit(1e15)) & (whole / F.lit(float(MICROS_PER_UNIT)) == value), whole
+
+
 def micros(c: Column | str) -> Column:
     """The value as a whole number of millionths (DECIMAL(38,0)), NULL if not finite."""
-    return (_col(c).try_cast("decimal(28,6)") * F.lit(MICROS_PER_UNIT)).try_cast("decimal(38,0)")
+    short, whole = short_micros(c)
+    other = (_col(c).try_cast("decimal(28,6)") * F.lit(MICROS_PER_UNIT)).try_cast("decimal(38,0)")
+    return F.when(short, whole.cast("bigint").cast("decimal(38,0)")).otherwise(other)
 
 
 def half_up_div(numerator: Column, denominator: Column, scale: int) -> Column:
@@ -47,6 +60,14 @@ def half_up_div(numerator: Column, denominator: Column, scale: int) -> Column:
     return F.when(exact, signed.cast("double") / F.lit(float(10**scale))).otherwise(quotient)
 
 
+def short_half_up_div(numerator: Column, denominator: Column, scale: int) -> Column:
+    """``half_up_div`` in 64-bit numbers: numerator * 10**scale within 4 * 10**18, denominator from 1 to 10**15."""
+    magnitude = F.call_function(
+        "div", F.abs(numerator) * F.lit(2 * 10**scale).cast("bigint") + denominator, denominator * F.lit(2).cast("bigint")
+    )
+    return F.when((numerator < 0) & (magnitude != 0), -magnitude).otherwise(magnitude).cast("double") / F.lit(float(10**scale))
+
+
 def exact_sum(c: Column | str, scale: int = 2) -> Column:
     """Aggregate: the exact sum rounded half up to ``scale`` decimals; NULL if no value."""
     return half_up_div(F.sum(micros(c)), F.lit(MICROS_PER_UNIT), scale)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.rounding import MICROS_PER_UNIT, half_up_div, micros
+from strata.functions.rounding import MICROS_PER_UNIT, half_up_div, micros, short_half_up_div
 
 # The 18 columns every monthly trip file must carry, in file order.
 REQUIRED_COLUMNS: tuple[str, ...] = (
@@ -153,26 +153,37 @@ def distance_band(distance: Column) -> Column:
 def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
     """Whole seconds between pickup and dropoff, in minutes rounded half up to 2 decimals."""
     seconds = F.unix_timestamp(dropoff) - F.unix_timestamp(pickup)
-    return half_up_div(seconds, F.lit(60), 2)
+    return short_half_up_div(seconds, F.lit(60).cast("bigint"), 2)
 
 
-def fare_per_mile(fare: Column, distance: Column) -> Column:
+def fare_per_mile(
+    fare: Column, distance: Column, fares: Column | None = None, distances: Column | None = None
+) -> Column:
     """Fare divided by distance, rounded half up to 2 decimals; NULL unless distance > 0.
 
-    Distances with more than six decimals are divided as they are.
+    Distances with more than six decimals are divided as they are.  ``fares`` and
+    ``distances`` are the ``micros`` of both, if the caller has them as columns.
     """
-    whole = micros(distance).cast("double") / F.lit(float(MICROS_PER_UNIT)) == distance
-    exact = half_up_div(micros(fare), micros(distance), 2)
-    return F.when(distance > 0, F.when(whole & exact.isNotNull(), exact).otherwise(F.round(fare / distance, 2)))
+    fares = micros(fare) if fares is None else fares
+    distances = micros(distance) if distances is None else distances
+    whole = distances.cast("double") / F.lit(float(MICROS_PER_UNIT)) == distance
+    short = (F.abs(fares) < F.lit(10**15)) & (distances < F.lit(10**15))
+    quick = short_half_up_div(fares.cast("bigint"), distances.cast("bigint"), 2)
+    exact = F.when(whole & short, quick).when(whole, half_up_div(fares, distances, 2))
+    return F.when(distance > 0, F.coalesce(exact, F.round(fare / distance, 2)))
 
 
 def with_derived_columns(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Add the ten derived Silver columns to standardised, valid trips."""
     pickup = F.col("tpep_pickup_datetime")
-    return df.withColumns(
+    # Columns of their own, as written out at each use they make code too long for Java to compile.
+    exact = df.withColumns({"_fares": micros("fare_amount"), "_distances": micros("trip_distance")})
+    return exact.withColumns(
         {
             "trip_duration_minutes": trip_duration_minutes(pickup, F.col("tpep_dropoff_datetime")),
-            "fare_per_mile": fare_per_mile(F.col("fare_amount"), F.col("trip_distance")),
+            "fare_per_mile": fare_per_mile(
+                *map(F.col, ("fare_amount", "trip_distance", "_fares", "_distances"))
+            ),
             "pickup_date": F.to_date(pickup),
             "pickup_hour": F.hour(pickup),
             "pickup_dow": F.dayofweek(pickup),
@@ -182,4 +193,4 @@ def with_derived_columns(df: DataFrame, processed_at: Column | None = None) -> D
             "is_outlier": F.col("fare_amount") > F.lit(OUTLIER_FARE),
             "silver_processed_at": processed_at if processed_at is not None else F.current_timestamp(),
         }
-    )
+    ).drop("_fares", "_distances")

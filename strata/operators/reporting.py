@@ -237,14 +237,18 @@ def trip_measures(trips: DataFrame) -> DataFrame:
     sets = [list(period + TABLE_KEYS[name]) for name in TABLE_KEYS]
     aggs = [F.count(F.lit(1)).alias("trips")]
     for m in MEASURES:
-        aggs += [F.sum(micros(m)).alias(_sums(m)), F.count(micros(m)).alias(_counts(m))]
+        aggs += [F.sum(m).alias(_sums(m)), F.count(m).alias(_counts(m))]
     table = None
     for name, table_keys in TABLE_KEYS.items():
         hit = F.grouping(table_keys[0]) == 0
         table = F.when(hit, name) if table is None else table.when(hit, name)
     aggs.append(table.alias("gold_table"))
-    with_band = trips.withColumn("distance_band", distance_band(F.col("trip_distance")))
-    return with_band.groupingSets(sets, *period, *keys).agg(*aggs)
+    # Converted before the trips are expanded, so once and not for every table.
+    exact = trips.select(
+        *period, *[k for k in keys if k != "distance_band"], distance_band(F.col("trip_distance")).alias("distance_band"),
+        *[micros(m).alias(m) for m in MEASURES],
+    )
+    return exact.groupingSets(sets, *period, *keys).agg(*aggs)
 
 
 # The columns of ``trip_measures``, so that its stored rows can be read when there are none.

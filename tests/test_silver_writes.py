@@ -1,6 +1,11 @@
-"""Silver is written without sorting whole tasks."""
+"""Silver is written without sorting whole tasks or code that Java leaves uncompiled."""
 
+import re
+
+from strata.functions.trips import with_derived_columns
+from strata.operators.standardize import standardize
 from strata.sources.lakehouse import OPEN_FILES, open_months
+from tests.trip_rows import TRIPS, raw_frame
 
 
 def test_months_are_written_side_by_side(spark):
@@ -8,3 +13,10 @@ def test_months_are_written_side_by_side(spark):
     with open_months(spark):
         assert int(spark.conf.get(OPEN_FILES)) > 1
     assert spark.conf.get(OPEN_FILES) == before
+
+
+def test_derived_columns_fit_a_method_that_java_compiles(spark, capsys):
+    # Methods of 8,000 bytes or more stay interpreted.
+    with_derived_columns(standardize(raw_frame(spark, TRIPS))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
