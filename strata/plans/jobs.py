@@ -19,7 +19,7 @@ from strata.operators import quality
 from strata.operators.cleaning import REASON, RULE_NAMES, audit_summary, classify, cleaning_audit, drop_duplicate_trips
 from strata.operators.reporting import GOLD_TABLES, order_columns, tables_from_measures, trip_measures
 from strata.operators.standardize import validate_required_columns
-from strata.sources.lakehouse import Lakehouse, Period
+from strata.sources.lakehouse import Lakehouse, Period, gathered_by_month
 from strata.sources.monthly import DEFAULT_PATTERN, find_month, monthly_path, read_source, source_name
 from strata.sources.monthly import period as as_period
 
@@ -137,7 +137,8 @@ def clean_trips(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> Data
     valid = classified.where(F.col(REASON).isNull()).drop(REASON).observe(
         valid_seen, F.count(F.lit(1)).alias("valid_rows")
     )
-    silver = with_derived_columns(drop_duplicate_trips(valid), F.lit(_now()))
+    # Derived after the trips are gathered, so that less is shuffled.
+    silver = with_derived_columns(gathered_by_month(drop_duplicate_trips(valid)), F.lit(_now()))
     silver_rows = lake.write_silver(silver)
     lake.mark("silver", version)
 
@@ -190,7 +191,7 @@ def refresh_pickup_periods(
     if not periods:
         return 0
     valid = classify(lake.bronze_for_cleaning(pickup_periods=periods), as_of).where(F.col(REASON).isNull())
-    silver = with_derived_columns(drop_duplicate_trips(valid.drop(REASON)), F.lit(_now()))
+    silver = with_derived_columns(gathered_by_month(drop_duplicate_trips(valid.drop(REASON))), F.lit(_now()))
     return lake.write_silver(silver, pickup_periods=periods)
 
 

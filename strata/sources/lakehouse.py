@@ -401,12 +401,13 @@ class Lakehouse:
         return int(observed.get["rows"])
 
     def write_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
-        """Write Silver by pickup period, all of it or only ``pickup_periods``; returns rows written."""
+        """Write Silver by pickup period, all of it or only ``pickup_periods``; returns rows written.
+
+        ``df`` comes from ``gathered_by_month``, so that a month fills few files.
+        """
         ordered = order_silver(df)
         self._record_silver_schema(ordered.schema, keep_extras=pickup_periods is not None)
-        # A month's rows meet in few tasks, and so in few files; large months are split by size.
-        gathered = ordered.hint("rebalance", *[F.col(c) for c in PICKUP_PERIOD])
-        return self.switch_silver(gathered, pickup_periods)
+        return self.switch_silver(ordered, pickup_periods)
 
     def switch_silver(self, df: DataFrame, pickup_periods: list[Period] | None = None) -> int:
         """Write rows to new folders as they are dealt to tasks, then let them replace the periods' old ones.
@@ -575,6 +576,13 @@ def open_months(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(OPEN_FILES, before)
 
 
+def gathered_by_month(trips: DataFrame) -> DataFrame:
+    """Bring trips of one pickup month together in few tasks; large months are split by size."""
+    pickup = F.col("tpep_pickup_datetime")
+    dated = trips.withColumns(dict(zip(PICKUP_PERIOD, (F.year(pickup), F.month(pickup)))))
+    return dated.hint("rebalance", *[F.col(c) for c in PICKUP_PERIOD])
+
+
 def order_silver(df: DataFrame) -> DataFrame:
     """Silver columns in published order, extra source columns last."""
     extras = [c for c in df.columns if c not in SILVER_COLUMNS]

@@ -1,10 +1,10 @@
-"""Silver is written without sorting whole tasks or code that Java leaves uncompiled."""
+"""Silver is written without sorting whole tasks, shuffling derived columns or code that Java leaves uncompiled."""
 
 import re
 
 from strata.functions.trips import with_derived_columns
 from strata.operators.standardize import standardize
-from strata.sources.lakehouse import OPEN_FILES, open_months
+from strata.sources.lakehouse import OPEN_FILES, gathered_by_month, open_months
 from tests.trip_rows import TRIPS, raw_frame
 
 
@@ -15,6 +15,12 @@ def test_months_are_written_side_by_side(spark):
     assert spark.conf.get(OPEN_FILES) == before
 
 
+def test_derived_columns_are_not_shuffled(spark, capsys):
+    with_derived_columns(gathered_by_month(standardize(raw_frame(spark, TRIPS)))).explain()
+    above, below = capsys.readouterr().out.split("Exchange", 1)
+    assert "AS _fares" in above and "AS _fares" not in below
+
+
 def test_derived_columns_fit_a_method_that_java_compiles(spark, capsys):
     # Methods of 8,000 bytes or more stay interpreted.
     with_derived_columns(standardize(raw_frame(spark, TRIPS))).explain("codegen")
