@@ -108,7 +108,8 @@ class PieceCodec:
             raise ValueError("the model must mark white space before words")
         if any(MARK in p.piece.lstrip(MARK) for p in proto.pieces):
             raise ValueError("the model has pieces that reach over several words")
-        self.sizes = [1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces]
+        self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces], dtype=np.int64)
+        self.names = [str(i) for i in range(len(proto.pieces))]
         # The text is already normalised when it is segmented.
         rules.precompiled_charsmap = b""
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
@@ -125,11 +126,6 @@ class PieceCodec:
         With ``prefix``, a space that stands for no source byte comes first.
         """
         data = text.encode()
-        word = text.lstrip(" ")
-        if self.by_chunk and not prefix and word.isascii() and " " not in word:
-            # Every letter stands for itself; each space in front becomes a mark of three bytes.
-            spaces = len(text) - len(word)
-            return MARK * spaces + word, [*[i // 3 for i in range(3 * spaces)], *range(spaces, len(text) + 1)]
         at, out, source = 0, bytearray(), []
         while at < len(data):
             hit = self.map.longest(data, at)
@@ -164,24 +160,57 @@ class PieceCodec:
             return []
         return CHUNK.findall(" " * self.prefix + text) if self.by_chunk else [text]
 
-    def _sizes(self, form: str, ids: list[int]) -> list[int]:
-        """Bytes of the normalised text that each piece stands for."""
-        if self.unknown in ids:
-            return [len(p.surface.encode()) for p in self.segmenter.encode(form, return_type="proto").pieces]
-        return [self.sizes[i] for i in ids]
+    def _normalized(self, chunks: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Chunks in normalised form, with the source byte that each byte and each end of them stands for.
+
+        Source bytes are counted through all chunks.  The last array tells
+        where each chunk begins in the one before.
+        """
+        if not self.by_chunk:
+            normal = [self.normalize(x, self.prefix) for x in chunks]
+            source = [np.array(x, dtype=np.int64) for _, x in normal]
+            before = np.cumsum([0, *[len(x.encode()) + 1 for x in chunks]])
+            begins = np.cumsum([0, *map(len, source)])
+            return [x for x, _ in normal], np.concatenate([x + n for x, n in zip(source, before)]), begins[:-1]
+        # Every character stands for itself, but a space becomes a mark.
+        encoded = [x.encode() for x in chunks]
+        data = np.frombuffer(b"\n".join([*encoded, b""]), dtype=np.uint8)
+        character = np.maximum.accumulate(np.where(data & 0xC0 == 0x80, 0, np.arange(len(data))))
+        widths = np.where(data == 32, len(MARK.encode()), 1)
+        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)
+        begins = np.concatenate(([0], np.cumsum(widths)[ends[:-1] - 1]))
+        return [x.replace(" ", MARK) for x in chunks], np.repeat(character, widths), begins
 
     def _learn(self, chunks: set[str]) -> dict[str, Segment]:
         """Segments of the given chunks; short ones are kept for later texts."""
         new = list(chunks)
-        normal = [self.normalize(x, self.prefix and not self.by_chunk) for x in new]
-        found = self.segmenter.encode([x for x, _ in normal], num_threads=1)
+        if not new:
+            return {}
+        forms, source, begins = self._normalized(new)
+        found = self.segmenter.encode(forms, num_threads=1)
         # A leading piece keeps the decoder from trimming the space of the chunk itself.
-        decoded = self.decoder.decode([[self.lead, *x] for x in found])
-        segments = {}
-        for chunk, (form, source), ids, text in zip(new, normal, found, decoded):
-            bounds = [source[at] for at in itertools.accumulate(self._sizes(form, ids), initial=0)]
-            widths = struct.pack(f"<{len(ids)}q", *[b - a for a, b in itertools.pairwise(bounds)])
-            segments[chunk] = Segment(len(ids), ",".join(map(str, ids)), text[len(self.lead_text) :], bounds[0], widths)
+        decoded = self.decoder.decode([[self.lead, *x] for x in found], num_threads=1)
+
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        last = np.cumsum(count)
+        ids = np.fromiter(itertools.chain.from_iterable(found), np.int64, last[-1])
+        sizes = self.sizes[ids]
+        # An unknown piece is as long as the text it stands for.
+        for i in np.unique(np.searchsorted(last, np.flatnonzero(ids == self.unknown), side="right")).tolist():
+            pieces = self.segmenter.encode(forms[i], return_type="proto").pieces
+            sizes[last[i] - count[i] : last[i]] = [len(p.surface.encode()) for p in pieces]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ends = ends[1:] + np.repeat(begins - ends[last - count], count)
+        widths = (source[ends] - source[ends - sizes]).astype("<i8").tobytes()
+        first = np.zeros(len(new), dtype=np.int64)
+        if not self.by_chunk:
+            first = source[begins] - np.cumsum([0, *[len(x.encode()) + 1 for x in new[:-1]]])
+
+        names, skip = self.names, len(self.lead_text)
+        segments = {
+            chunk: Segment(len(own), ",".join([names[i] for i in own]), text[skip:], begin, widths[8 * (end - len(own)) : 8 * end])
+            for chunk, own, text, begin, end in zip(new, found, decoded, first.tolist(), last.tolist())
+        }
         if len(self.chunks) + len(new) > KEPT_CHUNKS:
             self.chunks.clear()
         self.chunks.update((x, segments[x]) for x in segments if len(x) <= KEPT_CHARS)
