@@ -173,7 +173,9 @@ def _postings(
     """The keys under which lines meet.
 
     A rare word is its own key.  ``place`` is the position of the key's first
-    word and ``before`` the word in front of it (0: none).  ``bits0`` tells
+    word and ``before`` the word in front of it (0: none).  Numbers of 32 bits
+    share a column, as fewer columns are less to shuffle: ``line_n`` holds the
+    line and its number of words, ``place_before`` the other two.  ``bits0`` tells
     for 64 groups of words whether the line has an odd number of them: two
     lines differ in at least as many words as in bits.  Lines of LONG words or
     more have 256 groups, whose other three quarters are in bits1 to bits3;
@@ -182,7 +184,7 @@ def _postings(
     one word more or less makes them dissimilar have no keys, as the sets
     given are distinct.
     """
-    schema = "key long, doc_id long, line int, n int, place int, before int"
+    schema = "key long, doc_id long, line_n long, place_before long"
     schema += ", bits0 long, bits1 long, bits2 long, bits3 long"
 
     def threes(row: np.ndarray, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -227,14 +229,22 @@ def _postings(
                 hit = np.flatnonzero(only[at >> np.uint64(3)] >> (at % np.uint64(8)).astype(np.uint8) & 1)
                 row, keys, place, before = row[hit], keys[hit], place[hit], before[hit]
             ids, lines = batch.column("doc_id").to_numpy()[row], batch.column("line").to_numpy()[row]
-            small = [x.astype(np.int32) for x in (size[row], place)]
-            columns = [keys.view(np.int64), ids, lines, *small, before.view(np.int32)]
+            columns = [keys.view(np.int64), ids, _joined(lines, size[row]), _joined(place, before)]
             columns += [x[row].view(np.int64) for x in bits]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in schema.split(", ")])
 
     return sets.select("doc_id", "line", "words").mapInArrow(run, schema)
 
 
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two columns of numbers of up to 32 bits as one."""
+    return high.astype(np.int64) << 32 | low.astype(np.int64)
+
+
+def _parted(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return both >> 32, both & 0xFFFFFFFF
+
+
 def _differing(bits: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """In how many of 256 groups of words the long lines a and b differ."""
     total, *parts = (x[a] ^ x[b] for x in bits)
@@ -268,8 +278,9 @@ def _meet(similarity: float, every: bool):
             yield from pairs(rows.iloc[:end])
 
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        keys, n, before = rows["key"].to_numpy(), rows["n"].to_numpy().astype(np.int64), rows["before"].to_numpy()
-        rest = n - rows["place"].to_numpy()
+        keys, (line, n) = rows["key"].to_numpy(), _parted(rows["line_n"].to_numpy())
+        place, before = _parted(rows["place_before"].to_numpy())
+        rest = n - place
         bits = [rows[f"bits{i}"].to_numpy().view(np.uint64) for i in range(4)]
         first = np.searchsorted(keys, keys)
         wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
@@ -298,9 +309,9 @@ def _meet(similarity: float, every: bool):
             yield pd.DataFrame(
                 {
                     "doc_id": rows["doc_id"].to_numpy()[b],
-                    "line": rows["line"].to_numpy()[b],
+                    "line": line[b],
                     "of_doc": rows["doc_id"].to_numpy()[a],
-                    "of_line": rows["line"].to_numpy()[a],
+                    "of_line": line[a],
                     "more": listed[b] > LISTED,
                 }
             )
@@ -338,7 +349,7 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     place = ["doc_id", "line"]
 
     def met(rows: DataFrame, every: bool) -> DataFrame:
-        ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "line")
+        ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "line_n")
         return ordered.mapInPandas(_meet(similarity, every), schema)
 
     pairs = stored(met(postings, False), "line-pairs")
@@ -348,6 +359,7 @@ def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     if not undecided.isEmpty():
         keys = _key_filter(_postings(sets.join(undecided, place, "left_semi"), ranking, similarity))
         marked = _postings(sets, ranking, similarity, only=keys)
+        marked = marked.withColumn("line", F.shiftright("line_n", 32).cast("int"))
         marked = marked.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
         pairs = stored(met(marked, True).drop("more"), "line-pairs")
         repeats = repeats.union(_verified(pairs, sets, similarity))
