@@ -71,6 +71,10 @@ Period = tuple[int, int]
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS_AT_ONCE = 4
 
+# How much of stored trips a task reads, and the size of the row groups that allow it.
+READ_AT_ONCE = "spark.sql.files.maxPartitionBytes"
+STRETCH_BYTES = 16 * 1024 * 1024
+
 
 def _month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime(year, month, 1)
@@ -281,7 +285,7 @@ class Lakehouse:
             missing("fare_amount").alias("fare_nulls"),
             missing("tpep_pickup_datetime").alias("pickup_nulls"),
             F.collect_set(F.when(may_be_valid(), month)).alias("pickups"),
-        ).write.parquet(self.path(folder))
+        ).write.option("parquet.block.size", STRETCH_BYTES).parquet(self.path(folder))
         seen = observed.get
         return {
             "written_at": ingested_at,
@@ -420,7 +424,7 @@ class Lakehouse:
         rows = df.observe(
             observed, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*PICKUP_PERIOD)).alias("periods")
         ).withColumn("written", F.lit(written))
-        with open_months(self.spark):
+        with open_months(self.spark), short_reads(self.spark):
             rows.write.mode("append").partitionBy(*PICKUP_PERIOD, "written").parquet(self.silver_path)
         log = self._read(self.path("silver_writes"))
         held = sorted((r[0], r[1]) for r in observed.get["periods"])
@@ -568,12 +572,30 @@ def open_months(spark: SparkSession) -> Iterator[None]:
 
     Sorted, a task holds its rows in memory or on disk before it writes the first one.
     """
-    before = spark.conf.get(OPEN_FILES)
-    spark.conf.set(OPEN_FILES, MONTHS_AT_ONCE)
+    with _set(spark, OPEN_FILES, MONTHS_AT_ONCE):
+        yield
+
+
+@contextmanager
+def short_reads(spark: SparkSession) -> Iterator[None]:
+    """Let tasks read trips in short stretches.
+
+    Duplicates are first sought among the trips that a task reads, which it
+    sorts for that.  In memory they take over ten times their stored size, so
+    longer stretches would be sorted on disk.
+    """
+    with _set(spark, READ_AT_ONCE, STRETCH_BYTES):
+        yield
+
+
+@contextmanager
+def _set(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(OPEN_FILES, before)
+        spark.conf.set(name, before)
 
 
 def gathered_by_month(trips: DataFrame) -> DataFrame:
