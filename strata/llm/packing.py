@@ -12,14 +12,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
 import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,33 +35,44 @@ from strata.llm.tables import stored
 CAPACITY = 2048
 END_ID = 0
 KEPT_WORDS = 500_000
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 23
 SIDE_BY_SIDE = 2000
 LONG_WORD = 64
-# Punctuation that ends words.
-CLOSING = ".,;:!?"
+UP_TO_PUNCTUATION = f"(?s)^.*[^{re.escape(punctuation)}]"
+NOTHING = pa.scalar(b"", pa.large_binary())
+
+
+def stays_letters(word: str) -> bool:
+    """Whether a word is all letters in normal form; some letters become a letter and a mark there.
+
+    A tokenizer takes such a mark together with the punctuation behind it.
+    """
+    return normalize("NFC", word.lower()).isalpha()
 
 
 class WordTokenizer:
-    """Ids of whole texts; every distinct word is tokenised once and kept as little-endian bytes.
+    """Ids of whole texts; each distinct word is tokenised once and its ids kept as little-endian bytes.
 
     That needs a tokenizer whose tokens stay within a word, marks the last one
-    of each, and takes closing punctuation apart.  Any other tokenizer is given
-    the texts as they are.
+    of each, and takes punctuation behind a word apart.  Any other tokenizer is
+    given the texts as they are.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        letters = filter(str.isalpha, map(chr, range(sys.maxunicode + 1)))
+        self.marked = f"[{''.join(letter for letter in letters if not stays_letters(letter))}]"
         self.by_word = bool(suffix) and all(
             b"".join(self._ids(parts)) == self._ids([text])[0]
             for text, parts in (
                 ("Some, words\nand\tmore?!", ["some", ",", "words", "and\tmore", "?!"]),
                 (" two  gaps. ", ["two", "gaps", "."]),
+                *((f"Word{mark}{mark}. and", ["word", f"{mark}{mark}.", "and"]) for mark in punctuation),
             )
         )
 
@@ -72,29 +89,44 @@ class WordTokenizer:
             ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
             if len(ends) == len(group):
                 found += [ids[i:j] for i, j in zip([0, *ends], ends)]
-            else:  # a letter that lower case turns into several characters
+            else:  # a letter that the tokenizer does not take for one
                 found += self._ids(group)
         return found
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words; those of letters and closing punctuation are put together from both."""
-        plain, other, letters, ends = [], [], set(), {""}
-        for word in words:
-            core = word.rstrip(CLOSING)
-            if core.isalpha():
-                end = word[len(core) :]
-                core = core.lower() if core.isascii() else core
-                plain.append((word, core, end))
-                letters.add(core)
-                ends.add(end)
-            else:
-                other.append(word)
-        cores, marks = list(letters), list(ends)
-        of_core = dict(zip(cores, self._letters(cores)))
-        of_end = dict(zip(marks, self._ids(marks)))
-        learned = {word: of_core[core] + of_end[end] for word, core, end in plain}
-        learned.update(zip(other, self._ids(other)))
-        return learned
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        """Ids of words, or of letters or punctuation alone; each distinct one is looked up once."""
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in distinct if part not in self.known]
+        letters = [part for part in new if stays_letters(part)]
+        other = list(set(new).difference(letters))
+        self.known.update(zip(letters, self._letters(letters)))
+        self.known.update(zip(other, self._ids(other)))
+        ids = [self.known[part] for part in distinct]
+        if len(self.known) > KEPT_WORDS:
+            self.known = {part: own for part, own in zip(distinct, ids) if len(part) <= LONG_WORD}
+        else:
+            for part in new:
+                if len(part) > LONG_WORD:
+                    del self.known[part]
+        return pa.array(ids, pa.large_binary()).take(coded.indices)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Ids of words; letters and the punctuation behind them are looked up apart."""
+        cores = pc.utf8_rtrim(words, punctuation)
+        plain = pc.and_not(pc.utf8_is_alpha(cores), pc.match_substring_regex(cores, self.marked))
+        ends = pc.if_else(plain, pc.replace_substring_regex(words, UP_TO_PUNCTUATION, ""), "")
+        cores = pc.if_else(plain, pc.ascii_lower(cores), words)
+        return pc.binary_join_element_wise(self._of_parts(cores), self._of_parts(ends), NOTHING)
+
+    def _of_texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts, put together from those of their distinct words."""
+        lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        words = pc.split_pattern(lines, " ")
+        coded = words.flatten().dictionary_encode()
+        ids = self._of_words(coded.dictionary).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), NOTHING)
+        return joined.to_numpy(zero_copy_only=False).tolist()
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as unsigned 32-bit little-endian integers."""
@@ -102,22 +134,14 @@ class WordTokenizer:
             for text in texts:
                 yield self._ids([text])[0]
             return
-        held: list[list[str]] = []
+        held: list[str] = []
         size = 0
         for i, text in enumerate(texts):
-            held.append(text.replace("\n", " ").split(" "))
+            held.append(text)
             size += len(text)
             if size >= GROUP_CHARS or i == len(texts) - 1:
-                new = list(set().union(*held).difference(self.words))
-                if len(self.words) + len(new) > KEPT_WORDS:
-                    self.words.clear()
-                    new = list(set().union(*held))
-                self.words.update(self._learn(new))
-                for words in held:
-                    yield b"".join(map(self.words.__getitem__, words))
+                yield from self._of_texts(held)
                 held, size = [], 0
-                if len(self.words) > KEPT_WORDS or any(len(word) > LONG_WORD for word in new):
-                    self.words = {w: ids for w, ids in self.words.items() if len(w) <= LONG_WORD}
 
 
 @lru_cache(maxsize=2)
