@@ -143,7 +143,8 @@ def clean_trips(lake: Lakehouse, as_of: str | dt.datetime | None = None) -> Data
     lake.mark("silver", version)
 
     counts = dict(rejected_seen.get)
-    valid_rows = int(valid_seen.get["valid_rows"])
+    # Spark drops the count from the plan once it finds that no valid row is left to gather.
+    valid_rows = int(valid_seen.get["valid_rows"]) if silver_rows else 0
     row = (valid_rows + sum(counts.values()), silver_rows, valid_rows, *[counts[n] for n in RULE_NAMES])
     schema = "bronze_rows bigint, silver_rows bigint, _valid_rows bigint, " + ", ".join(
         f"{n} bigint" for n in RULE_NAMES
