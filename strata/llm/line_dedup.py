@@ -35,19 +35,22 @@ LISTED = 2
 LONG = 48
 KEY_BITS = 22
 ROWS_AT_ONCE = 200_000
+POSTINGS_AT_ONCE = 400_000
+GROUPS_PER_PARTITION = 4
+WORDS_PER_GROUP = 1 << 21
 _CHUNKS = 16
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
-def _word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of all words, summed over a fixed number of hash buckets."""
+def _word_counts(sets: DataFrame) -> np.ndarray:
+    """Numbers of sets that have each word, summed over a fixed number of hash buckets."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for block in word_blocks(batch["text"].tolist(), lower=True):
-                total += np.bincount(_bucket(_tokens(block)), minlength=BUCKETS)
+            total += np.bincount(_bucket(_unpacked(batch.column("words"))[0]), minlength=BUCKETS)
         parts = [x.tobytes() for x in total.reshape(_CHUNKS, -1)]
-        yield pd.DataFrame({"part": range(_CHUNKS), "counts": parts})
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(_CHUNKS), pa.int32()), "counts": parts})
 
     def add(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS // _CHUNKS, dtype=np.int64)
@@ -57,7 +60,7 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"part": [key[0]], "counts": [total.tobytes()]})
 
     schema = "part int, counts binary"
-    parts = docs.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema).collect()
+    parts = sets.select("words").mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()
     total = np.zeros((_CHUNKS, BUCKETS // _CHUNKS), dtype=np.int64)
     for row in parts:
         total[row["part"]] = np.frombuffer(row["counts"], dtype=np.int64)
@@ -90,6 +93,11 @@ class Ranking(NamedTuple):
         """Tokens renumbered one to one, so that rarer words have smaller numbers."""
         return self.place[_bucket(tokens)] << np.uint32(32 - BUCKET_BITS) | tokens >> np.uint32(BUCKET_BITS)
 
+    def ordered(self, tokens: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Codes of consecutive sets of tokens, ascending within each set."""
+        row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+        return np.sort(row << np.uint64(32) | self.codes(tokens)).astype(np.uint32)
+
     def often(self, codes: np.ndarray) -> np.ndarray:
         return codes >> np.uint32(32 - BUCKET_BITS) >= self.frequent
 
@@ -119,25 +127,30 @@ def line_sets(block: WordBlock, words: np.ndarray) -> LineSets:
     return LineSets(text + block.start, line - before[text], size, both.astype(np.uint32))
 
 
-def _packed(words: np.ndarray, size: np.ndarray) -> pa.Array:
-    offsets = np.concatenate(([0], np.cumsum(4 * size))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+def _packed(numbers: np.ndarray, size: np.ndarray) -> pa.Array:
+    """A binary column whose values hold ``size`` consecutive numbers each."""
+    offsets = np.concatenate(([0], np.cumsum(numbers.itemsize * size))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
 
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and sizes of the sets in a binary column."""
-    size = np.diff(np.frombuffer(packed.buffers()[1], dtype=np.int32)[packed.offset :][: len(packed) + 1]) // 4
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint32), size
+    if not len(packed):
+        return np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int32)
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[packed.offset :][: len(packed) + 1]
+    size = np.diff(offsets) // 4
+    return np.frombuffer(data, dtype=np.uint32, offset=offsets[0], count=size.sum()), size
 
 
-def _first_lines(docs: DataFrame, ranking: Ranking) -> DataFrame:
-    """Distinct word sets, rarest words first, with the place of the first line that has them."""
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """Distinct word sets with the place of the first line that has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in word_blocks(batch.column("text").to_pylist(), lower=True):
-                sets = line_sets(block, ranking.codes(_tokens(block)))
+                sets = line_sets(block, _tokens(block))
                 if not len(sets.size):
                     continue
                 begins = np.cumsum(sets.size) - sets.size
@@ -167,154 +180,190 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
+# What is known of a line under a key.  ``n`` is its number of words, ``place`` the position of the key's
+# first word and ``before`` the word in front of it (0: none).  ``bits0`` tells for 64 groups of words
+# whether the line has an odd number of them: two lines differ in at least as many words as in bits.
+# Lines of LONG words or more have 256 groups, whose other three quarters are in bits1 to bits3; bits0 is
+# the sum of all four, so that it can be compared with that of any line.  Partners are sought for lines
+# that are ``open``.
+POSTING = {
+    "key": np.uint64,
+    "doc_id": np.int64,
+    "line": np.int32,
+    "n": np.int32,
+    "place": np.int32,
+    "before": np.uint32,
+    "bits0": np.uint64,
+    "bits1": np.uint64,
+    "bits2": np.uint64,
+    "bits3": np.uint64,
+    "open": np.int32,
+}
+# Fields are stored in parts of 16 bits, a column for each: the upper ones are mostly 0, which compresses well.
+_COLUMNS = {name: [f"{name}_{i}" for i in range(np.dtype(kind).itemsize // 2)] for name, kind in POSTING.items()}
+
+
+def _threes(row: np.ndarray, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys of all threes of the words of a line; lines with equally many words at a time."""
+    count = np.bincount(row)
+    begins = np.cumsum(count) - count
+    hashed = mix(words.astype(np.uint64))
+    for many in np.unique(count[count >= 3]).tolist():
+        chosen = np.array(list(itertools.combinations(range(many), 3)))
+        lines = np.flatnonzero(count == many)
+        for some in np.array_split(lines, 1 + len(lines) * len(chosen) // ROWS_AT_ONCE):
+            a, b, c = (begins[some][:, None] + x for x in chosen.T)
+            keys = mix(mix(hashed[a] + words[b]) + words[c]).ravel()
+            yield np.repeat(some, len(chosen)), keys, place[a].ravel(), np.zeros(len(keys), dtype=np.uint32)
+
+
+def _keys(words: np.ndarray, size: np.ndarray, ranking: Ranking, similarity: float) -> tuple[np.ndarray, ...]:
+    """The keys under which lines meet: line, key, place and word before, as in POSTING.
+
+    ``words`` are ranked, the rarest of each line first.  A rare word is its
+    own key.  Lines so short that one word more or less makes them dissimilar
+    have no keys, as the sets given are distinct.
+    """
+    begins = np.cumsum(size) - size
+    common = np.ceil(similarity * size - 1e-9).astype(np.int64)  # with any similar line, at least
+    spare = np.where(np.floor(size / similarity + 1e-9) > size, size - common, -3)
+    row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
+    often = ranking.often(words)
+    # Where fewer than three common words can do, frequent words serve alone, too.
+    at = np.flatnonzero((place <= spare[row]) & (~often | (common[row] < 3)))
+    before = np.where(place[at] > 0, words[at - 1], np.uint32(0))
+    parts = [(row[at], words[at].astype(np.uint64), place[at], before)]
+    wide = np.flatnonzero(often & (place < spare[row] + 3))
+    parts.extend(_threes(row[wide], words[wide], place[wide]))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _open_keys(sets: DataFrame, ranking: Ranking, similarity: float) -> DataFrame:
+    """All keys of the given lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, size = _unpacked(batch.column("words"))
+            keys = _keys(ranking.ordered(words, size), size, ranking, similarity)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+    return sets.select("words").mapInArrow(run, "key long")
+
+
 def _postings(
-    sets: DataFrame, ranking: Ranking, similarity: float, only: np.ndarray | None = None
+    sets: DataFrame, ranking: Ranking, similarity: float, groups: int, only: np.ndarray | None = None
 ) -> DataFrame:
-    """The keys under which lines meet.
-
-    A rare word is its own key.  ``place`` is the position of the key's first
-    word and ``before`` the word in front of it (0: none).  Numbers of 32 bits
-    share a column, as fewer columns are less to shuffle: ``line_n`` holds the
-    line and its number of words, ``place_before`` the other two.  ``bits0`` tells
-    for 64 groups of words whether the line has an odd number of them: two
-    lines differ in at least as many words as in bits.  Lines of LONG words or
-    more have 256 groups, whose other three quarters are in bits1 to bits3;
-    bits0 is the sum of all four, so that it can be compared with that of any
-    line.  ``only`` is a bitmap of the keys that matter.  Lines so short that
-    one word more or less makes them dissimilar have no keys, as the sets
-    given are distinct.
+    """Lines under each of their keys, dealt into groups by key.
+
+    A row has many lines of one group, with the fields of POSTING in packed
+    columns.  ``only`` is a bitmap of the keys that matter.
     """
-    schema = "key long, doc_id long, line_n long, place_before long"
-    schema += ", bits0 long, bits1 long, bits2 long, bits3 long"
-
-    def threes(row: np.ndarray, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Keys of all threes of the words of a line; lines with equally many words at a time."""
-        count = np.bincount(row)
-        begins = np.cumsum(count) - count
-        hashed = mix(words.astype(np.uint64))
-        for many in np.unique(count[count >= 3]).tolist():
-            chosen = np.array(list(itertools.combinations(range(many), 3)))
-            lines = np.flatnonzero(count == many)
-            for some in np.array_split(lines, 1 + len(lines) * len(chosen) // ROWS_AT_ONCE):
-                a, b, c = (begins[some][:, None] + x for x in chosen.T)
-                keys = mix(mix(hashed[a] + words[b]) + words[c]).ravel()
-                yield np.repeat(some, len(chosen)), keys, place[a].ravel(), np.zeros(len(keys), dtype=np.uint32)
+
+    def found(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        words, size = _unpacked(batch.column("words"))
+        words = ranking.ordered(words, size)
+        row, keys, place, before = _keys(words, size, ranking, similarity)
+        if only is not None:
+            at = keys % np.uint64(1 << KEY_BITS)
+            hit = np.flatnonzero(only[at >> np.uint64(3)] >> (at % np.uint64(8)).astype(np.uint8) & 1)
+            row, keys, place, before = row[hit], keys[hit], place[hit], before[hit]
+        hashed, begins = mix(words.astype(np.uint64) + np.uint64(1)), np.cumsum(size) - size
+        bit, quarter = np.uint64(1) << (hashed >> np.uint64(58)), hashed >> np.uint64(56) & np.uint64(3)
+        quarter[np.repeat(size < LONG, size)] = 0
+        bits = [np.bitwise_xor.reduceat(bit, begins)]
+        bits += [np.bitwise_xor.reduceat(np.where(quarter == i, bit, np.uint64(0)), begins) for i in (1, 2, 3)]
+        ids, lines = batch.column("doc_id").to_numpy(), batch.column("line").to_numpy()
+        is_open = batch.column("open").to_numpy(zero_copy_only=False)
+        columns = [keys, ids[row], lines[row], size[row], place, before, *(x[row] for x in bits), is_open[row]]
+        return {name: x.astype(POSTING[name], copy=False) for name, x in zip(POSTING, columns)}
+
+    def dealt(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        group = np.concatenate([x["key"] for x in held]) % np.uint64(groups)
+        order = np.argsort(group)
+        number, size = np.unique(group[order], return_counts=True)
+        columns = {"group": pa.array(number.astype(np.int32))}
+        for name, parts in _COLUMNS.items():
+            values = np.concatenate([x[name] for x in held])[order].view(np.uint16).reshape(len(order), -1)
+            columns |= {part: _packed(values[:, i].copy(), size) for i, part in enumerate(parts)}
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            words, size = _unpacked(batch.column("words"))
-            meets = np.floor(size / similarity + 1e-9) > size
-            if not meets.any():
-                continue
-            batch, words, size = batch.filter(pa.array(meets)), words[np.repeat(meets, size)], size[meets]
-            begins = np.cumsum(size) - size
-            hashed = mix(words.astype(np.uint64) + np.uint64(1))
-            bit, quarter = np.uint64(1) << (hashed >> np.uint64(58)), hashed >> np.uint64(56) & np.uint64(3)
-            quarter[np.repeat(size < LONG, size)] = 0
-            bits = [np.bitwise_xor.reduceat(bit, begins)]
-            bits += [np.bitwise_xor.reduceat(np.where(quarter == i, bit, np.uint64(0)), begins) for i in (1, 2, 3)]
-            common = np.ceil(similarity * size - 1e-9).astype(np.int64)  # with any similar line, at least
-            spare = size - common
-            row, place = np.repeat(np.arange(len(size)), size), np.arange(len(words)) - np.repeat(begins, size)
-            often = ranking.often(words)
-            # Where fewer than three common words can do, frequent words serve alone, too.
-            at = np.flatnonzero((place <= spare[row]) & (~often | (common[row] < 3)))
-            before = np.where(place[at] > 0, words[at - 1], np.uint32(0))
-            parts = [(row[at], words[at].astype(np.uint64), place[at], before)]
-            wide = np.flatnonzero(often & (place < spare[row] + 3))
-            parts.extend(threes(row[wide], words[wide], place[wide]))
-            row, keys, place, before = (np.concatenate(x) for x in zip(*parts))
-            if only is not None:
-                at = keys % np.uint64(1 << KEY_BITS)
-                hit = np.flatnonzero(only[at >> np.uint64(3)] >> (at % np.uint64(8)).astype(np.uint8) & 1)
-                row, keys, place, before = row[hit], keys[hit], place[hit], before[hit]
-            ids, lines = batch.column("doc_id").to_numpy()[row], batch.column("line").to_numpy()[row]
-            columns = [keys.view(np.int64), ids, _joined(lines, size[row]), _joined(place, before)]
-            columns += [x[row].view(np.int64) for x in bits]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [x.split()[0] for x in schema.split(", ")])
-
-    return sets.select("doc_id", "line", "words").mapInArrow(run, schema)
-
-
-def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Two columns of numbers of up to 32 bits as one."""
-    return high.astype(np.int64) << 32 | low.astype(np.int64)
-
-
-def _parted(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return both >> 32, both & 0xFFFFFFFF
-
-
-def _differing(bits: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many of 256 groups of words the long lines a and b differ."""
-    total, *parts = (x[a] ^ x[b] for x in bits)
+            if batch.num_rows:
+                held.append(found(batch))
+                size += len(held[-1]["key"])
+            if size >= POSTINGS_AT_ONCE:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    schema = ", ".join(["group int", *(f"{part} binary" for part in itertools.chain(*_COLUMNS.values()))])
+    return sets.select("doc_id", "line", "words", "open").mapInArrow(run, schema)
+
+
+def _differing(a: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many of 256 groups of words the long lines i and j differ."""
+    total, *parts = (a[f"bits{k}"][i] ^ a[f"bits{k}"][j] for k in range(4))
     first = total ^ parts[0] ^ parts[1] ^ parts[2]
     return sum(np.bitwise_count(x).astype(np.int64) for x in (first, *parts))
 
 
+def _by_key(group: pa.Table) -> dict[str, np.ndarray]:
+    """The lines of a group that share a key with others, by key and then from the first to the last."""
+    rows = {}
+    for name, parts in _COLUMNS.items():
+        values = [np.frombuffer(b"".join(group.column(part).to_pylist()), np.uint16) for part in parts]
+        rows[name] = np.stack(values, axis=1).view(POSTING[name]).ravel()
+    order = np.argsort(rows["key"])
+    keys = rows["key"][order]
+    same = np.concatenate(([False], keys[1:] == keys[:-1], [False]))
+    order = order[same[1:] | same[:-1]]
+    order = order[np.lexsort([rows[name][order] for name in ("n", "line", "doc_id", "key")])]
+    return {name: x[order] for name, x in rows.items()}
+
+
 def _meet(similarity: float, every: bool):
-    """Pairs of a later and an earlier line under the same key that pass all filters.
+    """Pairs of an open line and an earlier line under the same key that pass all filters.
 
     Lines that also share the word in front of the key have met there already.
     A line lists its first few partners; ``more`` tells that it has others.
-    With ``every``, all partners of the lines marked as ``open`` are listed.
+    With ``every``, all partners are listed.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, wanted = [], 0, ROWS_AT_ONCE
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None:
-                held.append(batch)
-                size += len(batch)
-                if size < wanted:
-                    continue
-            if not size:
-                continue
-            rows = pd.concat(held, ignore_index=True)
-            keys = rows["key"].to_numpy()
-            end = len(rows) if batch is None else int(np.searchsorted(keys, keys[-1]))
-            held, size = [rows.iloc[end:]], len(rows) - end
-            wanted = max(ROWS_AT_ONCE, 2 * size)
-            yield from pairs(rows.iloc[:end])
-
-    def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        keys, (line, n) = rows["key"].to_numpy(), _parted(rows["line_n"].to_numpy())
-        place, before = _parted(rows["place_before"].to_numpy())
-        rest = n - place
-        bits = [rows[f"bits{i}"].to_numpy().view(np.uint64) for i in range(4)]
+    def run(group: pa.Table) -> pa.Table:
+        rows = _by_key(group)
+        keys, n, before, bits = rows["key"], rows["n"].astype(np.int64), rows["before"], rows["bits0"]
+        # Similar lines have at least ``share`` of their numbers of words together in common, none before the key.
+        share = similarity / (1 + similarity)
+        part = share * n
+        left = n - rows["place"] - part + 1e-9
         first = np.searchsorted(keys, keys)
-        wanted = rows["open"].to_numpy() if every else np.ones(len(rows), dtype=bool)
-        listed, later = np.zeros(len(rows), dtype=np.int64), np.flatnonzero(wanted & (np.arange(len(rows)) > first))
-        step, out = 0, []
+        listed = np.zeros(len(keys), dtype=np.int64)
+        later = np.flatnonzero((rows["open"] > 0) & (np.arange(len(keys)) > first))
+        earlier, out = first[later], [(later[:0], later[:0])]
         while len(later):
-            earlier = first[later] + step
-            both = n[later] + n[earlier]
-            needed = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-            fits = np.minimum(rest[later], rest[earlier]) >= needed
-            fits &= np.minimum(n[later], n[earlier]) >= needed
-            fits &= (before[later] == 0) | (before[later] != before[earlier])
-            a, b, most = earlier[fits], later[fits], (both - 2 * needed)[fits]
-            near = np.bitwise_count(bits[0][a] ^ bits[0][b]) <= most
+            fits = np.flatnonzero((left[earlier] >= part[later]) & (left[later] >= part[earlier]))
+            a, b = earlier[fits], later[fits]
+            fits = (before[b] == 0) | (before[b] != before[a])
+            a, b = a[fits], b[fits]
+            both = n[a] + n[b]
+            most = both - 2 * np.ceil(share * both - 1e-9)
+            near = np.bitwise_count(bits[a] ^ bits[b]) <= most
             a, b, most = a[near], b[near], most[near]
-            near = (n[a] < LONG) | (n[b] < LONG) | (_differing(bits, a, b) <= most)
+            near = (n[a] < LONG) | (n[b] < LONG) | (_differing(rows, a, b) <= most)
             a, b = a[near], b[near]
             listed[b] += 1
             if not every:
                 a, b = a[listed[b] <= LISTED], b[listed[b] <= LISTED]
             out.append((a, b))
-            step += 1
-            later = later[(first[later] + step < later) & (every | (listed[later] <= LISTED))]
-        if out:
-            a, b = (np.concatenate(x) for x in zip(*out))
-            yield pd.DataFrame(
-                {
-                    "doc_id": rows["doc_id"].to_numpy()[b],
-                    "line": line[b],
-                    "of_doc": rows["doc_id"].to_numpy()[a],
-                    "of_line": line[a],
-                    "more": listed[b] > LISTED,
-                }
-            )
+            earlier = earlier + 1
+            rest = (earlier < later) & (every | (listed[later] <= LISTED))
+            earlier, later = earlier[rest], later[rest]
+        a, b = (np.concatenate(x) for x in zip(*out))
+        columns = [rows["doc_id"][b], rows["line"][b], rows["doc_id"][a], rows["line"][a], listed[b] > LISTED]
+        return pa.table(dict(zip(["doc_id", "line", "of_doc", "of_line", "more"], map(pa.array, columns))))
 
     return run
 
@@ -342,27 +391,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines (doc_id, line) that no earlier line resembles, among those that have words."""
-    ranking = Ranking.of(_word_counts(docs))
-    sets = stored(_first_lines(docs, ranking), "lines")
-    postings = _postings(sets, ranking, similarity)
+    sets = stored(_first_lines(docs), "lines")
+    counts = _word_counts(sets)
+    ranking = Ranking.of(counts)
+    # The number of groups grows with the corpus, so that each of them fits in memory.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(GROUPS_PER_PARTITION * partitions, int(counts.sum()) // WORDS_PER_GROUP)
     schema = "doc_id long, line int, of_doc long, of_line int, more boolean"
     place = ["doc_id", "line"]
 
-    def met(rows: DataFrame, every: bool) -> DataFrame:
-        ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id", "line_n")
-        return ordered.mapInPandas(_meet(similarity, every), schema)
+    def met(lines: DataFrame, every: bool, only: np.ndarray | None = None) -> DataFrame:
+        postings = _postings(lines, ranking, similarity, groups, only)
+        return stored(postings.groupBy("group").applyInArrow(_meet(similarity, every), schema), "line-pairs")
 
-    pairs = stored(met(postings, False), "line-pairs")
+    pairs = met(sets.withColumn("open", F.lit(True)), False)
     repeats = _verified(pairs.drop("more"), sets, similarity)
     # Lines with more partners than they listed, none of them similar: look at all the others.
     undecided = stored(pairs.where("more").select(place).distinct().join(repeats, place, "left_anti"), "undecided")
     if not undecided.isEmpty():
-        keys = _key_filter(_postings(sets.join(undecided, place, "left_semi"), ranking, similarity))
-        marked = _postings(sets, ranking, similarity, only=keys)
-        marked = marked.withColumn("line", F.shiftright("line_n", 32).cast("int"))
-        marked = marked.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
-        pairs = stored(met(marked, True).drop("more"), "line-pairs")
-        repeats = repeats.union(_verified(pairs, sets, similarity))
+        keys = _key_filter(_open_keys(sets.join(undecided, place, "left_semi"), ranking, similarity))
+        marked = sets.join(undecided.withColumn("open", F.lit(True)), place, "left").fillna(False, ["open"])
+        repeats = repeats.union(_verified(met(marked, True, keys).drop("more"), sets, similarity))
     return sets.select(place).join(repeats, place, "left_anti")
 
 
@@ -382,18 +431,15 @@ def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, lists = batch.column("text").to_pylist(), batch.column("_kept_lines").to_pylist()
-            counts, gone = [], []
-            for block in word_blocks(texts, lower=True):
-                sets = line_sets(block, _tokens(block))
-                found = np.split(sets.line, np.searchsorted(sets.text, np.arange(1, len(block.text_ends)) + block.start))
-                for i, numbers in enumerate(found, block.start):
-                    removed = set(numbers.tolist()).difference(lists[i] or ())
-                    lines = (texts[i] or "").split("\n")
-                    if removed:
-                        texts[i] = "\n".join([x for n, x in enumerate(lines) if n not in removed])
-                    counts.append(len(lines))
-                    gone.append(sorted(removed))
+            texts, counts, gone = batch.column("text").to_pylist(), [], []
+            for i, kept_here in enumerate(batch.column("_kept_lines").to_pylist()):
+                lines, stay = (texts[i] or "").split("\n"), set(kept_here or ())
+                removed = [n for n, x in enumerate(lines) if n not in stay and x.strip(_WHITE_SPACE)]
+                if removed:
+                    drop = set(removed)
+                    texts[i] = "\n".join([x for n, x in enumerate(lines) if n not in drop])
+                counts.append(len(lines))
+                gone.append(removed)
             at = batch.schema.get_field_index("text")
             batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
             rest = [batch.column(name) for name in docs_columns]

@@ -186,6 +186,23 @@ def test_lines_of_frequent_words_only(spark, monkeypatch):
     assert {r.doc_id for r in line_dedup.deduplicate_lines(docs).collect() if r.removed_lines} == expected
 
 
+def test_repeated_lines_of_far_apart_ids(spark):
+    ids = [-(2**63), -5, 0, 2**16, 2**33, 2**63 - 1]
+    lines = ["one two three four five six", "a line of its own", "one two three four five seven six"]
+    docs = spark.createDataFrame([(i, lines[n % 3]) for n, i in enumerate(ids)], "doc_id long, text string")
+    got = line_dedup.deduplicate_lines(docs).where("size(removed_lines) > 0").collect()
+    assert {r.doc_id for r in got} == set(ids) - {ids[0], ids[1]}
+
+
+def test_lines_are_compared_in_groups_of_many(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', sequence(id, id + 19)) AS text")
+    sets = line_dedup._first_lines(docs.coalesce(1)).coalesce(1).withColumn("open", F.lit(True))
+    ranking = line_dedup.Ranking.of(line_dedup._word_counts(sets))
+    rows = line_dedup._postings(sets, ranking, 0.8, 10).select("group", F.length("n_0").alias("size")).collect()
+    # Each line is listed under its five rarest words, in parts of two bytes.
+    assert len(rows) == 10 and sum(r["size"] for r in rows) == 3000 * 5 * 2
+
+
 def test_fingerprints_estimate_and_merge(spark):
     part = lambda a, b: " ".join(f"t{i}" for i in range(a, b))
     rows = [(part(0, 3000), part(1000, 4000), part(2996, 4000), part(0, 4000)), ("", None, "a b", "a b")]
